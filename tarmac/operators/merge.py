@@ -20,27 +20,36 @@ def current_max(df: DataFrame, col: str) -> int:
     return int(row["m"]) if row and row["m"] is not None else 0
 
 
-def assign_ids(rows: DataFrame, order: list[str], bucket: Column, base: int,
-               id_col: str) -> DataFrame:
-    """Number rows base+1, base+2, ... in `order` without a global window.
+def number_within(rows: DataFrame, group: list[str], order: list[str], bucket: Column,
+                  name: str = "position") -> DataFrame:
+    """Number rows 1, 2, ... per group in `order`, without one window over a whole group.
 
     `bucket` must be monotone in `order` (for example the day of a timestamp
-    that leads the order). Rows are numbered within their bucket, and each
-    bucket's offset is the count of rows in earlier buckets, taken from a small
-    per-bucket count table. The numbering is the same on every run when the
-    order is total.
+    that leads the order). Rows are numbered within (group, bucket), and each
+    bucket's offset is the count of the group's rows in earlier buckets, taken
+    from a small per-bucket count table. A hot group is thus spread over many
+    window partitions. The numbering is the same on every run when the order
+    is total.
     """
     r = rows.withColumn("_bucket", bucket)
-    counts = r.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    w_all = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = r.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    w_all = (Window.partitionBy(*group).orderBy("_bucket")
+             .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w_all), F.lit(0)))
-    w = Window.partitionBy("_bucket").orderBy(*order)
+    w = Window.partitionBy(*group, "_bucket").orderBy(*order)
     r = r.withColumn("_rn", F.row_number().over(w)).join(
-        small(offsets.select("_bucket", "_off")), "_bucket")
-    return r.withColumn(id_col, (F.lit(base) + F.col("_off") + F.col("_rn")).cast("long")).drop(
+        offsets.select(*group, "_bucket", "_off"), [*group, "_bucket"])
+    return r.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long")).drop(
         "_bucket", "_rn", "_off")
 
 
+def assign_ids(rows: DataFrame, order: list[str], bucket: Column, base: int,
+               id_col: str) -> DataFrame:
+    """Give rows ids base+1, base+2, ... in `order` (see number_within)."""
+    r = number_within(rows.withColumn("_g", F.lit(0)), ["_g"], order, bucket, "_pos")
+    return r.withColumn(id_col, (F.lit(base) + F.col("_pos")).cast("long")).drop("_g", "_pos")
+
+
 def first_per_key(rows: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
     """Keep the first row per key in the given order (the earliest in-batch duplicate wins)."""
     w = Window.partitionBy(*keys).orderBy(*order)
