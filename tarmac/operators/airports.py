@@ -68,8 +68,8 @@ def trigram_index(airports: DataFrame) -> DataFrame:
 def _longest_fragment(t: Column) -> Column:
     """Longest run of the term without % or _ (the empty string when none)."""
     parts = F.split(t, "[%_]")
-    return F.coalesce(F.element_at(F.array_sort(
-        F.transform(parts, lambda p: F.struct((-F.length(p)).alias("k"), p.alias("p")))), 1)["p"],
+    return F.coalesce(F.try_element_at(F.array_sort(
+        F.transform(parts, lambda p: F.struct((-F.length(p)).alias("k"), p.alias("p")))), F.lit(1))["p"],
         F.lit(""))
 
 

@@ -393,8 +393,8 @@ def number_tickets(rows: DataFrame, airlines: DataFrame, tickets: DataFrame) ->
 
     parts = F.split("ticket_number", "-")
     existing = (tickets.select(parts.getItem(0).alias("carrier"),
-                               F.element_at(parts, 2).try_cast("int").alias("year"),
-                               F.element_at(parts, -1).try_cast("long").alias("serial"))
+                               F.try_element_at(parts, F.lit(2)).try_cast("int").alias("year"),
+                               F.try_element_at(parts, F.lit(-1)).try_cast("long").alias("serial"))
                 .where(F.col("serial").isNotNull() & F.col("year").isNotNull())
                 .groupBy("carrier", "year").agg(F.max("serial").alias("top")))
     r = rows.join(small(airlines.select("airline_id", F.col("iata_code").alias("carrier"))),

@@ -96,10 +96,9 @@ def ticket_itinerary(tickets: DataFrame, flights: DataFrame, airports: DataFrame
 def active_airlines(airlines: DataFrame) -> DataFrame:
     """Active carriers with their count on every row; shown by name."""
     active = airlines.where(F.col("is_active"))
-    n = active.agg(F.count(F.lit(1)).alias("active_count"))
-    return (active.select("airline_id", "iata_code", "icao_code", "name", "country",
-                          "logo_url", "website")
-            .crossJoin(F.broadcast(n)))
+    # The carrier list is a fixed-size dimension, so one window over it is cheap.
+    return active.select("airline_id", "iata_code", "icao_code", "name", "country", "logo_url",
+                         "website", F.count(F.lit(1)).over(Window.partitionBy()).alias("active_count"))
 
 
 def flight_documents(ids: DataFrame, flights: DataFrame, airlines: DataFrame,
