@@ -7,6 +7,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.functions import json as J
 from tarmac.functions.shipping import ship_by_value
@@ -60,7 +61,8 @@ def _redact_batch(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"body_redacted": texts, "removed": counts})
 
 
-_redact = F.pandas_udf(_redact_batch, "body_redacted string, removed long")
+_redact = F.pandas_udf(_redact_batch, T.StructType([
+    T.StructField("body_redacted", T.StringType()), T.StructField("removed", T.LongType())]))
 
 
 def redact_pii(requests: DataFrame) -> DataFrame:
