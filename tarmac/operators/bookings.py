@@ -51,21 +51,31 @@ def _positive_id(v: Column, path: str) -> Column:
     return F.when(n > 0, n)
 
 
-def _passenger_ok(p: Column) -> Column:
-    names = (_len_between(_str(p, "$.last_name"), 1, 60)
-             & _len_between(_str(p, "$.first_name"), 1, 60))
-    birth = real_date(_str(p, "$.birth_date")).isNotNull()
-    gender = F.coalesce(_str(p, "$.gender").isin(*ENUMS["gender"]), F.lit(False))
-    ptype = ~J.present(p, "$.passenger_type") | F.coalesce(
-        _str(p, "$.passenger_type").isin(*ENUMS["passenger_type"]), F.lit(False))
-    expiry = (~J.present(p, "$.passport_expiry")
-              | (J.is_string(p, "$.passport_expiry")
-                 & ((_str(p, "$.passport_expiry") == "")
-                    | real_date(_str(p, "$.passport_expiry")).isNotNull())))
-    return F.coalesce(
-        names & birth & gender & ptype & expiry & _opt_text(p, "$.passport_no", 20)
-        & _opt_text(p, "$.nationality", 60) & _opt_text(p, "$.meal_preference", 30),
-        F.lit(False))
+def _passenger_ok_sql(p: str) -> str:
+    """SQL test of one passenger object bound to lambda variable p."""
+    def text(path: str) -> str:
+        return J.sql_trim(J.sql_string(p, path))
+
+    def opt_text(path: str, hi: int) -> str:
+        return (f"(NOT {J.sql_present(p, path)} OR ({J.sql_is_string(p, path)} "
+                f"AND length({text(path)}) <= {hi}))")
+
+    def real_day(x: str) -> str:
+        return f"(({x}) RLIKE '^\\\\d{{4}}-\\\\d{{2}}-\\\\d{{2}}$' AND try_to_date({x}, 'yyyy-MM-dd') IS NOT NULL)"
+
+    genders = ", ".join(f"'{g}'" for g in ENUMS["gender"])
+    types = ", ".join(f"'{t}'" for t in ENUMS["passenger_type"])
+    expiry = text("$.passport_expiry")
+    return " AND ".join([
+        f"coalesce(length({text('$.last_name')}) BETWEEN 1 AND 60, false)",
+        f"coalesce(length({text('$.first_name')}) BETWEEN 1 AND 60, false)",
+        f"coalesce({real_day(text('$.birth_date'))}, false)",
+        f"coalesce({text('$.gender')} IN ({genders}), false)",
+        f"(NOT {J.sql_present(p, '$.passenger_type')} OR coalesce({text('$.passenger_type')} IN ({types}), false))",
+        f"(NOT {J.sql_present(p, '$.passport_expiry')} OR ({J.sql_is_string(p, '$.passport_expiry')} "
+        f"AND ({expiry} = '' OR coalesce({real_day(expiry)}, false))))",
+        opt_text("$.passport_no", 20), opt_text("$.nationality", 60),
+        opt_text("$.meal_preference", 30)])
 
 
 def validate_booking_requests(requests: DataFrame) -> DataFrame:
@@ -96,7 +106,8 @@ def validate_booking_requests(requests: DataFrame) -> DataFrame:
         (~email_present | (J.is_string(v, "$.customer.email")
                            & ((email == "") | email.rlike(EMAIL))), "email"),
         (pax.isNotNull() & n.between(1, 9), "passenger_count"),
-        (F.coalesce(F.forall(pax, _passenger_ok), F.lit(False)), "passengers"),
+        (F.expr(f"coalesce(forall(try_variant_get(v, '$.passengers', 'array<variant>'), "
+                f"p -> {_passenger_ok_sql('p')}), false)"), "passengers"),
         (_opt_text(v, "$.notes", 500), "notes"),
     ]
     errors = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name))

@@ -150,27 +150,39 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_FILE_COLUMNS: dict[tuple[str, str], dict[str, T.DataType]] = {}
+
+
+def stored_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> dict[str, T.DataType]:
+    """Column types stored at a path, inferred once per process and then reused."""
+    key = (fmt, path)
+    if key not in _FILE_COLUMNS:
+        df = spark.read.parquet(path) if fmt == "parquet" else spark.read.format(fmt).option(
+            "header", "true").load(path)
+        _FILE_COLUMNS[key] = {f.name: f.dataType for f in df.schema.fields}
+    return _FILE_COLUMNS[key]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Typed scan of one table; columns absent from the files get their defaults.
 
-    Only the file footer is read to find which columns exist. Columns are cast
-    to their declared type, so Catalyst still prunes unused columns and pushes
+    The stored columns are looked up once per path; the scan itself is given
+    an explicit schema, so no inference runs per query. Columns are cast to
+    their declared type, so Catalyst still prunes unused columns and pushes
     filters down to the Parquet scan.
     """
     path = table_path(data_dir, name) if fmt == "parquet" else data_dir
     if name not in _COLUMNS:
         return spark.read.format(fmt).load(path)
-    if fmt == "parquet":
-        present = set(spark.read.parquet(path).columns)
-        raw = spark.read.parquet(path)
-    else:
-        raw = spark.read.schema(schema(name)).format(fmt).option("header", "true").load(path)
-        present = set(raw.columns)
+    stored = stored_columns(spark, path, fmt)
+    present = [c for c, _, _, _ in _COLUMNS[name] if c in stored]
+    file_schema = T.StructType([T.StructField(c, stored[c], True) for c in present])
+    raw = spark.read.schema(file_schema).format(fmt).option("header", "true").load(path)
     cols: list[Column] = []
     for c, t, _, default in _COLUMNS[name]:
-        if c in present:
+        if c in stored:
             col = raw[c]
-            if raw.schema[c].dataType != _TYPES[t]:
+            if stored[c] != _TYPES[t]:
                 col = col.cast(_TYPES[t])
             cols.append(col.alias(c))
         else:
