@@ -1,13 +1,14 @@
 """Airport lookup in bulk: city aliases, ranked autocomplete and the assistant's matcher.
 
 Matching never compares every term with every airport. Candidates come from
-two equi-joins against an index built once from the airports table:
-
-* substrings: every lower-cased substring of each airport's code, city and
-  name. A term can only pass a LIKE test (equals, starts with, contains) on a
-  field that contains the term's longest literal fragment, so joining on that
-  fragment finds every such airport; % and _ act as wildcards in the real
-  test applied afterwards.
+one equi-join against an index built once from the airports table, holding
+two kinds of keys:
+
+* substrings: every lower-cased substring of up to three characters of each
+  airport's code, city and name. A term can only pass a LIKE test (equals,
+  starts with, contains) on a field that contains the term's longest literal
+  fragment, and so its first three characters; % and _ act as wildcards in
+  the exact test applied afterwards.
 * trigrams: similarity above zero needs a shared trigram, so joining on the
   trigrams of the term finds every airport that can pass a similarity test.
 
@@ -73,33 +74,40 @@ def _longest_fragment(t: Column) -> Column:
         F.lit(""))
 
 
-def candidates(terms: DataFrame, airports: DataFrame) -> DataFrame:
-    """(term, airport_id) pairs that may pass any test; a superset of the true matches."""
-    t = terms.select("term").distinct().withColumn("lt", F.lower("term"))
-    by_sub = (t.withColumn("frag", F.substring(_longest_fragment(F.col("lt")), 1, 3))
-              .join(substring_index(airports), "frag").select("term", "airport_id"))
-    by_gram = (t.select("term", F.explode(X.trigrams("term")).alias("gram"))
-               .join(trigram_index(airports), "gram").select("term", "airport_id"))
-    return by_sub.unionByName(by_gram).distinct()
+def airport_index(airports: DataFrame) -> DataFrame:
+    """(key, airport_id) for substring keys ('s' + fragment) and trigram keys ('g' + gram).
+
+    Its size is bounded by the airports table, a dimension that does not grow
+    with the facts (at most a few thousand keys per airport), so it is
+    broadcast to the term side.
+    """
+    subs = substring_index(airports).select(F.concat(F.lit("s"), "frag").alias("key"), "airport_id")
+    grams = trigram_index(airports).select(F.concat(F.lit("g"), "gram").alias("key"), "airport_id")
+    return subs.unionByName(grams)
 
 
 def _scored(terms: DataFrame, airports: DataFrame) -> DataFrame:
-    """Candidate pairs with every test evaluated exactly.
+    """Candidate (term, airport) pairs with every test evaluated exactly.
 
-    Lower-cased fields and trigram sets are computed once per airport and once
-    per distinct term, never per pair. Terms without % or _ use plain string
-    tests; only wildcard terms pay for LIKE matching.
+    A term's keys are its longest literal fragment (first three characters) and
+    its trigrams; any airport sharing a key is a candidate, which is a superset
+    of the airports that can pass a test. Lower-cased fields and trigram sets
+    are computed once per airport and once per distinct term, never per pair.
     """
-    t = terms.select("term").distinct()
-    pairs = candidates(t, airports)
+    t = terms.select("term").distinct().select(
+        "term", F.lower("term").alias("lt"), X.trigrams("term").alias("tg"),
+        F.col("term").rlike("[%_]").alias("wild"), X.like_pattern(F.lower("term")).alias("pat"))
+    keys = F.array_union(
+        F.array(F.concat(F.lit("s"), F.substring(_longest_fragment(F.col("lt")), 1, 3))),
+        F.transform("tg", lambda g: F.concat(F.lit("g"), g)))
+    probes = t.select("*", F.explode(keys).alias("key"))
+    pairs = (probes.join(F.broadcast(airport_index(airports)), "key")
+             .dropDuplicates(["term", "airport_id"]).drop("key"))
     a = small(airports.select(
         "airport_id", "iata_code", "city", F.lower("iata_code").alias("lcode"),
         F.lower("city").alias("lcity"), F.lower("name").alias("lname"),
         X.trigrams("city").alias("cg"), X.trigrams("name").alias("ng")))
-    tg = t.select("term", F.lower("term").alias("lt"), X.trigrams("term").alias("tg"),
-                  F.col("term").rlike("[%_]").alias("wild"),
-                  X.like_pattern(F.lower("term")).alias("pat"))
-    j = pairs.join(a, "airport_id").join(tg, "term")
+    j = pairs.join(a, "airport_id")
     lt, pat, wild = F.col("lt"), F.col("pat"), F.col("wild")
 
     def test(field: str, plain: Column, pattern: Column) -> Column:
