@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import json as J
 from tarmac.functions.text import trim_all
+from tarmac.operators.ledgers import chunked_prefix
 from tarmac.operators.search import real_date
 from tarmac.functions.shipping import ship_by_value
 from tarmac.session import checkpoint_dir
@@ -266,10 +267,13 @@ def admit(valid: DataFrame, flights: DataFrame, rounds: int = 64) -> DataFrame:
                            F.lit(None).cast("string").alias("leg"))
               .unionByName(probes.select("flight_id", *ORDER, F.lit(0).cast("long").alias("take"),
                                          "leg")))
-    w = (Window.partitionBy("flight_id").orderBy(*ORDER, F.col("take").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = (events.withColumn("taken", F.sum("take").over(w)).where(F.col("leg").isNotNull())
-              .select("flight_id", "request_id", "leg", "taken"))
+    # Running sum per flight in request order, chunked by request day so a hot
+    # flight spreads over many window partitions; a probe sorts before its own take.
+    events = events.withColumn("_tie", F.col("take"))
+    run = chunked_prefix(events, "flight_id", [*ORDER, "_tie"], "take",
+                         chunk_col=F.to_date("requested_at"))
+    before = run.where(F.col("leg").isNotNull()).select(
+        "flight_id", "request_id", "leg", F.col("csum").alias("taken"))
     ob = before.where("leg = 'o'").select("request_id", F.col("taken").alias("o_taken"))
     rb = before.where("leg = 'r'").select("request_id", F.col("taken").alias("r_taken"))
     j = j.join(ob, "request_id", "left").join(rb, "request_id", "left")

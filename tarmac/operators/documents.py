@@ -137,10 +137,13 @@ def booking_summaries(requests: DataFrame, bookings: DataFrame, customers: DataF
                                       "route:string>>")).alias("tickets"))
 
 
-def first_departure_by_booking(tickets: DataFrame, flights: DataFrame) -> DataFrame:
+def first_departure_by_booking(tickets: DataFrame, flights: DataFrame,
+                               bookings: DataFrame | None = None) -> DataFrame:
     """Earliest departure over each booking's issued tickets whose flight exists."""
     t = tickets.where(F.col("status") == "issued").select("booking_id", "flight_id").join(
         flights.select("flight_id", "departure_time"), "flight_id")
+    if bookings is not None:
+        t = t.join(bookings.select("booking_id"), "booking_id", "left_semi")
     g = t.groupBy("booking_id").agg(F.min(F.struct("departure_time", "flight_id")).alias("m"),
                                     F.count(F.lit(1)).alias("issued_tickets"))
     return g.select("booking_id", F.col("m.departure_time").alias("first_departure"),

@@ -23,16 +23,20 @@ _ALL_BEFORE = (Window.unboundedPreceding, -1)
 _UP_TO_ROW = (Window.unboundedPreceding, Window.currentRow)
 
 
-def chunked_prefix(df: DataFrame, key: str, order: str, delta: str, flag: str | None = None,
-                   chunk: int = CHUNK) -> DataFrame:
+def chunked_prefix(df: DataFrame, key: str, order: str | list[str], delta: str,
+                   flag: str | None = None, chunk: int = CHUNK,
+                   chunk_col: Column | None = None) -> DataFrame:
     """Add running sum `csum` and running minimum `cmin` of `delta` per key in `order`.
 
     With `flag`, also add `cany`, the running OR of the boolean flag column.
-    Rows are split into (key, order // chunk) partitions; per-chunk totals are
-    carried across a key's chunks by a second, much smaller window.
+    Rows are split into (key, chunk) partitions, where chunk is order // chunk
+    or the given chunk_col (which must be monotone in the order); per-chunk
+    totals are carried across a key's chunks by a second, much smaller window.
     """
-    d = df.withColumn("_chunk", F.floor(F.col(order) / chunk))
-    w = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(*_UP_TO_ROW)
+    order_cols = [order] if isinstance(order, str) else list(order)
+    c = chunk_col if chunk_col is not None else F.floor(F.col(order_cols[0]) / chunk)
+    d = df.withColumn("_chunk", c)
+    w = Window.partitionBy(key, "_chunk").orderBy(*order_cols).rowsBetween(*_UP_TO_ROW)
     d = d.withColumn("_lc", F.sum(delta).over(w)).withColumn("_lmin", F.min("_lc").over(w))
     aggs = [F.sum(delta).alias("_D"), F.min("_lc").alias("_M")]
     if flag:
@@ -133,3 +137,28 @@ def final_payments(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("booking_id").agg(
         F.max_by("paid_amount", "seq").alias("paid_amount"),
         F.max_by("status", "seq").alias("status"))
+
+
+# Reference SQL (DuckDB) for seat_inventory: a recursive fold per flight in seq
+# order, so it does not share the running-minimum shortcut used above.
+SEAT_INVENTORY_SQL = """
+WITH RECURSIVE c AS (
+  SELECT seq, flight_id, ticket_id,
+         CASE WHEN op = 'INSERT' AND new_status = 'issued' THEN -1
+              WHEN op = 'UPDATE' AND old_status = 'issued'
+                   AND new_status IN ('cancelled', 'refunded') THEN 1 ELSE 0 END AS delta,
+         ROW_NUMBER() OVER (PARTITION BY flight_id ORDER BY seq) AS k
+  FROM (SELECT DISTINCT seq, flight_id, ticket_id, op, old_status, new_status FROM row_changes
+        WHERE table_name = 'tickets' AND flight_id IN (SELECT flight_id FROM flights))),
+fold AS (
+  SELECT c.seq, c.flight_id, c.ticket_id, c.k,
+         CASE WHEN c.delta < 0 THEN GREATEST(f.available_seats + c.delta, 0)
+              ELSE f.available_seats + c.delta END AS seats_left
+  FROM c JOIN flights f USING (flight_id) WHERE c.k = 1
+  UNION ALL
+  SELECT c.seq, c.flight_id, c.ticket_id, c.k,
+         CASE WHEN c.delta < 0 THEN GREATEST(fold.seats_left + c.delta, 0)
+              ELSE fold.seats_left + c.delta END
+  FROM fold JOIN c ON c.flight_id = fold.flight_id AND c.k = fold.k + 1)
+SELECT seq, flight_id, ticket_id, CAST(seats_left AS INTEGER) AS seats_left FROM fold
+"""

@@ -215,3 +215,39 @@ def stale_pending_bookings(bookings: DataFrame, customers: DataFrame, as_of) ->
                     (F.col("total_amount") - F.col("paid_amount")).cast("decimal(13,2)")
                     .alias("balance_due"), hours.cast("long").alias("hours_overdue"),
                     "customer_phone")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
+    for t in DOMAIN_TABLES + ("row_changes", "api_requests"))
+
+ORPHANS_SQL = " UNION ALL ".join(
+    f"SELECT '{child}' AS table_name, c.{{first_{child}}} AS row_id, '{col}' AS column_name, "
+    f"c.{col} AS missing_id FROM {child} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
+    for child, col, parent, pcol in FOREIGN_KEYS)
+
+_FIRST = {"aircraft": "aircraft_id", "flights": "flight_id", "bookings": "booking_id",
+          "passengers": "passenger_id", "tickets": "ticket_id", "payments": "payment_id"}
+ORPHANS_SQL = ORPHANS_SQL.format(**{f"first_{k}": v for k, v in _FIRST.items()})
+
+RECONCILE_PAID_AMOUNTS_SQL = """
+SELECT b.booking_id, b.paid_amount, CAST(COALESCE(p.s, 0) AS DECIMAL(18,2)) AS expected_paid,
+       CAST(b.paid_amount - COALESCE(p.s, 0) AS DECIMAL(18,2)) AS difference
+FROM bookings b LEFT JOIN (
+  SELECT booking_id, SUM(amount) AS s FROM payments WHERE status = 'success' GROUP BY booking_id
+) p USING (booking_id)
+WHERE b.paid_amount <> COALESCE(p.s, 0)
+"""
+
+FLIGHT_LOAD_FACTORS_SQL = """
+SELECT f.flight_id, COALESCE(s.sold, 0) AS sold, a.total_seats AS capacity,
+       CASE WHEN a.total_seats IS NOT NULL AND a.total_seats <> 0
+            THEN COALESCE(s.sold, 0) / a.total_seats END AS load_factor,
+       CASE WHEN a.total_seats IS NOT NULL THEN COALESCE(s.sold, 0) > a.total_seats END AS overbooked
+FROM flights f
+LEFT JOIN (SELECT flight_id, COUNT(*) AS sold FROM tickets
+           WHERE status IN ('issued', 'used') GROUP BY flight_id) s USING (flight_id)
+LEFT JOIN aircraft a ON a.aircraft_id = f.aircraft_id
+"""

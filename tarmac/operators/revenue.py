@@ -186,3 +186,49 @@ def revenue_report(payments: DataFrame, tickets: DataFrame, flights: DataFrame,
         F.lit("airline").alias("section"), F.col("iata_code").alias("label"), "revenue",
         F.lit(None).cast("long").alias("payments"), "bookings")
     return total.unionByName(months).unionByName(carriers)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# all-time forms of the revenue queries.
+REVENUE_TOTAL_SQL = """
+SELECT 'all' AS label, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS revenue,
+       COUNT(*) AS payments
+FROM payments WHERE status = 'success'
+"""
+
+REVENUE_BY_MONTH_SQL = """
+SELECT strftime(paid_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       CAST(SUM(amount) AS DECIMAL(18,2)) AS revenue, COUNT(*) AS payments
+FROM payments WHERE status = 'success'
+GROUP BY 1 ORDER BY 1 DESC LIMIT 12
+"""
+
+# Exact prorating in integer cents: per booking and carrier one quotient and a
+# remainder, summed, then rounded half up once.
+REVENUE_BY_AIRLINE_SQL = """
+WITH paid AS (
+  SELECT booking_id, CAST(SUM(amount) * 100 AS HUGEINT) AS paid_c
+  FROM payments WHERE status = 'success' GROUP BY booking_id),
+t AS (
+  SELECT t.booking_id, f.airline_id, CAST(t.price * 100 AS HUGEINT) AS price_c
+  FROM tickets t JOIN flights f USING (flight_id)),
+tot AS (SELECT booking_id, SUM(price_c) AS s FROM t GROUP BY booking_id),
+per AS (SELECT booking_id, airline_id, SUM(price_c) AS p FROM t GROUP BY booking_id, airline_id),
+sh AS (
+  SELECT per.airline_id, per.booking_id, paid.paid_c * per.p AS num, tot.s
+  FROM per JOIN tot USING (booking_id) JOIN paid USING (booking_id)),
+agg AS (
+  SELECT airline_id, COUNT(*) AS bookings,
+         SUM(CASE WHEN s > 0 THEN num // s ELSE 0 END) AS q,
+         SUM(CASE WHEN s > 0 THEN ((num % s) * CAST(1000000000000000 AS HUGEINT)) // s ELSE 0 END) AS fr,
+         SUM(CASE WHEN s > 0 AND ((num % s) * CAST(1000000000000000 AS HUGEINT)) % s <> 0 THEN 1 ELSE 0 END) AS inexact
+  FROM sh GROUP BY airline_id),
+ranked AS (
+  SELECT a.iata_code, a.name AS airline_name,
+         CAST((q + (fr + inexact + 500000000000000) // 1000000000000000) AS DECIMAL(38,0)) / 100 AS revenue,
+         bookings
+  FROM agg JOIN airlines a USING (airline_id))
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, iata_code) AS INTEGER) AS rank, iata_code,
+       airline_name, CAST(revenue AS DECIMAL(18,2)) AS revenue, bookings
+FROM ranked ORDER BY revenue DESC, iata_code LIMIT 10
+"""

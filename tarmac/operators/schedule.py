@@ -62,3 +62,14 @@ def seed_flight_schedule(flights: DataFrame, start: str, end: str) -> DataFrame:
 
 def day(s: str) -> dt.date:
     return dt.date.fromisoformat(s)
+
+
+# Reference SQL (DuckDB) for first_flight_by_number.
+FIRST_FLIGHT_BY_NUMBER_SQL = """
+SELECT flight_number, flight_id, departure_time AT TIME ZONE 'UTC' AS departure_time, flights
+FROM (
+  SELECT flight_number, flight_id, departure_time,
+         COUNT(*) OVER (PARTITION BY flight_number) AS flights,
+         ROW_NUMBER() OVER (PARTITION BY flight_number ORDER BY departure_time, flight_id) AS r
+  FROM flights) WHERE r = 1
+"""

@@ -33,8 +33,8 @@ def seed_flight_schedule(spark: SparkSession, data_dir: str, start: str = "2027-
 
 
 def first_departure_by_booking(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, f = _t(spark, data_dir, "tickets", "flights")
-    return Doc.first_departure_by_booking(t, f)
+    t, f, b = _t(spark, data_dir, "tickets", "flights", "bookings")
+    return Doc.first_departure_by_booking(t, f, b)
 
 
 def booking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
