@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import json as J
 from tarmac.functions.text import trim_all
+from tarmac.operators.common import evaluate_once
 from tarmac.operators.ledgers import chunked_prefix
 from tarmac.operators.search import real_date
 from tarmac.functions.shipping import ship_by_value
@@ -82,38 +83,47 @@ def _passenger_ok_sql(p: str) -> str:
 def validate_booking_requests(requests: DataFrame) -> DataFrame:
     """Normalise and check booking requests; defaults filled, errors named."""
     v = F.col("v")
-    parsed = v.isNotNull() & J.is_object("body")
-    trip = F.when(J.present(v, "$.trip_type"), _str(v, "$.trip_type")).otherwise("one_way")
-    cls = F.when(J.present(v, "$.class_type"), _str(v, "$.class_type")).otherwise("economy")
-    out_id = _positive_id(v, "$.outbound_flight_id")
-    ret_present = J.present(v, "$.return_flight_id")
-    ret_id = _positive_id(v, "$.return_flight_id")
-    phone = _str(v, "$.customer.phone")
-    email_present = J.present(v, "$.customer.email")
-    email = _str(v, "$.customer.email")
-    pax = F.try_variant_get(v, "$.passengers", "array<variant>")
-    n = F.size(pax)
+    typed = evaluate_once(requests, {
+        "_parsed": v.isNotNull() & J.is_object("body"),
+        "_trip_present": J.present(v, "$.trip_type"), "_trip": _str(v, "$.trip_type"),
+        "_cls_present": J.present(v, "$.class_type"), "_cls": _str(v, "$.class_type"),
+        "_out_id": _positive_id(v, "$.outbound_flight_id"),
+        "_ret_present": J.present(v, "$.return_flight_id"),
+        "_ret_id": _positive_id(v, "$.return_flight_id"),
+        "_last": _str(v, "$.customer.last_name"), "_first": _str(v, "$.customer.first_name"),
+        "_phone": _str(v, "$.customer.phone"),
+        "_email_present": J.present(v, "$.customer.email"),
+        "_email_is_string": J.is_string(v, "$.customer.email"),
+        "_email": _str(v, "$.customer.email"),
+        "_n": F.size(F.try_variant_get(v, "$.passengers", "array<variant>")),
+        "_pax_ok": F.expr("coalesce(forall(try_variant_get(v, '$.passengers', 'array<variant>'), "
+                          f"p -> {_passenger_ok_sql('p')}), false)"),
+        "_notes_ok": _opt_text(v, "$.notes", 500)})
+    c = F.col
+    trip = F.when(c("_trip_present"), c("_trip")).otherwise("one_way")
+    cls = F.when(c("_cls_present"), c("_cls")).otherwise("economy")
+    out_id, ret_id, ret_present = c("_out_id"), c("_ret_id"), c("_ret_present")
+    phone, email, n = c("_phone"), c("_email"), c("_n")
     checks = [
-        (parsed, "body_unparseable"),
+        (c("_parsed"), "body_unparseable"),
         (F.coalesce(trip.isin(*ENUMS["trip_type"]), F.lit(False)), "trip_type"),
         (out_id.isNotNull(), "outbound_flight_id"),
         (~ret_present | ret_id.isNotNull(), "return_flight_id"),
         (~ret_present | F.coalesce(ret_id != out_id, F.lit(True)), "return_equals_outbound"),
         ((trip != "round_trip") | ret_present, "return_required"),
         (F.coalesce(cls.isin(*ENUMS["class_type"]), F.lit(False)), "class_type"),
-        (_len_between(_str(v, "$.customer.last_name"), 1, 60), "customer_last_name"),
-        (_len_between(_str(v, "$.customer.first_name"), 1, 60), "customer_first_name"),
+        (_len_between(c("_last"), 1, 60), "customer_last_name"),
+        (_len_between(c("_first"), 1, 60), "customer_first_name"),
         (F.coalesce(phone.rlike(PHONE), F.lit(False)), "phone"),
-        (~email_present | (J.is_string(v, "$.customer.email")
-                           & ((email == "") | email.rlike(EMAIL))), "email"),
-        (pax.isNotNull() & n.between(1, 9), "passenger_count"),
-        (F.expr(f"coalesce(forall(try_variant_get(v, '$.passengers', 'array<variant>'), "
-                f"p -> {_passenger_ok_sql('p')}), false)"), "passengers"),
-        (_opt_text(v, "$.notes", 500), "notes"),
+        (~c("_email_present") | (c("_email_is_string")
+                                 & ((email == "") | email.rlike(EMAIL))), "email"),
+        (n.between(1, 9), "passenger_count"),
+        (c("_pax_ok"), "passengers"),
+        (c("_notes_ok"), "notes"),
     ]
     errors = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name))
                                        for ok, name in checks]))
-    out = requests.select("*", errors.alias("errors")).withColumn("valid", F.size("errors") == 0)
+    out = typed.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
     ok = F.col("valid")
     return out.select(
         "request_id", "requested_at", "v", "valid",

@@ -33,3 +33,15 @@ def small(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
 def dedupe(df: DataFrame, key: str) -> DataFrame:
     """One row per key where repeated rows are identical copies."""
     return df.dropDuplicates([key])
+
+
+def evaluate_once(df: DataFrame, exprs: dict) -> DataFrame:
+    """Add expensive columns that are computed exactly once per row.
+
+    Filters on columns derived from these (such as `valid`) would otherwise be
+    pushed below the projection with the expressions inlined, re-parsing each
+    request body several times. Producing the columns from a one-row inline()
+    generator keeps them in place: predicates on generated columns are not
+    pushed through it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(k) for k, e in exprs.items()]))))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import json as J
 from tarmac.functions.text import trim_all
-from tarmac.operators.common import small
+from tarmac.operators.common import evaluate_once, small
 from tarmac.operators.views import valid_flights
 from tarmac.sources.tables import ENUMS
 
@@ -56,19 +56,22 @@ def validate_searches(requests: DataFrame) -> DataFrame:
     and the names of failed rules.
     """
     v = F.col("v")
-    parsed = v.isNotNull() & J.is_object("body")
-    origin, dest = _code(v, "$.origin"), _code(v, "$.dest")
-    dep = _date(v, "$.departure_date")
-    ret_present = J.present(v, "$.return_date")
-    ret = _date(v, "$.return_date")
-    pax_present = J.present(v, "$.passengers")
-    pax = F.when(pax_present, _whole_or_digits(v, "$.passengers")).otherwise(F.lit(1))
-    cls_present = J.present(v, "$.class")
-    cls = trim_all(J.string(v, "$.class"))
-    q = trim_all(J.string(v, "$.q"))
-    lim_present = J.present(v, "$.limit")
-    lim = F.when(lim_present, _whole_or_digits(v, "$.limit")).otherwise(F.lit(10))
-    off_date = _date(v, "$.date")
+    typed = evaluate_once(requests.select("request_id", "kind", "client_ip", "requested_at",
+                                          "body", "v"), {
+        "_parsed": v.isNotNull() & J.is_object("body"),
+        "_origin": _code(v, "$.origin"), "_dest": _code(v, "$.dest"),
+        "_dep": _date(v, "$.departure_date"), "_ret_present": J.present(v, "$.return_date"),
+        "_ret": _date(v, "$.return_date"), "_pax_present": J.present(v, "$.passengers"),
+        "_pax": _whole_or_digits(v, "$.passengers"), "_cls_present": J.present(v, "$.class"),
+        "_cls": trim_all(J.string(v, "$.class")), "_q": trim_all(J.string(v, "$.q")),
+        "_lim_present": J.present(v, "$.limit"), "_lim": _whole_or_digits(v, "$.limit"),
+        "_off_date": _date(v, "$.date")})
+    c = F.col
+    parsed, origin, dest, dep, ret = c("_parsed"), c("_origin"), c("_dest"), c("_dep"), c("_ret")
+    ret_present, cls_present, cls, q = c("_ret_present"), c("_cls_present"), c("_cls"), c("_q")
+    pax = F.when(c("_pax_present"), c("_pax")).otherwise(F.lit(1))
+    lim = F.when(c("_lim_present"), c("_lim")).otherwise(F.lit(10))
+    off_date = c("_off_date")
     kind = F.col("kind")
     flight_errors = _errors(
         (parsed, "body_unparseable"),
@@ -89,9 +92,7 @@ def validate_searches(requests: DataFrame) -> DataFrame:
               .when(kind == "airport_search", airport_errors)
               .when(kind == "offer_search", offer_errors)
               .otherwise(F.array(F.lit("unknown_kind"))))
-    out = requests.select("request_id", "kind", "client_ip", "requested_at", v.alias("v"),
-                          errors.alias("errors"))
-    out = out.withColumn("valid", F.size("errors") == 0)
+    out = typed.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
     ok = F.col("valid")
     is_f, is_a, is_o = (kind == "flight_search"), (kind == "airport_search"), (kind == "offer_search")
     return out.select(
