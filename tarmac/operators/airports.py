@@ -75,72 +75,84 @@ def _longest_fragment(t: Column) -> Column:
 
 
 def airport_index(airports: DataFrame) -> DataFrame:
-    """(key, airport_id) for substring keys ('s' + fragment) and trigram keys ('g' + gram).
+    """(key, airport_id): substring keys 's'+fragment, city trigram keys 'c'+gram and
+    name trigram keys 'n'+gram.
 
     Its size is bounded by the airports table, a dimension that does not grow
     with the facts (at most a few thousand keys per airport), so it is
     broadcast to the term side.
     """
     subs = substring_index(airports).select(F.concat(F.lit("s"), "frag").alias("key"), "airport_id")
-    grams = trigram_index(airports).select(F.concat(F.lit("g"), "gram").alias("key"), "airport_id")
-    return subs.unionByName(grams)
+    city = airports.select("airport_id", F.explode(X.trigrams("city")).alias("g")).select(
+        F.concat(F.lit("c"), "g").alias("key"), "airport_id")
+    name = airports.select("airport_id", F.explode(X.trigrams("name")).alias("g")).select(
+        F.concat(F.lit("n"), "g").alias("key"), "airport_id")
+    return subs.unionByName(city).unionByName(name)
 
 
 def _scored(terms: DataFrame, airports: DataFrame) -> DataFrame:
     """Candidate (term, airport) pairs with every test evaluated exactly.
 
-    A term's keys are its longest literal fragment (first three characters) and
-    its trigrams; any airport sharing a key is a candidate, which is a superset
-    of the airports that can pass a test. Lower-cased fields and trigram sets
-    are computed once per airport and once per distinct term, never per pair.
+    A term probes the index with its longest literal fragment (first three
+    characters) and with each of its trigrams, once as a city and once as a
+    name trigram. Counting the trigram hits of a pair gives the exact number of
+    shared trigrams, so similarity needs no array work, and pairs that share
+    too few trigrams and no substring are dropped before any string test.
     """
     t = terms.select("term").distinct().select(
-        "term", F.lower("term").alias("lt"), X.trigrams("term").alias("tg"),
-        F.col("term").rlike("[%_]").alias("wild"), X.like_pattern(F.lower("term")).alias("pat"))
+        "term", X.trigrams("term").alias("tg"),
+        F.lower("term").alias("lt"))
     keys = F.array_union(
         F.array(F.concat(F.lit("s"), F.substring(_longest_fragment(F.col("lt")), 1, 3))),
-        F.transform("tg", lambda g: F.concat(F.lit("g"), g)))
-    probes = t.select("*", F.explode(keys).alias("key"))
-    pairs = (probes.join(F.broadcast(airport_index(airports)), "key")
-             .dropDuplicates(["term", "airport_id"]).drop("key"))
+        F.flatten(F.transform("tg", lambda g: F.array(F.concat(F.lit("c"), g),
+                                                      F.concat(F.lit("n"), g)))))
+    probes = t.select("term", F.size("tg").alias("nt"), F.explode(keys).alias("key"))
+    hits = probes.join(F.broadcast(airport_index(airports)), "key")
+    kind = F.substring("key", 1, 1)
+    pairs = hits.groupBy("term", "airport_id").agg(
+        F.max("nt").alias("nt"), F.max((kind == "s").cast("int")).alias("sub"),
+        F.count_if(kind == "c").alias("sc"), F.count_if(kind == "n").alias("sn"))
     a = small(airports.select(
         "airport_id", "iata_code", "city", F.lower("iata_code").alias("lcode"),
         F.lower("city").alias("lcity"), F.lower("name").alias("lname"),
-        X.trigrams("city").alias("cg"), X.trigrams("name").alias("ng")))
+        F.size(X.trigrams("city")).alias("nc"), F.size(X.trigrams("name")).alias("nn")))
     j = pairs.join(a, "airport_id")
-    lt, pat, wild = F.col("lt"), F.col("pat"), F.col("wild")
+    # Both trigram sets are sets, so |union| = |a| + |b| - |shared|.
+    uc = F.col("nc") + F.col("nt") - F.col("sc")
+    un = F.col("nn") + F.col("nt") - F.col("sn")
+    some_c = (F.col("nc") > 0) & (F.col("nt") > 0)
+    some_n = (F.col("nn") > 0) & (F.col("nt") > 0)
+    city_15 = some_c & (F.col("sc") * 100 >= uc * 15)
+    name_20 = some_n & (F.col("sn") * 100 >= un * 20)
+    j = j.where((F.col("sub") == 1) | city_15 | name_20)
+    lt = F.lower("term")
+    pat = X.like_pattern(lt)
+    wild = F.col("term").rlike("[%_]")
 
     def test(field: str, plain: Column, pattern: Column) -> Column:
         return F.when(wild, F.like(F.col(field), pattern)).otherwise(plain)
 
     pct = F.lit("%")
-    j = j.select(
+    return j.select(
         "term", "airport_id", "iata_code", "city",
         test("lcode", F.col("lcode") == lt, pat).alias("code_eq"),
         test("lcode", F.startswith("lcode", lt), F.concat(pat, pct)).alias("code_prefix"),
         test("lcity", F.startswith("lcity", lt), F.concat(pat, pct)).alias("city_prefix"),
         test("lcity", F.contains("lcity", lt), F.concat(pct, pat, pct)).alias("city_contains"),
         test("lname", F.contains("lname", lt), F.concat(pct, pat, pct)).alias("name_contains"),
-        F.size("tg").alias("nt"), F.size("cg").alias("nc"), F.size("ng").alias("nn"),
-        F.size(F.array_intersect("cg", "tg")).alias("sc"),
-        F.size(F.array_intersect("ng", "tg")).alias("sn"))
-    # Both trigram arrays are sets, so |union| = |a| + |b| - |shared|.
-    uc = F.col("nc") + F.col("nt") - F.col("sc")
-    un = F.col("nn") + F.col("nt") - F.col("sn")
-    some_c = (F.col("nc") > 0) & (F.col("nt") > 0)
-    some_n = (F.col("nn") > 0) & (F.col("nt") > 0)
-    return j.select(
-        "term", "airport_id", "iata_code", "city", "code_eq", "code_prefix", "city_prefix",
-        "city_contains", "name_contains",
         F.when(some_c, F.col("sc") / uc).otherwise(F.lit(0.0)).alias("city_sim"),
-        (some_c & (F.col("sc") * 100 >= uc * 15)).alias("city_sim_15"),
+        city_15.alias("city_sim_15"),
         (some_c & (F.col("sc") * 100 > uc * 15)).alias("city_sim_over_15"),
         F.when(some_n, F.col("sn") / un).otherwise(F.lit(0.0)).alias("name_sim"),
-        (some_n & (F.col("sn") * 100 >= un * 20)).alias("name_sim_20"))
+        name_20.alias("name_sim_20"))
 
 
 def autocomplete(terms: DataFrame, airports: DataFrame) -> DataFrame:
-    """Ranked airports per request: terms has request_id, term and result_limit."""
+    """Ranked airports per request: terms has request_id, term and result_limit.
+
+    Airports are ranked once per distinct term, up to the largest limit asked
+    for that term, and each request then keeps its own first `limit` rows.
+    """
     s = _scored(terms.select("term"), airports)
 
     def score(ok: Column, value: Column) -> Column:
@@ -154,11 +166,12 @@ def autocomplete(terms: DataFrame, airports: DataFrame) -> DataFrame:
         score(F.col("name_sim_20"), F.col("name_sim") * 0.8))
     matches = s.select("term", "airport_id", "iata_code", "city", best.alias("score")).where(
         F.col("score").isNotNull())
-    j = terms.join(matches, "term")
-    w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), "city", "airport_id")
-    r = j.withColumn("rank", F.row_number().over(w).cast("int"))
-    return r.where(F.col("rank") <= F.col("result_limit")).select(
-        "request_id", "rank", "airport_id", "iata_code", "score")
+    deepest = terms.groupBy("term").agg(F.max("result_limit").alias("_deep"))
+    w = Window.partitionBy("term").orderBy(F.col("score").desc(), "city", "airport_id")
+    ranked = (matches.join(deepest, "term").withColumn("rank", F.row_number().over(w).cast("int"))
+              .where(F.col("rank") <= F.col("_deep")))
+    j = terms.join(ranked, "term").where(F.col("rank") <= F.col("result_limit"))
+    return j.select("request_id", "rank", "airport_id", "iata_code", "score")
 
 
 def resolve_airports(terms: DataFrame, airports: DataFrame, alias_map: DataFrame,

@@ -176,20 +176,18 @@ def search_round_trips(checked: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def answer_flight_searches(checked: DataFrame, legs: DataFrame) -> DataFrame:
-    """Every flight search: its ranked flights per leg, one empty row, or INVALID_REQUEST."""
+    """Every flight search: its ranked flights per leg, one empty row, or INVALID_REQUEST.
+
+    One left join of every search to its ranked matches gives all three cases:
+    an invalid search has no matches and gets the error code; a valid search
+    without matches keeps one row of nulls.
+    """
     fs = checked.where(F.col("kind") == "flight_search")
     hits = round_trip_results(fs, legs, round_trip_only=False).select(
         "request_id", "leg", "rank", "flight_id")
-    invalid = fs.where(~F.col("valid")).select(
-        "request_id", F.lit(None).cast("string").alias("leg"), F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("long").alias("flight_id"), F.lit("INVALID_REQUEST").alias("error_code"))
-    empty = (fs.where(F.col("valid")).select("request_id")
-             .join(hits.select("request_id"), "request_id", "left_anti")
-             .select("request_id", F.lit(None).cast("string").alias("leg"),
-                     F.lit(None).cast("int").alias("rank"), F.lit(None).cast("long").alias("flight_id"),
-                     F.lit(None).cast("string").alias("error_code")))
-    found = hits.withColumn("error_code", F.lit(None).cast("string"))
-    return found.unionByName(empty).unionByName(invalid)
+    j = fs.select("request_id", "valid").join(hits, "request_id", "left")
+    return j.select("request_id", "leg", "rank", "flight_id",
+                    F.when(~F.col("valid"), F.lit("INVALID_REQUEST")).alias("error_code"))
 
 
 def search_facets(checked: DataFrame, legs: DataFrame) -> DataFrame:
