@@ -34,8 +34,9 @@ def resolve_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_airport_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each airport search, resolve a city alias to its code, then rank airports.
 
-    Invalid searches give one INVALID_REQUEST row; a valid search with no match
-    gives one row with null rank.
+    Every search keeps at least one row: an invalid one carries INVALID_REQUEST,
+    a valid one without matches has null rank. Both come from left joins of
+    the searches to their resolved terms and ranked airports.
     """
     airports = read_table(spark, data_dir, "airports")
     checked = validate_searches(request_log(spark, data_dir, ["airport_search"]))
@@ -43,17 +44,9 @@ def answer_airport_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = A.resolve_city_alias(valid, A.aliases(airports)).join(
         valid.select("request_id", "result_limit"), "request_id")
     terms = resolved.select("request_id", F.col("resolved").alias("term"), "result_limit", "hit")
-    ranked = A.autocomplete(terms, airports).join(terms.select("request_id", "term", "hit"),
-                                                  "request_id")
-    found = ranked.select("request_id", "term", "hit", "rank", "airport_id", "iata_code", "score",
-                          F.lit(None).cast("string").alias("error_code"))
-    empty = terms.join(ranked.select("request_id"), "request_id", "left_anti").select(
-        "request_id", "term", "hit", F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("long").alias("airport_id"), F.lit(None).cast("string").alias("iata_code"),
-        F.lit(None).cast("double").alias("score"), F.lit(None).cast("string").alias("error_code"))
-    bad = checked.where(~F.col("valid")).select(
-        "request_id", F.lit(None).cast("string").alias("term"),
-        F.lit(None).cast("boolean").alias("hit"), F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("long").alias("airport_id"), F.lit(None).cast("string").alias("iata_code"),
-        F.lit(None).cast("double").alias("score"), F.lit("INVALID_REQUEST").alias("error_code"))
-    return found.unionByName(empty).unionByName(bad)
+    ranked = A.autocomplete(terms, airports)
+    j = (checked.select("request_id", "valid")
+         .join(terms.select("request_id", "term", "hit"), "request_id", "left")
+         .join(ranked, "request_id", "left"))
+    return j.select("request_id", "term", "hit", "rank", "airport_id", "iata_code", "score",
+                    F.when(~F.col("valid"), F.lit("INVALID_REQUEST")).alias("error_code"))
