@@ -199,3 +199,40 @@ def trim_transcripts(turns: DataFrame, keep: int = 24) -> DataFrame:
     valid = F.col("_n").between(1, 30) & (F.col("_ok") == 1) & F.coalesce(
         F.col("_last") == "user", F.lit(False))
     return t.select("conv_id", "turn", "role", "text", valid.alias("valid"))
+
+
+def search_demand(requests: DataFrame) -> DataFrame:
+    """Flight searches per route and UTC hour, with distinct clients (batch form).
+
+    Counts every distinct search whose body holds origin and dest of three
+    characters after trimming; codes compare upper-cased.
+    """
+    v = F.col("v")
+    o = F.upper(trim_all(J.string(v, "$.origin")))
+    d = F.upper(trim_all(J.string(v, "$.dest")))
+    s = requests.where(F.col("kind") == "flight_search").select(
+        "request_id", "client_ip", F.date_trunc("hour", "requested_at").alias("hour_start"),
+        o.alias("origin"), d.alias("dest")).where((F.length("origin") == 3) & (F.length("dest") == 3))
+    return s.groupBy("origin", "dest", "hour_start").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("client_ip").alias("clients"))
+
+
+def login_failures(requests: DataFrame, staff: DataFrame, threshold: int = 5) -> DataFrame:
+    """Usernames with at least `threshold` failed logins in a UTC hour (batch form).
+
+    A failure is an attempt by an unknown username, a disabled account, or with
+    password_ok false.
+    """
+    v = F.col("v")
+    s = requests.where((F.col("kind") == "login") & v.isNotNull()).select(
+        "request_id", "client_ip", F.date_trunc("hour", "requested_at").alias("hour_start"),
+        trim_all(J.string(v, "$.username")).alias("username"),
+        J.boolean(v, "$.password_ok").alias("password_ok"))
+    accounts = small(staff.groupBy("username").agg(F.min_by("is_active", "user_id").alias("active")))
+    s = s.join(accounts, "username", "left")
+    failed = (F.col("active").isNull() | ~F.col("active")
+              | F.coalesce(F.col("password_ok") == F.lit(False), F.lit(False)))
+    g = s.where(failed & F.col("username").isNotNull()).groupBy("username", "hour_start").agg(
+        F.count(F.lit(1)).alias("failures"), F.count_distinct("client_ip").alias("clients"),
+        F.max(F.col("active").isNotNull()).alias("known"))
+    return g.where(F.col("failures") >= threshold)

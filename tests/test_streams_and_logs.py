@@ -82,3 +82,18 @@ def test_redaction_at_any_depth(spark):
                                      "deep": {"Password": "kept"}}
     assert got[0][1] == 3 and got[1] == (None, 0) and got[2] == (None, 0)
     assert json.loads(got[3][0]) == {} and got[3][1] == 1
+
+
+def test_stream_search_demand_and_login_failures_equal_batch(spark, data_dir, tmp_dir):
+    feed = os.path.join(tmp_dir, "log")
+    _split(table_path(data_dir, "api_requests"), feed, 4, rows_from_end=1)
+    log = distinct_requests(read_table(spark, data_dir, "api_requests"))
+    got = streams.stream_search_demand(spark, data_dir, source=feed,
+                                       work_dir=os.path.join(tmp_dir, "s"), max_files=1)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, G.search_demand(log).collect()))
+    staff = read_table(spark, data_dir, "staff")
+    got = streams.stream_login_failures(spark, data_dir, threshold=1, source=feed,
+                                        work_dir=os.path.join(tmp_dir, "l"), max_files=1)
+    exp = G.login_failures(log, staff, threshold=1).select(
+        "username", "hour_start", "failures", "clients", "known")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
