@@ -221,7 +221,52 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"request_id": b["request_id"], "accepted": ok})
 
 
-def admit(valid: DataFrame, flights: DataFrame, rounds: int = 64) -> DataFrame:
+def settle_in_rounds(contended: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+    """Decide contended candidates round by round with distributed prefix sums.
+
+    In each round every contended leg of an undecided request gets two bounds on
+    the seats left at its turn: a pessimistic one that counts every earlier
+    request not yet refused, and an optimistic one that counts only earlier
+    requests already accepted. A request whose legs all fit pessimistically is
+    accepted; one with a leg that fails optimistically is refused. The earliest
+    undecided request of any chain always settles, so each round makes
+    progress. Returns (decided: request_id, accepted) and the undecided rows.
+    """
+    legs = (contended.where("o_contended").select(
+        *ORDER, "passengers", F.col("o_flight_id").alias("flight_id"),
+        F.col("o_available_seats").cast("long").alias("opening"))
+        .unionByName(contended.where("r_contended").select(
+            *ORDER, "passengers", F.col("r_flight_id").alias("flight_id"),
+            F.col("r_available_seats").cast("long").alias("opening")))).checkpoint()
+    status = contended.select("request_id", F.lit("U").alias("st")).checkpoint()
+    for _ in range(max_rounds):
+        x = legs.join(status, "request_id")
+        n = F.col("passengers").cast("long")
+        x = (x.withColumn("pess", F.when(F.col("st") != "R", n).otherwise(F.lit(0).cast("long")))
+             .withColumn("opt", F.when(F.col("st") == "A", n).otherwise(F.lit(0).cast("long"))))
+        day = F.to_date("requested_at")
+        x = chunked_prefix(x, "flight_id", ORDER, "pess", chunk_col=day).withColumnRenamed(
+            "csum", "pess_sum").drop("cmin")
+        x = chunked_prefix(x, "flight_id", ORDER, "opt", chunk_col=day).withColumnRenamed(
+            "csum", "opt_sum").drop("cmin")
+        lo = F.col("opening") - (F.col("pess_sum") - F.col("pess"))
+        hi = F.col("opening") - (F.col("opt_sum") - F.col("opt"))
+        verdict = x.where(F.col("st") == "U").groupBy("request_id").agg(
+            F.min((lo >= n).cast("int")).alias("sure"), F.max((hi < n).cast("int")).alias("fail"))
+        verdict = verdict.select("request_id", F.when(F.col("fail") == 1, "R")
+                                 .when(F.col("sure") == 1, "A").otherwise("U").alias("new"))
+        status = (status.join(verdict, "request_id", "left")
+                  .select("request_id", F.coalesce("new", "st").alias("st")).checkpoint())
+        if status.where(F.col("st") == "U").limit(1).count() == 0:
+            break
+    decided = status.where(F.col("st") != "U").select(
+        "request_id", (F.col("st") == "A").alias("accepted"))
+    undecided = contended.join(status.where(F.col("st") == "U"), "request_id", "left_semi")
+    return decided, undecided
+
+
+def admit(valid: DataFrame, flights: DataFrame, rounds: int = 64,
+          settle_rounds: int = 16) -> DataFrame:
     """Accept or refuse each valid request against the seats left at its turn.
 
     Returns request_id, outcome, seats_after_outbound plus the legs, fares and
@@ -245,21 +290,30 @@ def admit(valid: DataFrame, flights: DataFrame, rounds: int = 64) -> DataFrame:
     c = (cand.join(tight_o, "o_flight_id", "left").join(tight_r, "r_flight_id", "left")
          .withColumn("o_contended", F.coalesce("o_contended", F.lit(False)))
          .withColumn("r_contended", F.coalesce("r_contended", F.lit(False)) & F.col("has_ret")))
-    contended = c.where(F.col("o_contended") | F.col("r_contended"))
-    edges = contended.where(F.col("o_contended") & F.col("r_contended")).select(
-        F.col("o_flight_id").alias("a"), F.col("r_flight_id").alias("b"))
-    comps = connected_components(edges, rounds)
-    lead = F.when(F.col("o_contended"), F.col("o_flight_id")).otherwise(F.col("r_flight_id"))
-    fold_in = (contended.withColumn("lead", lead)
-               .join(comps.withColumnRenamed("node", "lead"), "lead", "left")
-               .withColumn("comp", F.coalesce("comp", "lead"))
-               .select("comp", "requested_at", "request_id", "passengers", "o_flight_id",
-                       "o_contended", F.col("o_available_seats").cast("long").alias("o_available_seats"),
-                       F.coalesce("r_flight_id", F.lit(0)).alias("r_flight_id"), "r_contended",
-                       F.coalesce(F.col("r_available_seats"), F.lit(0)).cast("long")
-                       .alias("r_available_seats")))
-    folded = (fold_in.repartition("comp").sortWithinPartitions("comp", *ORDER)
-              .mapInPandas(_fold, "request_id long, accepted boolean"))
+    contended = c.where(F.col("o_contended") | F.col("r_contended")).checkpoint()
+    decided, undecided = settle_in_rounds(contended, settle_rounds)
+    if undecided.limit(1).count() > 0:
+        # Requests still undecided after the rounds: fold, in order, every contended
+        # candidate of their connected components from the opening seats.
+        edges = contended.where(F.col("o_contended") & F.col("r_contended")).select(
+            F.col("o_flight_id").alias("a"), F.col("r_flight_id").alias("b"))
+        comps = connected_components(edges, rounds)
+        lead = F.when(F.col("o_contended"), F.col("o_flight_id")).otherwise(F.col("r_flight_id"))
+        labelled = (contended.withColumn("lead", lead)
+                    .join(comps.withColumnRenamed("node", "lead"), "lead", "left")
+                    .withColumn("comp", F.coalesce("comp", "lead")))
+        open_comps = labelled.join(undecided.select("request_id"), "request_id", "left_semi").select(
+            "comp").distinct()
+        fold_in = labelled.join(open_comps, "comp", "left_semi").select(
+            "comp", "requested_at", "request_id", "passengers", "o_flight_id", "o_contended",
+            F.col("o_available_seats").cast("long").alias("o_available_seats"),
+            F.coalesce("r_flight_id", F.lit(0)).alias("r_flight_id"), "r_contended",
+            F.coalesce(F.col("r_available_seats"), F.lit(0)).cast("long").alias("r_available_seats"))
+        folded = (fold_in.repartition("comp").sortWithinPartitions("comp", *ORDER)
+                  .mapInPandas(_fold, "request_id long, accepted boolean"))
+        decided = decided.unionByName(
+            folded.join(undecided.select("request_id"), "request_id", "left_semi"))
+    folded = decided
     refused = folded.where(~F.col("accepted")).select("request_id")
     accepted = cand.select("request_id").join(refused, "request_id", "left_anti").withColumn(
         "accepted", F.lit(True))

@@ -116,3 +116,17 @@ def test_refund_tiers(spark):
     assert [got[i][0] for i in (1, 2, 3, 4)] == [Decimal("101.00"), Decimal("51.00"),
                                                  Decimal("0.00"), Decimal("101.00")]
     assert got[5] == (Decimal("101.00"), Decimal("-0.50"))
+
+
+def test_rounds_and_fold_agree(spark, data_dir):
+    import os
+
+    from tarmac.sources.tables import read_table
+
+    d = os.path.join(os.path.dirname(data_dir), "sf0.01")
+    log = read_table(spark, d, "api_requests")
+    valid = B.validate_booking_requests(distinct_requests(log.where("kind = 'booking_create'"))).where("valid")
+    flights = read_table(spark, d, "flights")
+    results = [{r.request_id: (r.outcome, r.seats_after_outbound)
+                for r in B.admit(valid, flights, settle_rounds=k).collect()} for k in (0, 1, 16)]
+    assert results[0] == results[1] == results[2]
