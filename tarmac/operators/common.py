@@ -35,13 +35,19 @@ def dedupe(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def evaluate_once(df: DataFrame, exprs: dict) -> DataFrame:
+def evaluate_once(df: DataFrame, exprs: dict, per_step: int = 4) -> DataFrame:
     """Add expensive columns that are computed exactly once per row.
 
     Filters on columns derived from these (such as `valid`) would otherwise be
     pushed below the projection with the expressions inlined, re-parsing each
-    request body several times. Producing the columns from a one-row inline()
-    generator keeps them in place: predicates on generated columns are not
-    pushed through it.
+    request body several times. Producing the columns from one-row inline()
+    generators keeps them in place: predicates on generated columns are not
+    pushed through a generator. The columns are spread over several small
+    generators so each generated method stays within the code-size limits of
+    whole-stage code generation.
     """
-    return df.select("*", F.inline(F.array(F.struct(*[e.alias(k) for k, e in exprs.items()]))))
+    items = list(exprs.items())
+    for i in range(0, len(items), per_step):
+        step = items[i:i + per_step]
+        df = df.select("*", F.inline(F.array(F.struct(*[e.alias(k) for k, e in step]))))
+    return df
