@@ -98,3 +98,16 @@ def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column],
         changes["updated_at"] = as_of
     hit = F.coalesce(cond, F.lit(False))
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in changes.items()})
+
+
+def resolve_keys(df: DataFrame, dim: DataFrame, natural_key: str, id_col: str,
+                 dim_key: str | None = None, dim_id: str | None = None) -> DataFrame:
+    """Swap a natural key (such as an airport code) for the dimension's surrogate id.
+
+    A left equi-join replaces a correlated scalar lookup; an unknown key gives
+    null, and a key held by several dimension rows takes the lowest id so the
+    row count never changes.
+    """
+    dk, di = dim_key or natural_key, dim_id or id_col
+    ids = dim.groupBy(F.col(dk).alias(natural_key)).agg(F.min(di).alias(id_col))
+    return df.join(small(ids), natural_key, "left")

@@ -269,15 +269,13 @@ def unmet_search_demand(checked: DataFrame, legs: DataFrame) -> DataFrame:
 
 def resolve_search_airport_ids(requests: DataFrame, airports: DataFrame) -> DataFrame:
     """Swap the searched airport codes for airport ids; unknown codes give null."""
+    from tarmac.operators.merge import resolve_keys
+
     v = F.col("v")
     s = requests.where(J.is_string(v, "$.origin") & J.is_string(v, "$.dest")).select(
         "request_id", _code(v, "$.origin").alias("origin_code"),
         _code(v, "$.dest").alias("dest_code"))
-    ids = airports.groupBy("iata_code").agg(F.min("airport_id").alias("airport_id"))
-    o = small(ids.select(F.col("iata_code").alias("origin_code"),
-                         F.col("airport_id").alias("origin_airport_id")))
-    d = small(ids.select(F.col("iata_code").alias("dest_code"),
-                         F.col("airport_id").alias("dest_airport_id")))
-    return (s.join(o, "origin_code", "left").join(d, "dest_code", "left")
-            .select("request_id", "origin_code", "dest_code", "origin_airport_id",
-                    "dest_airport_id"))
+    s = resolve_keys(s, airports, "origin_code", "origin_airport_id", "iata_code", "airport_id")
+    s = resolve_keys(s, airports, "dest_code", "dest_airport_id", "iata_code", "airport_id")
+    return s.select("request_id", "origin_code", "dest_code", "origin_airport_id",
+                    "dest_airport_id")

@@ -18,9 +18,25 @@ def offer_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.offer_feed_flatten(request_log(spark, data_dir, ["offer_search"]))
 
 
-def login_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.login_audit(request_log(spark, data_dir, ["login"]),
-                         read_table(spark, data_dir, "staff"))
+def login_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classify login attempts; write their audit rows and the staff version with
+    each account's latest successful login."""
+    from pyspark.sql import functions as F
+
+    from tarmac.session import scratch_path
+    from tarmac.sources.tables import write_table
+
+    req = request_log(spark, data_dir, ["login"])
+    staff = read_table(spark, data_dir, "staff")
+    result = L.login_audit(req, staff)
+    out = out_dir or scratch_path(spark, "logins")
+    write_table(L.login_audit_rows(req, staff), f"{out}/audit")
+    latest = (result.where(F.col("user_id").isNotNull()).groupBy("user_id")
+              .agg(F.max("last_login_at").alias("_last")))
+    version = staff.join(latest, "user_id", "left").withColumn(
+        "last_login_at", F.coalesce("_last", "last_login_at")).select(*staff.columns)
+    write_table(version, f"{out}/staff")
+    return result
 
 
 def rate_limit_windows(spark: SparkSession, data_dir: str, limit: int = 60,

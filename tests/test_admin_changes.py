@@ -2,6 +2,8 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tarmac.operators import bookings as B
 from tarmac.operators import changes as C
 from tarmac.sources.requests import distinct_requests
@@ -117,3 +119,27 @@ def test_customer_matching_by_phone_and_email_claims(spark):
     assert got[2] == (None, True, False, 9)
     assert got[3] == (9, False, True, 9)
     assert got[4] == (None, True, False, 10)
+
+
+def test_delete_rows_honours_key_actions(spark):
+    from tarmac.sources.tables import DOMAIN_TABLES
+
+    rows = {
+        "bookings": [{"booking_id": 1, "status": "cancelled"}, {"booking_id": 2, "status": "cancelled"},
+                     {"booking_id": 3}],
+        "passengers": [{"passenger_id": 10, "booking_id": 1}, {"passenger_id": 20, "booking_id": 2}],
+        "tickets": [{"ticket_id": 100, "booking_id": 1, "passenger_id": 10},
+                    {"ticket_id": 101, "booking_id": 3, "passenger_id": 10},
+                    {"ticket_id": 200, "booking_id": 2, "passenger_id": 20}],
+        "payments": [{"payment_id": 7, "booking_id": 2, "received_by": 5}],
+        "staff": [{"user_id": 5}, {"user_id": 6}],
+    }
+    tables = {n: table(spark, n, rows.get(n, [])) for n in DOMAIN_TABLES}
+    res = C.delete_rows(tables, "bookings", F.col("status") == "cancelled")
+    assert [r.booking_id for r in res["blocked"].collect()] == [2]  # payments restrict
+    assert sorted(r.booking_id for r in res["bookings"].collect()) == [2, 3]
+    assert sorted(r.passenger_id for r in res["passengers"].collect()) == [20]
+    # Ticket 101 belongs to another booking but to a deleted passenger: it goes too.
+    assert sorted(r.ticket_id for r in res["tickets"].collect()) == [200]
+    staff_gone = C.delete_rows(tables, "staff", F.col("user_id") == 5)
+    assert [r.received_by for r in staff_gone["payments"].collect()] == [None]
