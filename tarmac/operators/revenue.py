@@ -127,7 +127,8 @@ def _carrier_shares(payments: DataFrame, tickets: DataFrame, flights: DataFrame,
     keys = ["booking_id"] + by
     t = priced_tickets(tickets, flights)
     per_carrier = t.groupBy("booking_id", "airline_id").agg(F.sum("price").alias("carrier_price"))
-    totals = t.groupBy("booking_id").agg(F.sum("price").alias("price_sum"))
+    # A booking's price total is the sum of its per-carrier sums: no second ticket scan.
+    totals = per_carrier.groupBy("booking_id").agg(F.sum("carrier_price").alias("price_sum"))
     paid = payments.groupBy(*keys).agg(F.sum("amount").alias("paid"))
     j = (paid.join(totals, "booking_id").join(per_carrier, "booking_id"))
     s = money.cents("price_sum")
