@@ -148,3 +148,16 @@ def first_departure_by_booking(tickets: DataFrame, flights: DataFrame,
                                     F.count(F.lit(1)).alias("issued_tickets"))
     return g.select("booking_id", F.col("m.departure_time").alias("first_departure"),
                     F.col("m.flight_id").alias("flight_id"), "issued_tickets")
+
+
+# Reference SQL (DuckDB) for first_departure_by_booking.
+FIRST_DEPARTURE_BY_BOOKING_SQL = """
+SELECT booking_id, departure_time AT TIME ZONE 'UTC' AS first_departure, flight_id, issued_tickets
+FROM (
+  SELECT t.booking_id, f.departure_time, f.flight_id,
+         COUNT(*) OVER (PARTITION BY t.booking_id) AS issued_tickets,
+         ROW_NUMBER() OVER (PARTITION BY t.booking_id ORDER BY f.departure_time, f.flight_id) AS r
+  FROM tickets t JOIN flights f USING (flight_id)
+  WHERE t.status = 'issued' AND t.booking_id IN (SELECT booking_id FROM bookings))
+WHERE r = 1
+"""

@@ -162,3 +162,32 @@ fold AS (
   FROM fold JOIN c ON c.flight_id = fold.flight_id AND c.k = fold.k + 1)
 SELECT seq, flight_id, ticket_id, CAST(seats_left AS INTEGER) AS seats_left FROM fold
 """
+
+# Reference SQL (DuckDB) for payment_ledger: a recursive fold per booking in seq order.
+PAYMENT_LEDGER_SQL = """
+WITH RECURSIVE c AS (
+  SELECT seq, booking_id, payment_id,
+         (op = 'INSERT' AND new_status = 'success')
+           OR (op = 'UPDATE' AND old_status = 'pending' AND new_status = 'success') AS credit,
+         (op = 'UPDATE' AND old_status = 'success' AND new_status = 'refunded') AS debit,
+         COALESCE(new_amount, 0) AS new_amount, COALESCE(old_amount, 0) AS old_amount,
+         ROW_NUMBER() OVER (PARTITION BY booking_id ORDER BY seq) AS k
+  FROM (SELECT DISTINCT seq, booking_id, payment_id, op, old_status, new_status, old_amount, new_amount
+        FROM row_changes WHERE table_name = 'payments'
+          AND booking_id IN (SELECT booking_id FROM bookings))),
+step AS (
+  SELECT c.*, b.total_amount, b.status AS open_status FROM c JOIN bookings b USING (booking_id)),
+fold AS (
+  SELECT seq, booking_id, payment_id, k, total_amount,
+         CAST(CASE WHEN credit THEN new_amount WHEN debit THEN GREATEST(0 - old_amount, 0) ELSE 0 END
+              AS DECIMAL(18,2)) AS paid,
+         CASE WHEN credit AND new_amount >= total_amount THEN 'confirmed' ELSE open_status END AS status
+  FROM step WHERE k = 1
+  UNION ALL
+  SELECT s.seq, s.booking_id, s.payment_id, s.k, s.total_amount,
+         CAST(CASE WHEN s.credit THEN f.paid + s.new_amount
+                   WHEN s.debit THEN GREATEST(f.paid - s.old_amount, 0) ELSE f.paid END AS DECIMAL(18,2)),
+         CASE WHEN s.credit AND f.paid + s.new_amount >= s.total_amount THEN 'confirmed' ELSE f.status END
+  FROM fold f JOIN step s ON s.booking_id = f.booking_id AND s.k = f.k + 1)
+SELECT seq, booking_id, payment_id, CAST(paid AS DECIMAL(12,2)) AS paid_amount, status FROM fold
+"""

@@ -251,3 +251,24 @@ LEFT JOIN (SELECT flight_id, COUNT(*) AS sold FROM tickets
            WHERE status IN ('issued', 'used') GROUP BY flight_id) s USING (flight_id)
 LEFT JOIN aircraft a ON a.aircraft_id = f.aircraft_id
 """
+
+DUPLICATES_SQL = " UNION ALL ".join(
+    f"SELECT '{unique_rule_name(t, cols, w)}' AS rule, "
+    + (f"CAST({cols[0]} AS VARCHAR)" if len(cols) == 1
+       else " || ',' || ".join(f"CAST({c} AS VARCHAR)" for c in cols))
+    + f" AS key_value, COUNT(*) AS holders FROM {t} WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    + (f" AND {w}" if w else "")
+    + " GROUP BY 2 HAVING COUNT(*) > 1"
+    for t, cols, w in UNIQUE_KEYS)
+
+STALE_PENDING_BOOKINGS_SQL = """
+SELECT b.booking_id, b.booking_code, (b.booking_date + INTERVAL 24 HOUR) AT TIME ZONE 'UTC' AS deadline,
+       CAST(b.total_amount - b.paid_amount AS DECIMAL(13,2)) AS balance_due,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00')
+                   - epoch_us(b.booking_date + INTERVAL 24 HOUR)) / 3600000000) AS BIGINT) AS hours_overdue,
+       c.phone AS customer_phone
+FROM bookings b LEFT JOIN customers c USING (customer_id)
+WHERE b.status = 'pending' AND b.booking_date + INTERVAL 24 HOUR <= TIMESTAMPTZ '2027-01-01 00:00:00+00'
+  AND b.paid_amount < b.total_amount
+"""

@@ -226,10 +226,49 @@ agg AS (
   FROM sh GROUP BY airline_id),
 ranked AS (
   SELECT a.iata_code, a.name AS airline_name,
-         CAST((q + (fr + inexact + 500000000000000) // 1000000000000000) AS DECIMAL(38,0)) / 100 AS revenue,
+         CAST((q + (fr + inexact + 500000000000000) // 1000000000000000) AS DECIMAL(30,0))
+           * CAST(0.01 AS DECIMAL(3,2)) AS revenue,
          bookings
   FROM agg JOIN airlines a USING (airline_id))
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, iata_code) AS INTEGER) AS rank, iata_code,
        airline_name, CAST(revenue AS DECIMAL(18,2)) AS revenue, bookings
 FROM ranked ORDER BY revenue DESC, iata_code LIMIT 10
 """
+
+PRORATE_PAYMENTS_SQL = """
+WITH paid AS (
+  SELECT booking_id, SUM(amount) AS paid FROM payments WHERE status = 'success' GROUP BY booking_id),
+t AS (SELECT t.ticket_id, t.booking_id, t.flight_id, t.price FROM tickets t JOIN flights f USING (flight_id)),
+tot AS (SELECT booking_id, SUM(price) AS s FROM t GROUP BY booking_id)
+SELECT t.ticket_id, t.booking_id, t.flight_id, t.price, CAST(paid.paid AS DECIMAL(18,2)) AS paid,
+       CAST(CASE WHEN tot.s > 0 THEN
+         (CAST(paid.paid * 100 AS HUGEINT) * CAST(t.price * 100 AS HUGEINT) * 20000
+          + CAST(tot.s * 100 AS HUGEINT)) // (2 * CAST(tot.s * 100 AS HUGEINT))
+       ELSE 0 END AS DECIMAL(30,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS share
+FROM t JOIN tot USING (booking_id) JOIN paid USING (booking_id)
+"""
+
+CARRIER_REVENUE_BY_MONTH_SQL = """
+WITH paid AS (
+  SELECT booking_id, strftime(paid_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
+         CAST(SUM(amount) * 100 AS HUGEINT) AS paid_c
+  FROM payments WHERE status = 'success' GROUP BY 1, 2),
+t AS (
+  SELECT t.booking_id, f.airline_id, CAST(t.price * 100 AS HUGEINT) AS price_c
+  FROM tickets t JOIN flights f USING (flight_id)),
+tot AS (SELECT booking_id, SUM(price_c) AS s FROM t GROUP BY booking_id),
+per AS (SELECT booking_id, airline_id, SUM(price_c) AS p FROM t GROUP BY booking_id, airline_id),
+sh AS (
+  SELECT paid.month, per.airline_id, paid.paid_c * per.p AS num, tot.s
+  FROM per JOIN tot USING (booking_id) JOIN paid USING (booking_id)),
+agg AS (
+  SELECT month, airline_id, COUNT(*) AS bookings,
+         SUM(CASE WHEN s > 0 THEN num // s ELSE 0 END) AS q,
+         SUM(CASE WHEN s > 0 THEN ((num % s) * CAST(1000000000000000 AS HUGEINT)) // s ELSE 0 END) AS fr,
+         SUM(CASE WHEN s > 0 AND ((num % s) * CAST(1000000000000000 AS HUGEINT)) % s <> 0 THEN 1 ELSE 0 END) AS inexact
+  FROM sh GROUP BY month, airline_id)
+SELECT month, a.iata_code,
+       CAST(CAST((q + (fr + inexact + 500000000000000) // 1000000000000000) AS DECIMAL(30,0))
+            * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(18,2)) AS revenue, bookings
+FROM agg JOIN airlines a USING (airline_id)
+"""

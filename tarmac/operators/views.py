@@ -136,3 +136,11 @@ def flight_documents(ids: DataFrame, flights: DataFrame, airlines: DataFrame,
         "flight_number", "airline", "origin", "destination", "departure_time", "arrival_time",
         "duration_minutes", "price", "available_seats", "status", "aircraft",
         F.when(F.col("flight_number").isNotNull(), F.col("currency")).alias("currency"))
+
+
+# Reference SQL (DuckDB) for active_airlines.
+ACTIVE_AIRLINES_SQL = """
+SELECT airline_id, iata_code, icao_code, name, country, logo_url, website,
+       COUNT(*) OVER () AS active_count
+FROM airlines WHERE is_active
+"""
