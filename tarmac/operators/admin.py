@@ -99,3 +99,17 @@ def list_flights(flight_view: DataFrame, origin: str | None = None, dest: str |
     m = flight_view.where(cond)
     return page(m, [F.col("departure_time").asc(), F.col("flight_id").asc()], page_no, limit,
                 ["flight_id", "flight_number", "departure_time"])
+
+
+# Reference SQL (DuckDB) for admin_dashboard.
+ADMIN_DASHBOARD_SQL = """
+WITH bv AS (SELECT b.* FROM bookings b JOIN customers c USING (customer_id)),
+fv AS (SELECT f.flight_id FROM flights f JOIN airlines a USING (airline_id)
+       JOIN airports o ON o.airport_id = f.origin_airport_id
+       JOIN airports d ON d.airport_id = f.destination_airport_id),
+latest AS (SELECT status FROM bv ORDER BY booking_date DESC, booking_id DESC LIMIT 5)
+SELECT (SELECT COUNT(*) FROM bv) AS bookings, (SELECT COUNT(*) FROM fv) AS flights,
+       (SELECT CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) FROM payments WHERE status = 'success') AS revenue,
+       (SELECT COUNT(*) FROM payments WHERE status = 'success') AS payments,
+       (SELECT CAST(COUNT(*) FILTER (WHERE status = 'pending') AS INTEGER) FROM latest) AS pending_latest5
+"""

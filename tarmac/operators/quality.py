@@ -272,3 +272,13 @@ FROM bookings b LEFT JOIN customers c USING (customer_id)
 WHERE b.status = 'pending' AND b.booking_date + INTERVAL 24 HOUR <= TIMESTAMPTZ '2027-01-01 00:00:00+00'
   AND b.paid_amount < b.total_amount
 """
+
+DATA_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    [f"SELECT 'fk {child}.{col}' AS check_name, COUNT(*) AS violations FROM {child} c "
+     f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
+     for child, col, parent, pcol in FOREIGN_KEYS]
+    + [f"SELECT '{unique_rule_name(t, cols, w)}' AS check_name, "
+       f"CAST(COALESCE(SUM(n), 0) AS BIGINT) AS violations FROM (SELECT COUNT(*) AS n FROM {t} WHERE "
+       + " AND ".join(f"{c} IS NOT NULL" for c in cols) + (f" AND {w}" if w else "")
+       + f" GROUP BY {', '.join(cols)} HAVING COUNT(*) > 1)"
+       for t, cols, w in UNIQUE_KEYS])

@@ -144,3 +144,44 @@ SELECT airline_id, iata_code, icao_code, name, country, logo_url, website,
        COUNT(*) OVER () AS active_count
 FROM airlines WHERE is_active
 """
+
+FLIGHT_DETAILS_SQL = """
+SELECT f.flight_id, f.flight_number, f.airline_id, a.name AS airline_name, a.iata_code AS airline_code,
+       a.logo_url AS airline_logo, f.origin_airport_id, o.iata_code AS origin_code, o.name AS origin_name,
+       o.city AS origin_city, o.country AS origin_country, f.destination_airport_id AS dest_airport_id,
+       d.iata_code AS dest_code, d.name AS dest_name, d.city AS dest_city, d.country AS dest_country,
+       f.departure_time AT TIME ZONE 'UTC' AS departure_time,
+       f.arrival_time AT TIME ZONE 'UTC' AS arrival_time, f.duration_minutes, f.economy_price,
+       f.business_price, f.first_price, f.available_seats, f.status, ac.model AS aircraft_model,
+       ac.total_seats AS aircraft_total_seats
+FROM flights f JOIN airlines a USING (airline_id)
+JOIN airports o ON o.airport_id = f.origin_airport_id
+JOIN airports d ON d.airport_id = f.destination_airport_id
+LEFT JOIN aircraft ac ON ac.aircraft_id = f.aircraft_id
+"""
+
+BOOKING_DETAILS_SQL = """
+SELECT b.booking_id, b.booking_code, b.booking_date AT TIME ZONE 'UTC' AS booking_date,
+       b.status AS booking_status, b.trip_type, b.customer_id,
+       c.last_name || ' ' || c.first_name AS customer_name, c.phone AS customer_phone,
+       c.email AS customer_email, b.total_passengers, b.total_amount, b.paid_amount,
+       CAST(b.total_amount - b.paid_amount AS DECIMAL(13,2)) AS balance_due, s.full_name AS agent_name,
+       b.metadata, b.created_at AT TIME ZONE 'UTC' AS created_at,
+       b.updated_at AT TIME ZONE 'UTC' AS updated_at
+FROM bookings b JOIN customers c USING (customer_id)
+LEFT JOIN staff s ON s.user_id = b.created_by
+"""
+
+TICKET_ITINERARY_SQL = """
+SELECT t.ticket_id, t.ticket_number, t.booking_id, t.passenger_id, t.flight_id, t.class_type, t.price,
+       t.baggage_kg, t.status, t.issued_at AT TIME ZONE 'UTC' AS issued_at, f.flight_number,
+       f.departure_time AT TIME ZONE 'UTC' AS departure_time,
+       f.arrival_time AT TIME ZONE 'UTC' AS arrival_time, o.iata_code AS origin_code,
+       o.city AS origin_city, d.iata_code AS dest_code, d.city AS dest_city, a.iata_code AS airline_code,
+       a.name AS airline_name,
+       CAST(ROW_NUMBER() OVER (PARTITION BY t.booking_id ORDER BY f.departure_time, t.ticket_id)
+            AS INTEGER) AS leg_no
+FROM tickets t JOIN flights f USING (flight_id) JOIN airlines a ON a.airline_id = f.airline_id
+JOIN airports o ON o.airport_id = f.origin_airport_id
+JOIN airports d ON d.airport_id = f.destination_airport_id
+"""
