@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +58,6 @@ def seed_flight_schedule(flights: DataFrame, start: str, end: str) -> DataFrame:
                         "duration_minutes", "economy_price", "available_seats", "status")
 
 
-def day(s: str) -> dt.date:
-    return dt.date.fromisoformat(s)
-
-
 # Reference SQL (DuckDB) for first_flight_by_number.
 FIRST_FLIGHT_BY_NUMBER_SQL = """
 SELECT flight_number, flight_id, departure_time AT TIME ZONE 'UTC' AS departure_time, flights

@@ -59,13 +59,24 @@ def test_stream_rate_limits_equal_batch(spark, data_dir, tmp_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_ingest_is_exactly_once(spark, data_dir, tmp_dir):
+def test_ingest_is_exactly_once_across_a_restart(spark, data_dir, tmp_dir):
+    parts = os.path.join(tmp_dir, "parts")
+    _split(table_path(data_dir, "api_requests"), parts, 4, rows_from_end=1)
     feed = os.path.join(tmp_dir, "log")
-    _split(table_path(data_dir, "api_requests"), feed, 3)
-    out = streams.ingest_api_requests(spark, data_dir, source=feed,
-                                      work_dir=os.path.join(tmp_dir, "ing"), max_files=1)
+    os.makedirs(feed)
+    files = sorted(os.listdir(parts))
+    work = os.path.join(tmp_dir, "ing")
+    for f in files[:2]:
+        os.link(os.path.join(parts, f), os.path.join(feed, f))
+    streams.ingest_api_requests(spark, data_dir, source=feed, work_dir=work, max_files=1).count()
+    for f in files[2:] + files[:1]:
+        target = os.path.join(feed, "again-" + f if f in files[:1] else f)
+        os.link(os.path.join(parts, f), target)  # the first file is delivered a second time
+    out = streams.ingest_api_requests(spark, data_dir, source=feed, work_dir=work, max_files=1)
     n = read_table(spark, data_dir, "api_requests").select("request_id").distinct().count()
     assert out.count() == n and out.select("request_id").distinct().count() == n
+    bad = spark.read.parquet(os.path.join(work, "quarantine"))
+    assert bad.count() == out.where("NOT body_ok").count()
 
 
 def test_redaction_at_any_depth(spark):
