@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import json as J
 from tarmac.functions.text import trim_all
 from tarmac.operators.common import evaluate_once
-from tarmac.operators.ledgers import chunked_prefix
+from tarmac.operators.ledgers import chunked_prefix, chunked_sums
 from tarmac.operators.search import real_date
 from tarmac.functions.shipping import ship_by_value
 from tarmac.session import checkpoint_dir
@@ -244,11 +244,7 @@ def settle_in_rounds(contended: DataFrame, max_rounds: int) -> tuple[DataFrame,
         n = F.col("passengers").cast("long")
         x = (x.withColumn("pess", F.when(F.col("st") != "R", n).otherwise(F.lit(0).cast("long")))
              .withColumn("opt", F.when(F.col("st") == "A", n).otherwise(F.lit(0).cast("long"))))
-        day = F.to_date("requested_at")
-        x = chunked_prefix(x, "flight_id", ORDER, "pess", chunk_col=day).withColumnRenamed(
-            "csum", "pess_sum").drop("cmin")
-        x = chunked_prefix(x, "flight_id", ORDER, "opt", chunk_col=day).withColumnRenamed(
-            "csum", "opt_sum").drop("cmin")
+        x = chunked_sums(x, "flight_id", ORDER, ["pess", "opt"], F.to_date("requested_at"))
         lo = F.col("opening") - (F.col("pess_sum") - F.col("pess"))
         hi = F.col("opening") - (F.col("opt_sum") - F.col("opt"))
         verdict = x.where(F.col("st") == "U").groupBy("request_id").agg(

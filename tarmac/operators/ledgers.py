@@ -191,3 +191,24 @@ fold AS (
   FROM fold f JOIN step s ON s.booking_id = f.booking_id AND s.k = f.k + 1)
 SELECT seq, booking_id, payment_id, CAST(paid AS DECIMAL(12,2)) AS paid_amount, status FROM fold
 """
+
+
+def chunked_sums(df: DataFrame, key: str, order: list[str], cols: list[str],
+                 chunk_col: Column) -> DataFrame:
+    """Add running sums `<col>_sum` of several columns per key in `order`, in one pass.
+
+    Same two-level scheme as chunked_prefix: sums within (key, chunk) windows,
+    then per-chunk totals carried across a key's chunks by a small window.
+    """
+    d = df.withColumn("_chunk", chunk_col)
+    w = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(*_UP_TO_ROW)
+    for c in cols:
+        d = d.withColumn(f"_l_{c}", F.sum(c).over(w))
+    per_chunk = d.groupBy(key, "_chunk").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    w2 = Window.partitionBy(key).orderBy("_chunk").rowsBetween(*_ALL_BEFORE)
+    for c in cols:
+        per_chunk = per_chunk.withColumn(f"_o_{c}", F.coalesce(F.sum(f"_t_{c}").over(w2), F.lit(0)))
+    j = d.join(per_chunk.select(key, "_chunk", *[f"_o_{c}" for c in cols]), [key, "_chunk"])
+    for c in cols:
+        j = j.withColumn(f"{c}_sum", F.col(f"_o_{c}") + F.col(f"_l_{c}"))
+    return j.drop("_chunk", *[f"_l_{c}" for c in cols], *[f"_o_{c}" for c in cols])
