@@ -385,10 +385,10 @@ def match_customers(valid: DataFrame, customers: DataFrame, base_id: int) -> Dat
             | ((F.col("owner") == F.col("customer_id")) & (F.col("owner2") == F.col("customer_id"))))
     email_set = F.coalesce(F.col("email").isNotNull() & free
                            & (F.col("claimant") == F.col("customer_id")), F.lit(False))
-    return r.select("request_id", F.when(~F.col("created"), F.col("matched_id")).alias("m0"),
+    # A later request for a phone created in this batch matches that new customer.
+    return r.select("request_id", F.when(~F.col("created"), F.col("customer_id")).alias("matched_id"),
                     "created", email_set.alias("email_set"), "customer_id", "requested_at",
-                    "phone", "email").withColumn(
-        "matched_id", F.when(~F.col("created"), F.col("customer_id"))).drop("m0")
+                    "phone", "email")
 
 
 CODE_ALPHABET = "ABCDEFGHJKLMNPQRSTUVWXYZ23456789"  # booking-code symbols: no I, O, 0 or 1
