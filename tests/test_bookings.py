@@ -79,7 +79,7 @@ def test_validation_defaults_and_refusals(spark):
         _request(2, _booking(1, 1, trip="round_trip"), 2),
         _request(3, {**_booking(1, 1), "passengers": []}, 3),
         _request(4, _booking(1, 1, phone="abc"), 4),
-        _request(5, '{"outbound_flight_id": ', 5),  # deliberately truncated body
+        _request(5, '{"outbound_flight_id": ', 5),  # truncated body, made up for the test
         _request(6, _booking("12", 1, ret=12), 6)])
     rows = {r.request_id: r for r in B.validate_booking_requests(distinct_requests(log)).collect()}
     assert rows[1].valid and rows[1].trip_type == "one_way" and rows[1].email is None
@@ -130,3 +130,27 @@ def test_rounds_and_fold_agree(spark, data_dir):
     results = [{r.request_id: (r.outcome, r.seats_after_outbound)
                 for r in B.admit(valid, flights, settle_rounds=k).collect()} for k in (0, 1, 16)]
     assert results[0] == results[1] == results[2]
+
+
+def test_booking_funnel_totals_match_their_parts(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tarmac.operators import search as S
+    from tarmac.plans import lifecycle
+    from tarmac.sources.tables import read_table
+
+    log = read_table(spark, data_dir, "api_requests")
+    funnel = lifecycle.booking_funnel(spark, data_dir)
+    totals = funnel.agg(*[F.sum(c).alias(c) for c in ("searches", "booking_requests", "accepted")]).first()
+    searches = S.validate_searches(distinct_requests(log.where("kind = 'flight_search'"))).where("valid")
+    valid = B.validate_booking_requests(distinct_requests(log.where("kind = 'booking_create'"))).where("valid")
+    airports = read_table(spark, data_dir, "airports").select("airport_id")
+    known = (read_table(spark, data_dir, "flights")
+             .join(airports.withColumnRenamed("airport_id", "origin_airport_id"), "origin_airport_id", "left_semi")
+             .join(airports.withColumnRenamed("airport_id", "destination_airport_id"),
+                   "destination_airport_id", "left_semi").select(F.col("flight_id").alias("outbound_flight_id")))
+    adm = B.admit(valid, read_table(spark, data_dir, "flights")).join(known, "outbound_flight_id", "left_semi")
+    assert totals.searches == searches.count()
+    assert totals.booking_requests == adm.count()
+    assert totals.accepted == adm.where("outcome = 'ACCEPTED'").count()
+    assert funnel.where("accepted > booking_requests").count() == 0
