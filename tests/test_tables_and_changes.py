@@ -192,3 +192,21 @@ def test_offer_feed_golden_document(spark):
         (1, "OM301", "OM", "ULN → ICN", "2026-07-01T09:30:00", "2026-07-01T13:00:00", 890000.0,
          None, "MNT"),
         (1, "", "", "ULN → ICN", None, None, 950000.0, None, None)]
+
+
+def test_mark_completed_updates_once(spark):
+    as_of = dt.datetime(2027, 1, 1)
+    bookings = table(spark, "bookings", [
+        {"booking_id": 1, "status": "confirmed"}, {"booking_id": 2, "status": "confirmed"},
+        {"booking_id": 3, "status": "pending"}, {"booking_id": 4, "status": "confirmed"}])
+    flights = table(spark, "flights", [{"flight_id": 1, "arrival_time": dt.datetime(2026, 12, 1)},
+                                       {"flight_id": 2, "arrival_time": dt.datetime(2027, 2, 1)}])
+    tickets = table(spark, "tickets", [
+        {"ticket_id": 1, "booking_id": 1, "flight_id": 1},
+        {"ticket_id": 2, "booking_id": 2, "flight_id": 1}, {"ticket_id": 3, "booking_id": 2, "flight_id": 2},
+        {"ticket_id": 4, "booking_id": 3, "flight_id": 1}, {"ticket_id": 5, "booking_id": 4, "flight_id": 99}])
+    nb = C.mark_completed(bookings, tickets, flights, as_of)
+    changed = {r.booking_id: (r.status, r.updated_at) for r in nb.where("_changed").collect()}
+    assert changed == {1: ("completed", as_of)}
+    again = C.mark_completed(nb.drop("_changed"), tickets, flights, as_of)
+    assert again.where("_changed").count() == 0
