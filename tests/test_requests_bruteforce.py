@@ -151,3 +151,51 @@ def test_idempotent_flight_inserts(spark, data_dir):
     got = {r.request_id: (r.flight_number, r.departure_time)
            for r in change_jobs.insert_missing_flights(spark, data_dir).collect()}
     assert got == exp
+
+
+def test_city_aliases_and_login_audit(spark, data_dir):
+    from tarmac.plans import airports as airport_jobs
+    from tarmac.plans import logs as log_jobs
+
+    airports = read_table(spark, data_dir, "airports").collect()
+    by_city = defaultdict(list)
+    for a in airports:
+        by_city[a.city.strip().lower()].append(a.iata_code)
+    alias = {k: v[0] for k, v in by_city.items() if len(v) == 1}
+    alias.update({a.iata_code.lower(): a.iata_code for a in airports})
+    exp = {}
+    for rid, _, text in _log(data_dir, "airport_search"):
+        q = _body(text).get("q")
+        if isinstance(q, str):
+            n = q.strip().lower()
+            exp[rid] = (q, alias.get(n, q), n in alias)
+    got = {r.request_id: (r.q, r.resolved, r.hit)
+           for r in airport_jobs.resolve_city_alias(spark, data_dir).collect()}
+    assert got == exp
+    staff = {s.username: s for s in read_table(spark, data_dir, "staff").collect()}
+    results, last = {}, {}
+    for rid, at, text in _log(data_dir, "login"):
+        b = _body(text)
+        user = b.get("username").strip() if isinstance(b.get("username"), str) else None
+        ok = b.get("password_ok")
+        try:
+            parsed = isinstance(json.loads(text), dict)
+        except (TypeError, ValueError):
+            parsed = False
+        if not parsed or user is None or not 1 <= len(user) <= 50 or not isinstance(ok, bool):
+            results[rid] = ("INVALID_REQUEST", None)
+            continue
+        s = staff.get(user)
+        if s is None:
+            results[rid] = ("UNKNOWN_USER", None)
+            continue
+        r = "DISABLED" if not s.is_active else "BAD_PASSWORD" if not ok else "SUCCESS"
+        results[rid] = (r, s)
+        if r == "SUCCESS":
+            last[s.user_id] = max(last.get(s.user_id, at), at)
+    exp = {rid: (r, s.user_id if s else None, s.user_id if s else 0,
+                 (last.get(s.user_id) or s.last_login_at) if s else None)
+           for rid, (r, s) in results.items()}
+    got = {x.request_id: (x.result, x.user_id, x.record_id, x.last_login_at)
+           for x in log_jobs.login_audit(spark, data_dir).collect()}
+    assert got == exp
