@@ -42,20 +42,23 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_CHECKPOINTS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster in spark.checkpoint.dir.
 
     On a cluster this must be a shared file system path, so it is read from
-    the session. Only when it is unset (a local run or a test) is a fresh
-    private folder created and registered.
+    the session. Only when it is unset (a local run or a test) is a private
+    folder created, once per application, and registered.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        current = sc._jsc.sc().getCheckpointDir()
-        path = current.get() if current.isDefined() else None
-    if not path:
-        path = tempfile.mkdtemp(prefix="tarmac-ckpt-")
+        path = _LOCAL_CHECKPOINTS.get(sc.applicationId)
+        if path is None:
+            path = tempfile.mkdtemp(prefix="tarmac-ckpt-")
+            _LOCAL_CHECKPOINTS[sc.applicationId] = path
     sc.setCheckpointDir(path)
     return path
 
