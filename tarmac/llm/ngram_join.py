@@ -166,9 +166,9 @@ def _verified(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.RecordBatch.from_arrays([pa.array(links[0::2], pa.int64()), pa.array(links[1::2], pa.int64())], ["a", "b"])
 
 
-def _fits(size_a: str, pos_a: str, size_b: str, pos_b: str, slack: int, t: Fraction) -> Column:
-    """Sizes and positions of a shared shingle leave room for enough common ones."""
-    rest = F.least(F.col(size_a) - F.col(pos_a), F.col(size_b) - F.col(pos_b)) + slack
+def _fits(size_a: str, pos_a: str, size_b: str, pos_b: str, t: Fraction) -> Column:
+    """Sizes, and positions of the first common shingle, leave room for enough common ones."""
+    rest = F.least(F.col(size_a) - F.col(pos_a), F.col(size_b) - F.col(pos_b))
     p, q = t.numerator, t.denominator
     return ((F.least(size_a, size_b) * q >= F.greatest(size_a, size_b) * p)
             & (rest * (p + q) >= (F.col(size_a) + F.col(size_b)) * p))
@@ -231,7 +231,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "shared-shingles")
 
     led = (postings.where("node <> leader")
-           .where(_fits("size", "pos", "leader_size", "leader_pos", 0, threshold))
+           .where(_fits("size", "pos", "leader_size", "leader_pos", threshold))
            .select("node", F.col("leader").alias("head")).distinct())
     links = settled(_links(rows, shown, led, width, threshold), "led-links")
     merged = settled(connected_components(links), "led-components")
@@ -239,15 +239,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # shingles whose holders still lie in several components: compare across them only
     placed = (postings.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
               .select("shingle", "node", "size", "pos", "matches", "component", "leader"))
-    main = placed.where("node = leader").select("shingle", F.col("component").alias("main"))
-    placed = settled(placed.drop("leader").join(main, "shingle"), "placed-shingles")
+    mixed = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.max(F.when(F.col("node") == F.col("leader"), F.col("component"))).alias("main"))
+             .where("low <> high").select("shingle", "main"))
+    placed = settled(placed.drop("leader").join(mixed, "shingle"), "placed-shingles")
     a = placed.where("component <> main")
     b = placed.drop("main").toDF("shingle", *(f"{c}_b" for c in ("node", "size", "pos", "matches", "component")))
-    both = (a.join(b, "shingle").where("component <> component_b AND (component_b = main OR node < node_b)")
-            .where(_fits("size", "pos", "size_b", "pos_b", MOST_MATCHES - 1, threshold))
-            .groupBy(F.least("node", "node_b").alias("node"), F.greatest("node", "node_b").alias("head"))
-            .agg(F.count("*").alias("common"), F.max(F.greatest("matches", "matches_b")).alias("asked"))
-            .where("common >= asked").select("node", "head"))
+    pairs = (a.join(b, "shingle").where("component <> component_b AND (component_b = main OR node < node_b)")
+             .where(_fits("size", "pos", "size_b", "pos_b", threshold))
+             .select(F.least("node", "node_b").alias("node"), F.greatest("node", "node_b").alias("head"),
+                     F.greatest("matches", "matches_b").alias("asked")).distinct())
+    prefixes = placed.groupBy("node").agg(F.collect_set("shingle").alias("prefix"))
+    both = (pairs.join(prefixes, "node").join(prefixes.toDF("head", "other"), "head")
+            .where(F.size(F.array_intersect("prefix", "other")) >= F.col("asked")).select("node", "head"))
     final = connected_components(links.union(_links(rows, shown, settled(both, "late-pairs"), width, threshold)))
 
     placed = shown.join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
