@@ -40,6 +40,7 @@ def floor_div(a: Column, b: Column) -> Column:
 
 
 def div_half_up(a: Column, b: Column) -> Column:
-    """Exact round(a / b), halves up, for a >= 0 and b > 0."""
+    """Exact round(a / b) for b <> 0, halves away from zero."""
     a, b = wide(a), wide(b)
-    return floor_div(a * 2 + b, b * 2)
+    size = floor_div(F.abs(a) * 2 + F.abs(b), F.abs(b) * 2)
+    return F.when((a < 0) == (b < 0), size).otherwise(-size)

@@ -23,22 +23,12 @@ def like_pattern(term: Column | str) -> Column:
     return F.regexp_replace(_col(term), r"\\", r"\\\\")
 
 
-def ilike_prefix(text: Column | str, term: Column | str) -> Column:
-    """Case-insensitive 'text starts with term', % and _ in the term acting as wildcards."""
-    return F.like(F.lower(_col(text)), F.concat(like_pattern(F.lower(_col(term))), F.lit("%")))
-
-
 def ilike_contains(text: Column | str, term: Column | str) -> Column:
     """Case-insensitive 'text contains term', % and _ in the term acting as wildcards."""
     return F.like(F.lower(_col(text)),
                   F.concat(F.lit("%"), like_pattern(F.lower(_col(term))), F.lit("%")))
 
 
-def ilike_equals(text: Column | str, term: Column | str) -> Column:
-    """Case-insensitive 'text equals term', % and _ in the term acting as wildcards."""
-    return F.like(F.lower(_col(text)), like_pattern(F.lower(_col(term))))
-
-
 def trigrams(c: Column | str) -> Column:
     """Set of trigrams of a text, as an array of distinct 3-character strings.
 
@@ -68,13 +58,5 @@ def similarity(a: Column, b: Column) -> Column:
             .otherwise(shared_count(a, b).cast("double") / u))
 
 
-def similarity_at_least(a: Column, b: Column, percent: int, strict: bool = False) -> Column:
-    """Exact integer test of similarity >= percent/100 (or > when strict)."""
-    lhs = shared_count(a, b) * 100
-    rhs = union_count(a, b) * percent
-    test = lhs > rhs if strict else lhs >= rhs
-    return (F.size(a) > 0) & (F.size(b) > 0) & test
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.time import utc
 from tarmac.functions.text import ilike_contains, trim_all
 
 
@@ -66,9 +67,9 @@ def list_bookings(booking_view: DataFrame, status: str | None = None, start: str
     if status:
         cond = cond & (F.col("booking_status") == status)
     if start:
-        cond = cond & (F.col("booking_date") >= F.lit(dt.datetime.fromisoformat(start)))
+        cond = cond & (F.col("booking_date") >= utc(dt.datetime.fromisoformat(start)))
     if end:
-        cond = cond & (F.col("booking_date") < F.lit(dt.datetime.fromisoformat(end)
+        cond = cond & (F.col("booking_date") < utc(dt.datetime.fromisoformat(end)
                                                       + dt.timedelta(days=1)))
     if customer_id is not None:
         cond = cond & (F.col("customer_id") == customer_id)
@@ -94,8 +95,8 @@ def list_flights(flight_view: DataFrame, origin: str | None = None, dest: str |
         cond = cond & (F.col("status") == status)
     if date:
         d = dt.datetime.fromisoformat(date)
-        cond = cond & (F.col("departure_time") >= F.lit(d)) & (
-            F.col("departure_time") < F.lit(d + dt.timedelta(days=1)))
+        cond = cond & (F.col("departure_time") >= utc(d)) & (
+            F.col("departure_time") < utc(d + dt.timedelta(days=1)))
     m = flight_view.where(cond)
     return page(m, [F.col("departure_time").asc(), F.col("flight_id").asc()], page_no, limit,
                 ["flight_id", "flight_number", "departure_time"])

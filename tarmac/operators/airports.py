@@ -60,12 +60,6 @@ def substring_index(airports: DataFrame) -> DataFrame:
     return frags.distinct()
 
 
-def trigram_index(airports: DataFrame) -> DataFrame:
-    """(gram, airport_id) for the trigrams of each airport's city and name."""
-    g = F.array_union(X.trigrams("city"), X.trigrams("name"))
-    return airports.select("airport_id", F.explode(g).alias("gram")).distinct()
-
-
 def _longest_fragment(t: Column) -> Column:
     """Longest run of the term without % or _ (the empty string when none)."""
     parts = F.split(t, "[%_]")
@@ -107,7 +101,7 @@ def _scored(terms: DataFrame, airports: DataFrame) -> DataFrame:
         F.flatten(F.transform("tg", lambda g: F.array(F.concat(F.lit("c"), g),
                                                       F.concat(F.lit("n"), g)))))
     probes = t.select("term", F.size("tg").alias("nt"), F.explode(keys).alias("key"))
-    hits = probes.join(F.broadcast(airport_index(airports)), "key")
+    hits = probes.join(small(airport_index(airports)), "key")
     kind = F.substring("key", 1, 1)
     pairs = hits.groupBy("term", "airport_id").agg(
         F.max("nt").alias("nt"), F.max((kind == "s").cast("int")).alias("sub"),

@@ -9,9 +9,6 @@ the fold streams through a sorted partition keeping a few integers per flight.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +17,9 @@ from tarmac.functions.text import trim_all
 from tarmac.operators.common import evaluate_once
 from tarmac.operators.ledgers import chunked_prefix, chunked_sums
 from tarmac.operators.search import real_date
-from tarmac.functions.shipping import ship_by_value
 from tarmac.session import checkpoint_dir
 from tarmac.sources.tables import ENUMS
 
-ship_by_value(__name__)
-
 EMAIL = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
 PHONE = r"^\+?\d{6,15}$"
 DEPARTED = ("cancelled", "departed", "arrived")
@@ -173,55 +167,7 @@ def _departed(prefix: str) -> Column:
             | (F.col(f"{prefix}departure_time") <= F.col("requested_at")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, comp): the smallest node id reachable over undirected edges (a, b).
-
-    Labels spread by min-label propagation, one join per round, until no label
-    changes. Lineage is cut each round with a reliable checkpoint.
-    """
-    checkpoint_dir(edges.sparkSession)
-    e = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    e = e.distinct().checkpoint()
-    labels = e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("comp")).withColumnRenamed(
-        "a", "node").checkpoint()
-    for _ in range(max_rounds):
-        spread = (e.join(labels.withColumnRenamed("node", "b").withColumnRenamed("comp", "lb"), "b")
-                  .groupBy("a").agg(F.min("lb").alias("lb")))
-        new = (labels.join(spread.withColumnRenamed("a", "node"), "node", "left")
-               .select("node", F.least("comp", F.coalesce("lb", "comp")).alias("comp"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("comp", "old"), "node").where(
-            F.col("comp") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Admit candidates in order within each component; rows arrive sorted by (comp, order)."""
-    seats: dict[int, int] = {}
-    comp_now = None
-    for b in batches:
-        ok = []
-        for comp, n, o_id, o_c, o_s, r_id, r_c, r_s in zip(
-                b["comp"], b["passengers"], b["o_flight_id"], b["o_contended"],
-                b["o_available_seats"], b["r_flight_id"], b["r_contended"],
-                b["r_available_seats"]):
-            if comp != comp_now:
-                seats, comp_now = {}, comp
-            legs = [(int(o_id), int(o_s))] if o_c else []
-            if r_c:
-                legs.append((int(r_id), int(r_s)))
-            fits = all(seats.get(f, s) >= n for f, s in legs)
-            if fits:
-                for f, s in legs:
-                    seats[f] = seats.get(f, s) - n
-            ok.append(fits)
-        yield pd.DataFrame({"request_id": b["request_id"], "accepted": ok})
-
-
-def settle_in_rounds(contended: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+def settle_in_rounds(contended: DataFrame) -> DataFrame:
     """Decide contended candidates round by round with distributed prefix sums.
 
     In each round every contended leg of an undecided request gets two bounds on
@@ -229,8 +175,8 @@ def settle_in_rounds(contended: DataFrame, max_rounds: int) -> tuple[DataFrame,
     request not yet refused, and an optimistic one that counts only earlier
     requests already accepted. A request whose legs all fit pessimistically is
     accepted; one with a leg that fails optimistically is refused. The earliest
-    undecided request of any chain always settles, so each round makes
-    progress. Returns (decided: request_id, accepted) and the undecided rows.
+    undecided request of any chain always settles, so rounds go on until none
+    is left. Returns (request_id, accepted).
     """
     legs = (contended.where("o_contended").select(
         *ORDER, "passengers", F.col("o_flight_id").alias("flight_id"),
@@ -239,7 +185,7 @@ def settle_in_rounds(contended: DataFrame, max_rounds: int) -> tuple[DataFrame,
             *ORDER, "passengers", F.col("r_flight_id").alias("flight_id"),
             F.col("r_available_seats").cast("long").alias("opening")))).checkpoint()
     status = contended.select("request_id", F.lit("U").alias("st")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         x = legs.join(status, "request_id")
         n = F.col("passengers").cast("long")
         x = (x.withColumn("pess", F.when(F.col("st") != "R", n).otherwise(F.lit(0).cast("long")))
@@ -254,15 +200,10 @@ def settle_in_rounds(contended: DataFrame, max_rounds: int) -> tuple[DataFrame,
         status = (status.join(verdict, "request_id", "left")
                   .select("request_id", F.coalesce("new", "st").alias("st")).checkpoint())
         if status.where(F.col("st") == "U").limit(1).count() == 0:
-            break
-    decided = status.where(F.col("st") != "U").select(
-        "request_id", (F.col("st") == "A").alias("accepted"))
-    undecided = contended.join(status.where(F.col("st") == "U"), "request_id", "left_semi")
-    return decided, undecided
+            return status.select("request_id", (F.col("st") == "A").alias("accepted"))
 
 
-def admit(valid: DataFrame, flights: DataFrame, rounds: int = 64,
-          settle_rounds: int = 16) -> DataFrame:
+def admit(valid: DataFrame, flights: DataFrame) -> DataFrame:
     """Accept or refuse each valid request against the seats left at its turn.
 
     Returns request_id, outcome, seats_after_outbound plus the legs, fares and
@@ -287,30 +228,7 @@ def admit(valid: DataFrame, flights: DataFrame, rounds: int = 64,
          .withColumn("o_contended", F.coalesce("o_contended", F.lit(False)))
          .withColumn("r_contended", F.coalesce("r_contended", F.lit(False)) & F.col("has_ret")))
     contended = c.where(F.col("o_contended") | F.col("r_contended")).checkpoint()
-    decided, undecided = settle_in_rounds(contended, settle_rounds)
-    if undecided.limit(1).count() > 0:
-        # Requests still undecided after the rounds: fold, in order, every contended
-        # candidate of their connected components from the opening seats.
-        edges = contended.where(F.col("o_contended") & F.col("r_contended")).select(
-            F.col("o_flight_id").alias("a"), F.col("r_flight_id").alias("b"))
-        comps = connected_components(edges, rounds)
-        lead = F.when(F.col("o_contended"), F.col("o_flight_id")).otherwise(F.col("r_flight_id"))
-        labelled = (contended.withColumn("lead", lead)
-                    .join(comps.withColumnRenamed("node", "lead"), "lead", "left")
-                    .withColumn("comp", F.coalesce("comp", "lead")))
-        open_comps = labelled.join(undecided.select("request_id"), "request_id", "left_semi").select(
-            "comp").distinct()
-        fold_in = labelled.join(open_comps, "comp", "left_semi").select(
-            "comp", "requested_at", "request_id", "passengers", "o_flight_id", "o_contended",
-            F.col("o_available_seats").cast("long").alias("o_available_seats"),
-            F.coalesce("r_flight_id", F.lit(0)).alias("r_flight_id"), "r_contended",
-            F.coalesce(F.col("r_available_seats"), F.lit(0)).cast("long").alias("r_available_seats"))
-        folded = (fold_in.repartition("comp").sortWithinPartitions("comp", *ORDER)
-                  .mapInPandas(_fold, "request_id long, accepted boolean"))
-        decided = decided.unionByName(
-            folded.join(undecided.select("request_id"), "request_id", "left_semi"))
-    folded = decided
-    refused = folded.where(~F.col("accepted")).select("request_id")
+    refused = settle_in_rounds(contended).where(~F.col("accepted")).select("request_id")
     accepted = cand.select("request_id").join(refused, "request_id", "left_anti").withColumn(
         "accepted", F.lit(True))
     j = j.join(accepted, "request_id", "left").withColumn(
@@ -403,19 +321,21 @@ def _code(x: Column) -> Column:
     return F.concat(F.lit("AG"), *digits)
 
 
-def assign_booking_codes(requests: DataFrame, existing: DataFrame, max_rounds: int = 32
-                         ) -> DataFrame:
+def assign_booking_codes(requests: DataFrame, existing: DataFrame) -> DataFrame:
     """Unique, reproducible codes: AG + 5 symbols from a 32-symbol alphabet.
 
     A request's first candidate is id * odd constant mod 2^25; a candidate
     taken by a stored booking or by a lower request_id in the batch probes on
     by a fixed odd step, round by round, until every request holds a free code.
+    Raises ValueError when the format has fewer codes left than requests.
     """
     checkpoint_dir(requests.sparkSession)
     taken = existing.select(F.col("booking_code").alias("code")).distinct()
-    pending = requests.select("request_id", F.lit(0).alias("k"))
+    pending = requests.select("request_id", F.lit(0).cast("long").alias("k"))
+    if taken.count() + pending.count() > _CODE_SPACE:
+        raise ValueError("booking codes are used up: a longer format is needed")
     done = None
-    for _ in range(max_rounds):
+    while True:
         x = (F.col("request_id") * _CODE_MULT + F.col("k") * _CODE_STEP) % _CODE_SPACE
         cand = pending.withColumn("code", _code(x.cast("long")))
         cand = cand.join(taken, "code", "left_anti")

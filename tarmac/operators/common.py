@@ -30,11 +30,6 @@ def small(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
     return df
 
 
-def dedupe(df: DataFrame, key: str) -> DataFrame:
-    """One row per key where repeated rows are identical copies."""
-    return df.dropDuplicates([key])
-
-
 def evaluate_once(df: DataFrame, exprs: dict, per_step: int = 4) -> DataFrame:
     """Add expensive columns that are computed exactly once per row.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,9 @@ ship_by_value(__name__)
 SECRET_MEMBERS = ("authorization", "password", "passport_no", "register_no")
 
 
+_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _strip(node, names: frozenset) -> tuple[object, int]:
     """Copy of a parsed JSON value without members named in `names`, and how many went."""
     if isinstance(node, dict):
@@ -51,12 +55,14 @@ def _redact_batch(bodies: pd.Series) -> pd.DataFrame:
             continue
         try:
             doc = json.loads(b)
-        except ValueError:
+            clean, gone = _strip(doc, names)
+            text = json.dumps(clean, ensure_ascii=False)
+        except (ValueError, RecursionError):  # unreadable, or nested beyond any real body: share nothing
             texts.append(None)
             counts.append(0)
             continue
-        clean, gone = _strip(doc, names)
-        texts.append(json.dumps(clean, ensure_ascii=False))
+        # half of a surrogate pair has no UTF-8 form, so such a text keeps its escapes
+        texts.append(text if text.isascii() or not _SURROGATE.search(text) else json.dumps(clean))
         counts.append(gone)
     return pd.DataFrame({"body_redacted": texts, "removed": counts})
 

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.time import utc
 from tarmac.operators.common import small
 from tarmac.sources.tables import DOMAIN_TABLES, ENUMS, required_columns
 
@@ -206,11 +207,11 @@ def flight_load_factors(flights: DataFrame, tickets: DataFrame, aircraft: DataFr
 def stale_pending_bookings(bookings: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """Pending bookings still not fully paid 24 hours after booking, as of a time."""
     deadline = F.col("booking_date") + F.expr("INTERVAL 24 HOURS")
-    b = bookings.where((F.col("status") == "pending") & (deadline <= F.lit(as_of))
+    b = bookings.where((F.col("status") == "pending") & (deadline <= utc(as_of))
                        & (F.col("paid_amount") < F.col("total_amount")))
     c = customers.select("customer_id", F.col("phone").alias("customer_phone"))
     j = b.join(c, "customer_id", "left")
-    hours = F.floor((F.unix_micros(F.lit(as_of)) - F.unix_micros(deadline)) / 3_600_000_000)
+    hours = F.floor((F.unix_micros(utc(as_of)) - F.unix_micros(deadline)) / 3_600_000_000)
     return j.select("booking_id", "booking_code", deadline.alias("deadline"),
                     (F.col("total_amount") - F.col("paid_amount")).cast("decimal(13,2)")
                     .alias("balance_due"), hours.cast("long").alias("hours_overdue"),

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.time import utc
 from tarmac.functions import money
 from tarmac.operators.common import small
 
@@ -56,9 +57,9 @@ def counted_payments(payments: DataFrame, period: str | None = None, start: str
     lo, hi = period_bounds(period, start, end)
     cond = F.col("status") == "success"
     if lo is not None:
-        cond = cond & (F.col("paid_at") >= F.lit(lo))
+        cond = cond & (F.col("paid_at") >= utc(lo))
     if hi is not None:
-        cond = cond & (F.col("paid_at") < F.lit(hi))
+        cond = cond & (F.col("paid_at") < utc(hi))
     return payments.where(cond)
 
 
@@ -97,7 +98,7 @@ def prorate_payments(payments: DataFrame, tickets: DataFrame, flights: DataFrame
     """Each ticket's share of its booking's successful payments, by price.
 
     share = paid * price / (sum of the booking's ticket prices), exact and then
-    rounded half up to millionths; a zero price sum gives shares of 0. Price
+    rounded half up to millionths; halves away from zero; a zero price sum gives shares of 0. Price
     sums come from a grouped aggregate joined back on booking_id rather than a
     window, so a booking with very many tickets is split by AQE's skew join
     instead of landing whole in one task.
@@ -108,7 +109,7 @@ def prorate_payments(payments: DataFrame, tickets: DataFrame, flights: DataFrame
     t = t.join(totals, "booking_id")
     s = money.cents("price_sum")
     num = money.cents("paid") * money.cents("price") * 10_000
-    share_units = F.when(s > 0, money.div_half_up(num, s)).otherwise(F.lit(0))
+    share_units = F.when(s != 0, money.div_half_up(num, s)).otherwise(F.lit(0))
     return t.select(
         "ticket_id", "booking_id", "flight_id", "price",
         F.col("paid").cast(REVENUE).alias("paid"),
@@ -241,9 +242,9 @@ WITH paid AS (
 t AS (SELECT t.ticket_id, t.booking_id, t.flight_id, t.price FROM tickets t JOIN flights f USING (flight_id)),
 tot AS (SELECT booking_id, SUM(price) AS s FROM t GROUP BY booking_id)
 SELECT t.ticket_id, t.booking_id, t.flight_id, t.price, CAST(paid.paid AS DECIMAL(18,2)) AS paid,
-       CAST(CASE WHEN tot.s > 0 THEN
-         (CAST(paid.paid * 100 AS HUGEINT) * CAST(t.price * 100 AS HUGEINT) * 20000
-          + CAST(tot.s * 100 AS HUGEINT)) // (2 * CAST(tot.s * 100 AS HUGEINT))
+       CAST(CASE WHEN tot.s <> 0 THEN SIGN(t.price) * SIGN(tot.s) *
+         ((CAST(paid.paid * 100 AS HUGEINT) * CAST(ABS(t.price) * 100 AS HUGEINT) * 20000
+          + CAST(ABS(tot.s) * 100 AS HUGEINT)) // (2 * CAST(ABS(tot.s) * 100 AS HUGEINT)))
        ELSE 0 END AS DECIMAL(30,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS share
 FROM t JOIN tot USING (booking_id) JOIN paid USING (booking_id)
 """

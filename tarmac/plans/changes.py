@@ -17,7 +17,7 @@ from tarmac.operators import changes as C
 from tarmac.operators import merge
 from tarmac.session import scratch_path
 from tarmac.sources.requests import request_log
-from tarmac.sources.tables import read_table, write_table
+from tarmac.sources.tables import read_table, table_path, write_table
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -30,7 +30,7 @@ def write_versions(spark: SparkSession, versions: dict[str, DataFrame], name: st
     out = out_dir or scratch_path(spark, name)
     for table, df in versions.items():
         if table != "outcomes":
-            write_table(df, f"{out}/{table}")
+            write_table(df, table_path(out, table))
     return out
 
 
@@ -93,8 +93,8 @@ def mark_completed_bookings(spark: SparkSession, data_dir: str,
     out = write_versions(spark, {"bookings": nb.drop("_changed"),
                                  "changed": nb.where("_changed").select("booking_id")},
                          "completed", out_dir)
-    changed = spark.read.parquet(f"{out}/changed")
-    return (spark.read.parquet(f"{out}/bookings").join(changed, "booking_id", "left_semi")
+    changed = spark.read.parquet(table_path(out, "changed"))
+    return (spark.read.parquet(table_path(out, "bookings")).join(changed, "booking_id", "left_semi")
             .select("booking_id", "status", "updated_at"))
 
 
@@ -149,8 +149,10 @@ def upsert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = j.select(F.coalesce("customer_id", "new_id").alias("customer_id"), "phone",
                    F.col("n.last_name").alias("last_name"), F.col("n.first_name").alias("first_name"),
                    F.col("customer_id").isNull().alias("is_new"))
-    upd = out.select("customer_id", "last_name", "first_name", "phone")
-    full = upd.join(customers.drop("last_name", "first_name", "phone"), "customer_id", "left")
+    upd = j.select(F.coalesce("customer_id", "new_id").alias("customer_id"), "phone", "n.*", F.col("first.requested_at").alias("_at"))
+    full = (upd.join(customers.drop("last_name", "first_name", "phone"), "customer_id", "left")
+            .withColumns({"created_at": F.coalesce("created_at", "_at"), "updated_at": F.coalesce("updated_at", "_at"),
+                          "nationality": F.coalesce("nationality", F.lit("Mongolian"))}))
     version = merge.upsert(customers, full.select(*customers.columns), "customer_id",
                            ["last_name", "first_name"])
     write_versions(spark, {"customers": version}, "upsert-customers", out_dir)

@@ -54,6 +54,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
+    if not path and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         path = _LOCAL_CHECKPOINTS.get(sc.applicationId)
         if path is None:

@@ -150,24 +150,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-_FILE_COLUMNS: dict[tuple[str, str], dict[str, T.DataType]] = {}
-
-
 def stored_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> dict[str, T.DataType]:
-    """Column types stored at a path, inferred once per process and then reused."""
-    key = (fmt, path)
-    if key not in _FILE_COLUMNS:
-        df = spark.read.parquet(path) if fmt == "parquet" else spark.read.format(fmt).option(
-            "header", "true").load(path)
-        _FILE_COLUMNS[key] = {f.name: f.dataType for f in df.schema.fields}
-    return _FILE_COLUMNS[key]
+    """Column types stored at a path, as they are now."""
+    df = spark.read.parquet(path) if fmt == "parquet" else spark.read.format(fmt).option("header", "true").load(path)
+    return {f.name: f.dataType for f in df.schema.fields}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Typed scan of one table; columns absent from the files get their defaults.
 
-    The stored columns are looked up once per path; the scan itself is given
-    an explicit schema, so no inference runs per query. Columns are cast to
+    The scan is given an explicit schema. Columns are cast to
     their declared type, so Catalyst still prunes unused columns and pushes
     filters down to the Parquet scan.
     """

@@ -118,18 +118,15 @@ def test_refund_tiers(spark):
     assert got[5] == (Decimal("101.00"), Decimal("-0.50"))
 
 
-def test_rounds_and_fold_agree(spark, data_dir):
-    import os
-
-    from tarmac.sources.tables import read_table
-
-    d = os.path.join(os.path.dirname(data_dir), "sf0.01")
-    log = read_table(spark, d, "api_requests")
-    valid = B.validate_booking_requests(distinct_requests(log.where("kind = 'booking_create'"))).where("valid")
-    flights = read_table(spark, d, "flights")
-    results = [{r.request_id: (r.outcome, r.seats_after_outbound)
-                for r in B.admit(valid, flights, settle_rounds=k).collect()} for k in (0, 1, 16)]
-    assert results[0] == results[1] == results[2]
+def test_a_long_chain_of_round_trips_is_admitted_in_order(spark):
+    """Each request needs the last seat that the one before it may have taken."""
+    n, far = 20, dt.datetime(2026, 12, 1)
+    flights = table(spark, "flights", [{"flight_id": i, "available_seats": 1, "departure_time": far,
+                                        "economy_price": Decimal("100")} for i in range(1, n + 2)])
+    log = table(spark, "api_requests", [_request(i, _booking(i, 1, ret=i + 1, trip="round_trip"), i) for i in range(1, n + 1)])
+    valid = B.validate_booking_requests(distinct_requests(log)).where("valid")
+    got = {r.request_id: r.outcome for r in B.admit(valid, flights).collect()}
+    assert got == {i: "ACCEPTED" if i % 2 else "SEATS_UNAVAILABLE" for i in range(1, n + 1)}
 
 
 def test_booking_funnel_totals_match_their_parts(spark, data_dir):
