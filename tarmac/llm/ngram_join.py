@@ -27,18 +27,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.shared import broadcast_if, settled, ship
+from tarmac.llm.shared import broadcast_if, light_batches, settled, ship
 from tarmac.llm.words import byte_table, shingle_sets
 
 ship(__name__)
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
-COUNTED_TOGETHER = 4_000_000  # shingles that a task sorts at once to find repeated ones
+COUNTED_TOGETHER = 2_000_000  # shingles that a task sorts at once to find repeated ones
 ORDERED_SHINGLES = 1_000_000  # frequent shingles told apart in the order; 12 MB for each worker
 MOST_MATCHES = 4              # longest extension of a prefix
 GROUP_ROWS = 20_000           # sets compared with one set by one task
 BUNDLE = 500                  # groups that one row sends its set to
 VERIFYING = 20                # cost of verifying a candidate, in postings read
+SENT_TOGETHER = 100_000       # shingles in a batch that Python returns
 
 
 def _node(s: np.ndarray) -> int:
@@ -80,8 +81,18 @@ def _postings(width: int, threshold: Fraction, frequent, batches: Iterator[pa.Re
     prefix, plus the candidates that would remain to be verified.
     """
     table, (shingles, counts), seen = byte_table(WHITE_SPACE), frequent.value, set()
+    out: list[tuple[np.ndarray, int, int, int]] = []
+    waiting = 0
+
+    def prefixes() -> pa.RecordBatch:
+        lengths = [len(o[0]) for o in out]
+        column = lambda k: np.repeat(np.array([o[k] for o in out], dtype=np.int64), lengths)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([o[0] for o in out]).view(np.int64)), pa.array(column(1)), pa.array(column(2)),
+             pa.array(np.concatenate([np.arange(n) for n in lengths])), pa.array(column(3))],
+            ["shingle", "node", "size", "pos", "matches"])
+
     for batch in batches:
-        out: list[tuple[np.ndarray, int, int, int]] = []
         for _, s in shingle_sets(batch.column(0), table, width):
             if not len(s) or (node := _node(s)) in seen:
                 continue
@@ -100,13 +111,12 @@ def _postings(width: int, threshold: Fraction, frequent, batches: Iterator[pa.Re
                          for m in range(1, longest - base + 2)]
                 matches = 1 + int(np.argmin(costs))
             out.append((s[order], node, len(s), matches))
-        if out:
-            lengths = [len(o[0]) for o in out]
-            column = lambda k: np.repeat(np.array([o[k] for o in out], dtype=np.int64), lengths)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([o[0] for o in out]).view(np.int64)), pa.array(column(1)), pa.array(column(2)),
-                 pa.array(np.concatenate([np.arange(n) for n in lengths])), pa.array(column(3))],
-                ["shingle", "node", "size", "pos", "matches"])
+            waiting += longest
+            if waiting >= SENT_TOGETHER:
+                yield prefixes()
+                out, waiting = [], 0
+    if out:
+        yield prefixes()
 
 
 def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +152,11 @@ def _sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         for (_, s), groups in zip(shingle_sets(batch.column(0), table, width), batch.column(1).to_pylist(), strict=True):
             if len(s) and _node(s) == groups[0]["node"]:  # another text may share the id
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array([g[c] for g in groups], pa.int64()) for c in ("head", "part", "node")),
-                     pa.array([s.tobytes()] * len(groups), pa.binary())], ["head", "part", "node", "shingles"])
+                step = max(1, SENT_TOGETHER // len(s))
+                for some in (groups[k:k + step] for k in range(0, len(groups), step)):
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array([g[c] for g in some], pa.int64()) for c in ("head", "part", "node")),
+                         pa.array([s.tobytes()] * len(some), pa.binary())], ["head", "part", "node", "shingles"])
 
 
 def _verified(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +224,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Shingles and sets are compared by 64-bit hashes.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = light_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = settled(rows.mapInArrow(partial(_profiles, width), "doc_id long, size long, node long, shingle long"), "shingle-sets")
     profiles = found.where("shingle IS NULL").drop("shingle")
     frequent = (found.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("size").alias("n"))

@@ -26,6 +26,12 @@ def extended(df: DataFrame, columns: str) -> StructType:
     return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])
 
 
+def light_batches(df: DataFrame) -> DataFrame:
+    """`df`, after limiting the text that a task hands to Python at once to 8 MB, or one longer row."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return df
+
+
 def settled(df: DataFrame, name: str) -> DataFrame:
     """Write a table under the shared checkpoint folder and read it back.
 
