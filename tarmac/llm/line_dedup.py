@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.decontaminate import SEPARATORS
-from tarmac.llm.shared import broadcast_if, settled, ship
+from tarmac.llm.shared import broadcast_if, light_batches, settled, ship
 from tarmac.llm.words import byte_table, find_words, hash_words, mix, slices
 
 ship(__name__)
@@ -28,6 +28,7 @@ FUZZY_WORDS = (8, 65_535)  # lines of so many words get a signature; others matc
 BLOCKS, BLOCK_BITS = 6, 21  # pigeonhole blocks of the 128-bit signature
 NEAR_BITS = 20              # most bits in which signatures of compared lines differ
 PART = 2_000                # lines compared with each other at once
+FEW = 32                    # lines of a block value whose signatures are compared along with other blocks'
 
 _LANES = np.array([sum(((n >> b) & 1) << (16 * b) for b in range(4)) for n in range(16)], dtype=np.uint64)
 
@@ -74,6 +75,18 @@ def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (np.bitwise_count(a[0][:, None] ^ b[0]) + np.bitwise_count(a[1][:, None] ^ b[1]).astype(np.int64)) <= NEAR_BITS
 
 
+def _holds_near(signatures: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each run of `sizes` signatures has two near ones; runs longer than FEW are taken to."""
+    run, found = np.repeat(np.arange(len(sizes)), sizes), sizes > FEW
+    for k in range(1, FEW):
+        a = np.flatnonzero(run[k:] == run[:-k])
+        if not len(a):
+            break
+        bits = np.bitwise_count(signatures[:, a] ^ signatures[:, a + k]).sum(axis=0, dtype=np.int64)
+        found[run[a[bits <= NEAR_BITS]]] = True
+    return found
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, cluster): lines of one block value chained by near signatures; lone lines are left out."""
     held = None
@@ -99,15 +112,24 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.concatenate(([True], rows[0, 1:] != rows[0, :-1])))
         ends = np.append(starts[1:], rows.shape[1])
         held = rows[:, starts[-1]:] if batch is not None else None
-        done = [clusters(rows[:, a:b]) for a, b in zip(starts, ends, strict=True) if b - a > 1 and (batch is None or b < rows.shape[1])]
+        near = _holds_near(rows[2:4].view(np.uint64), ends - starts)
+        done = [clusters(rows[:, a:b]) for a, b in zip(starts[near], ends[near], strict=True) if batch is None or b < rows.shape[1]]
         if done:
             out = np.concatenate(done, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1])], ["node", "cluster"])
 
 
-def edit_similarity(a: str, b: str) -> float:
-    """1 less the edit distance as a share of the longer text; 1 for two empty ones."""
+def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
+    """1 less the edit distance as a share of the longer text; 1 for two empty ones.
+
+    Once it is certain to be below `least`, the answer is 0. The distance of two
+    beginnings of equal length, less the difference in length of the texts, is
+    never more than that of the texts.
+    """
     longest = max(len(a), len(b))
+    most, apart = (1 - least) * longest + 1e-6, abs(len(a) - len(b))
+    if apart > most:
+        return 0.0
     same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
     a, b = a[same:][::-1], b[same:][::-1]
     same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
@@ -120,13 +142,17 @@ def edit_similarity(a: str, b: str) -> float:
         masks[c] = masks.get(c, 0) | 1 << i
     full, top, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
     up, down = full, 0
-    for c in b:
+    for n, c in enumerate(b, 1):
         match = masks.get(c, 0)
         across = (((match & up) + up) ^ up) | match
         rise, fall = down | full & ~(across | up), up & across
         distance += bool(rise & top) - bool(fall & top)
         rise, fall = (rise << 1 | 1) & full, fall << 1 & full
         up, down = fall | full & ~(match | down | rise), rise & (match | down)
+        if n % 32 == 0 and n <= len(a):
+            start = (1 << n) - 1
+            if n + (up & start).bit_count() - (down & start).bit_count() > most + apart:
+                return 0.0
     return 1 - distance / longest
 
 
@@ -141,7 +167,7 @@ def _similar(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             if nodes:
                 old = np.array(signatures, dtype=np.int64).T.view(np.uint64)
                 for k in np.flatnonzero(_near(np.array([[high], [low]], dtype=np.int64).view(np.uint64), old)[0]):
-                    if lead[k] != own and edit_similarity(text, texts[k]) >= least:
+                    if lead[k] != own and edit_similarity(text, texts[k], least) >= least:
                         links.append((node, nodes[k]))
                         joined = lead[k]
                         lead = [own if x == joined else x for x in lead]
@@ -217,7 +243,7 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     one of six signature blocks agrees, which about nine in ten lines with one
     changed word in fifty do, and more in groups of several copies.
     """
-    docs = docs.drop("removed_lines")
+    docs = light_batches(docs.drop("removed_lines"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     lines = settled(rows.mapInArrow(_lines, "doc_id long, line long, node long, words long, high long, low long"), "lines")
     distinct = settled(lines.groupBy("node").agg(
