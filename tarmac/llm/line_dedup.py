@@ -1,7 +1,8 @@
 """Keep one occurrence of every line, exact or slightly changed.
 
 Lines are normalised to their words, A-Z in lower case. Equal ones share a
-hash. Longer lines also get a SimHash signature; lines that agree in one of its
+hash. Longer lines also get a SimHash signature of their longer words, as the
+shortest ones are much the same in every line; lines that agree in one of its
 blocks meet, those with few differing bits stay together, and their texts are
 compared by edit distance. Of each connected group the first occurrence stays,
 by document id and line number.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,9 @@ from tarmac.llm.words import byte_table, find_words, hash_words, mix, slices
 ship(__name__)
 
 FUZZY_WORDS = (8, 65_535)  # lines of so many words get a signature; others match only when equal
-BLOCKS, BLOCK_BITS = 6, 21  # pigeonhole blocks of the 128-bit signature
-NEAR_BITS = 20              # most bits in which signatures of compared lines differ
+SHORT_BYTES, LEAST_WORDS = 3, 4  # words so short are left out of a signature if so many others remain
+BLOCK_STARTS, BLOCK_BITS = (0, 14, 28, 43), 21  # pigeonhole blocks in each half of the 128-bit signature
+NEAR_BITS = 32              # most bits in which signatures of compared lines differ
 PART = 2_000                # lines compared with each other at once
 FEW = 32                    # lines of a block value whose signatures are compared along with other blocks'
 
@@ -64,7 +67,10 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.diff(np.append(first, len(h)))
             place = np.arange(len(h)) - np.repeat(first, counts)
             node = mix(np.add.reduceat(mix(h + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first))
-            high, low = _signatures(h, first, counts.astype(np.uint64))
+            telling = end - start > SHORT_BYTES
+            telling |= np.repeat(np.add.reduceat(telling.astype(np.int64), first) < LEAST_WORDS, counts)
+            told = np.add.reduceat(telling.astype(np.int64), first)
+            high, low = _signatures(h[telling], np.cumsum(told) - told, told.astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[i + row[first]]), pa.array(line[first]), pa.array(node.view(np.int64)), pa.array(counts),
                  pa.array(high.view(np.int64)), pa.array(low.view(np.int64))], ["doc_id", "line", "node", "words", "high", "low"])
@@ -195,8 +201,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fuzzy_links(rows: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
     """(a, b) between different lines that are similar enough, joining each group of them."""
-    blocks = F.array(*(F.shiftright(F.col("high" if n < 3 else "low"), BLOCK_BITS * (n % 3)).bitwiseAND((1 << BLOCK_BITS) - 1)
-                       + (n << BLOCK_BITS) for n in range(BLOCKS)))
+    blocks = F.array(*(F.shiftright(half, start).bitwiseAND((1 << BLOCK_BITS) - 1) + (n << BLOCK_BITS)
+                       for n, (half, start) in enumerate(product(("high", "low"), BLOCK_STARTS))))
     long = distinct.where(F.col("words").between(*FUZZY_WORDS))
     met = settled(long.select(F.explode(blocks).alias("block"), "node", "high", "low")
                   .repartition("block").sortWithinPartitions("block", "node")
@@ -240,8 +246,8 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     column called removed_lines is replaced.
 
     Lines of FUZZY_WORDS words also match when slightly changed. They meet if
-    one of six signature blocks agrees, which about nine in ten lines with one
-    changed word in fifty do, and more in groups of several copies.
+    one of eight signature blocks agrees. Four in five lines with one changed
+    word do, and nineteen in twenty of those with eighty words or more.
     """
     docs = light_batches(docs.drop("removed_lines"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
