@@ -27,30 +27,42 @@ NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 NESTED = frozenset("article aside body details dialog div dl figure footer form header main menu nav ol section table ul".split())
-BESIDE = frozenset("nav footer aside form menu dialog button select head".split())
+BESIDE = frozenset("nav footer aside menu dialog button select head".split())
 
 # Words in class, id and role that mark what stands beside an article.
 BESIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
+    r"(?:^|[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[_-])", re.I)
+# What is named so may hold articles, but never the page's own.
+OTHERS_NAMES = re.compile(r"(?:^|[_-])(?:comments?|disqus|promo\w*|related|replies|sponsor\w*)(?:$|[_-])", re.I)
+# A layout that has or lacks such a part, as in has-sidebar, is not the part itself.
+LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|with|without|layout)[_-]", re.I)
 
+CLEAR, WRAPPED, APART = range(3)  # main text may stand here; only in an article element; never
 
-def _beside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in BESIDE or name == "header" and not in_article:
-        return True
-    return name not in ("body", "html", "article", "main") and "=" in attributes and any(
-        BESIDE_NAMES.search(v.strip("\"'")) for v in NAMED.findall(attributes))
 
+def _beside(name: str, attributes: str, in_article: bool) -> int:
+    if name in BESIDE:
+        return APART
+    if name in ("body", "html", "article", "main"):
+        return CLEAR
+    words = [w for v in NAMED.findall(attributes) for w in v.strip("\"'").split() if not LAYOUT.search(w)] if "=" in attributes else []
+    if any(map(OTHERS_NAMES.search, words)):
+        return APART
+    return WRAPPED if name == "form" or name == "header" and not in_article or any(map(BESIDE_NAMES.search, words)) else CLEAR
 
-def lines(html: str) -> list[tuple[str, int, bool]]:
-    """(text, characters outside links, in an article element) of each block that may be main text.
 
-    Blocks of elements beside the article are kept as empty lines.
+def lines(html: str) -> list[tuple[str, int, int]]:
+    """(text, characters outside links, place) of each block that may be main text.
+
+    The place is 2 in an article element, 1 in one that stands inside an
+    element beside the article, such as a wrapper named after its sidebar, and
+    0 elsewhere. Blocks of elements beside the article are kept as empty lines.
     """
     html = RAW.sub(" ", html)
-    out: list[tuple[str, int, bool]] = []
-    open_: list[tuple[str, bool, bool]] = []  # element, beside the article, in the article
+    out: list[tuple[str, int, int]] = []
+    open_: list[tuple[str, int, int]] = []  # element, beside the article, in the article
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -58,8 +70,8 @@ def lines(html: str) -> list[tuple[str, int, bool]]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            beside, inside = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
-            out.append(("", 0, False) if beside else (text, max(0, len(text) - linked), inside))
+            beside, inside = (open_[-1][1], open_[-1][2]) if open_ else (CLEAR, 0)
+            out.append(("", 0, 0) if beside else (text, max(0, len(text) - linked), inside))
         pieces.clear()
         linked = 0
 
@@ -81,9 +93,12 @@ def lines(html: str) -> list[tuple[str, int, bool]]:
                         del open_[k:]
                         break
             elif not tag[3].endswith("/"):
-                beside, inside = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
-                inside = inside or name in ("article", "main")
-                open_.append((name, beside or _beside(name, tag[3], inside), inside))
+                beside, inside = (open_[-1][1], open_[-1][2]) if open_ else (CLEAR, 0)
+                if name in ("article", "main"):
+                    if beside == WRAPPED:
+                        beside, inside = CLEAR, 2 if name == "main" else 1
+                    inside = inside or 2
+                open_.append((name, max(beside, _beside(name, tag[3], inside > 0)), inside))
     pieces.append(html[at:])
     close()
     return out
@@ -102,15 +117,20 @@ def _stretches(weights: list[int], window: int, surge: int) -> Iterator[tuple[in
 
 
 def main_text(html: str, window: int, surge: int) -> str:
-    """Text between surge and dive: in article elements if the page has some, else the longest stretch."""
+    """Text between surge and dive: in article elements if the page has some, else the longest stretch.
+
+    Articles inside elements beside the main text count if no other article
+    does and they hold more than the longest stretch.
+    """
     found = lines(html)
-    if any(inside for _, _, inside in found):
-        # an article is main text however short it is, and may be interrupted
-        weights = [max(surge, len(t)) if inside else 0 for t, _, inside in found]
-        kept = [i for a, b in _stretches(weights, window, surge) for i in range(a, b) if weights[i]]
-    else:
-        weights = [n if 2 * n >= len(t) else 0 for t, n, _ in found]  # lines of links weigh nothing
+    # an article is main text however short it is, and may be interrupted
+    kept = [i for i, (_, _, inside) in enumerate(found) if inside == 2]
+    if not kept:
+        weights = [n if 2 * n >= len(t) and not inside else 0 for t, n, inside in found]  # lines of links weigh nothing
         kept = range(*max(_stretches(weights, window, surge), key=lambda s: sum(weights[slice(*s)]), default=(0, 0)))
+        wrapped = [i for i, (_, _, inside) in enumerate(found) if inside]
+        if sum(found[i][1] for i in wrapped) > sum(weights[i] for i in kept):
+            kept = wrapped
     return " ".join(found[i][0] for i in kept if found[i][0])
 
 
