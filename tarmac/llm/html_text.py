@@ -1,17 +1,20 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped to one line for each block of the page. Lines of elements
-that never hold the article (menus, forms, adverts, reader comments, ...) count
-as empty. Text lengths are summed over a sliding window of lines: the article
-begins where the sum surges and ends where it dives back to nothing.
+that never hold the article (menus, forms, adverts, reader comments, ...) are
+left out. Text lengths are summed over a sliding window of lines: a stretch of
+the article begins where the sum surges, or at the headings before, and ends
+where it dives back to nothing. Stretches of one container belong together.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +42,8 @@ OTHERS_NAMES = re.compile(r"(?:^|[_-])(?:comments?|disqus|promo\w*|related|repli
 # A layout that has or lacks such a part, as in has-sidebar, is not the part itself.
 LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|with|without|layout)[_-]", re.I)
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 CLEAR, WRAPPED, APART = range(3)  # main text may stand here; only in an article element; never
 
 
@@ -53,25 +58,37 @@ def _beside(name: str, attributes: str, in_article: bool) -> int:
     return WRAPPED if name == "form" or name == "header" and not in_article or any(map(BESIDE_NAMES.search, words)) else CLEAR
 
 
-def lines(html: str) -> list[tuple[str, int, int]]:
-    """(text, characters outside links, place) of each block that may be main text.
+class Line(NamedTuple):
+    """A block of text.
 
-    The place is 2 in an article element, 1 in one that stands inside an
-    element beside the article, such as a wrapper named after its sidebar, and
-    0 elsewhere. Blocks of elements beside the article are kept as empty lines.
+    `inside` is 2 in an article element, 1 in one that stands inside an element
+    beside the article, such as a wrapper named after its sidebar, and 0
+    elsewhere. `within` numbers the elements around the block, outermost first.
     """
+
+    text: str
+    unlinked: int  # characters outside links
+    inside: int
+    heading: bool
+    within: tuple[int, ...]
+
+
+def lines(html: str) -> list[Line]:
+    """Each block that may be main text; those of elements beside the article are left out."""
     html = RAW.sub(" ", html)
-    out: list[tuple[str, int, int]] = []
-    open_: list[tuple[str, int, int]] = []  # element, beside the article, in the article
+    out: list[Line] = []
+    open_: list[tuple[str, int, int, int]] = []  # element, beside the article, in the article, where it starts
     pieces: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, heading = 0, False, 0, False
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             beside, inside = (open_[-1][1], open_[-1][2]) if open_ else (CLEAR, 0)
-            out.append(("", 0, 0) if beside else (text, max(0, len(text) - linked), inside))
+            if not beside:
+                within = tuple(o[3] for o in open_ if o[0] != "body")
+                out.append(Line(text, max(0, len(text) - linked), inside, heading, within))
         pieces.clear()
         linked = 0
 
@@ -86,6 +103,7 @@ def lines(html: str) -> list[tuple[str, int, int]]:
         if not name or name in INLINE and not (open_ and not tag[1] and "=" in tag[3] and _beside(name, tag[3], True)):
             continue
         close()
+        heading = name in HEADINGS and not tag[1]
         if name in NESTED:
             if tag[1]:
                 for k in range(len(open_) - 1, -1, -1):
@@ -98,7 +116,7 @@ def lines(html: str) -> list[tuple[str, int, int]]:
                     if beside == WRAPPED:
                         beside, inside = CLEAR, 2 if name == "main" else 1
                     inside = inside or 2
-                open_.append((name, max(beside, _beside(name, tag[3], inside > 0)), inside))
+                open_.append((name, max(beside, _beside(name, tag[3], inside > 0)), inside, tag.start()))
     pieces.append(html[at:])
     close()
     return out
@@ -116,22 +134,60 @@ def _stretches(weights: list[int], window: int, surge: int) -> Iterator[tuple[in
         i += 1
 
 
+def _container(found: list[Line], weights: list[int], stretch: tuple[int, int], held: Counter[int]) -> tuple[int, ...]:
+    """The innermost element with several lines that holds most of a stretch; empty for the page itself."""
+    own: Counter[tuple[int, ...]] = Counter()
+    for i in range(*stretch):
+        own[found[i].within] += weights[i]
+    parts: Counter[tuple[int, ...]] = Counter()
+    for within, weight in own.items():
+        for k in range(1, len(within) + 1):
+            if held[within[k - 1]] > 1:
+                parts[within[:k]] += weight
+    return max((p for p, weight in parts.items() if 2 * weight > own.total()), key=len, default=())
+
+
+def _article(found: list[Line], weights: list[int], window: int, surge: int) -> list[int]:
+    """Lines of the longest stretch and of all others in its container, with the headings that lead to them."""
+    most = max((sum(weights[i:i + window]) for i in range(len(weights))), default=0)
+    if not most:
+        return []
+    stretches = list(_stretches(weights, window, min(surge, most)))  # a page may be shorter than a surge
+    held = Counter(element for line in found for element in line.within)
+    containers = [_container(found, weights, s, held) for s in stretches]
+    best = containers[max(range(len(stretches)), key=lambda k: sum(weights[slice(*stretches[k])]))]
+    kept, before = [], 0
+    for (start, end), container in zip(stretches, containers, strict=True):
+        if container == best or best and container[:len(best)] == best:
+            first = start
+            for i in range(start - 1, before - 1, -1):
+                if not any(weights[i:i + window]):
+                    break
+                if found[i].heading:
+                    first = i
+            kept += range(first, end)
+        before = end
+    return kept
+
+
 def main_text(html: str, window: int, surge: int) -> str:
-    """Text between surge and dive: in article elements if the page has some, else the longest stretch.
+    """Text of the article elements if the page has some, else of the longest stretch and what belongs to it.
 
     Articles inside elements beside the main text count if no other article
-    does and they hold more than the longest stretch.
+    does and they hold more than that.
     """
     found = lines(html)
     # an article is main text however short it is, and may be interrupted
-    kept = [i for i, (_, _, inside) in enumerate(found) if inside == 2]
+    kept = [i for i, line in enumerate(found) if line.inside == 2]
     if not kept:
-        weights = [n if 2 * n >= len(t) and not inside else 0 for t, n, inside in found]  # lines of links weigh nothing
-        kept = range(*max(_stretches(weights, window, surge), key=lambda s: sum(weights[slice(*s)]), default=(0, 0)))
-        wrapped = [i for i, (_, _, inside) in enumerate(found) if inside]
-        if sum(found[i][1] for i in wrapped) > sum(weights[i] for i in kept):
-            kept = wrapped
-    return " ".join(found[i][0] for i in kept if found[i][0])
+        wrapped = [i for i, line in enumerate(found) if line.inside]
+        free = [line for line in found if not line.inside]
+        weights = [x.unlinked if 2 * x.unlinked >= len(x.text) else 0 for x in free]  # lines of links weigh nothing
+        chosen = _article(free, weights, window, surge)
+        if sum(found[i].unlinked for i in wrapped) <= sum(weights[i] for i in chosen):
+            return " ".join(free[i].text for i in chosen)
+        kept = wrapped
+    return " ".join(found[i].text for i in kept)
 
 
 def _extract(html_at: int, window: int, surge: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,9 +199,9 @@ def _extract(html_at: int, window: int, surge: int, batches: Iterator[pa.RecordB
 def extract_main_text(pages: DataFrame, html_col: str = "html", window: int = 3, surge: int = 80) -> DataFrame:
     """`pages` with `main_text`: the article's blocks in page order, joined by one space.
 
-    A null or empty page, and one without a stretch of text that reaches
-    `surge` characters in `window` lines, has an empty text; an article element
-    counts at any length. A column called main_text is replaced.
+    A stretch of text counts from `surge` characters in `window` lines, or from
+    the most that a shorter page has; an article element counts at any length.
+    A null or empty page has an empty text. A column called main_text is replaced.
     """
     pages = pages.drop("main_text")
     return pages.mapInArrow(partial(_extract, pages.columns.index(html_col), window, surge), extended(pages, "main_text string"))
