@@ -24,7 +24,7 @@ ship(__name__)
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
-SENSITIVE = re.compile(r"pass(?:word|wd|phrase)|secret|token|api_?key|credential|bearer|private|signature|auth", re.A)
+SENSITIVE = re.compile(r"pass(?:word|wd|phrase)|secret|token|api_?key|credential|bearer|private|signature|auth", re.I | re.A)
 KEYWORDS = ("pass", "secret", "token", "key", "credential", "bearer", "private", "signature", "auth")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
@@ -56,9 +56,9 @@ def spans(text: str, reach: int, least: float) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
-    if sensitive and len(low) == len(text):
+    if sensitive:
         looked = 0
-        for word in SENSITIVE.finditer(low):
+        for word in SENSITIVE.finditer(text):
             for m in CANDIDATE.finditer(text, max(word.end(), looked), word.end() + reach):
                 start, end = m.span()
                 if end == word.end() + reach:  # cut off by the reach: take the whole string
