@@ -4,12 +4,13 @@ Besides assignments, access keys and long hexadecimal strings, a string near a
 sensitive word is reported when it is new: its marginal size under zstandard,
 primed with the surrounding text and a dictionary of common identifiers, stays
 close to its length. Names and paths that the code around them repeats compress
-well and are left alone.
+well and are left alone. The lines of a private key block are reported as they are.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,7 +27,15 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"pass(?:word|wd|phrase)|secret|token|api_?key|credential|bearer|private|signature|auth", re.I | re.A)
 KEYWORDS = ("pass", "secret", "token", "key", "credential", "bearer", "private", "signature", "auth")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST_LENGTH = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
+
+# Lines of a key may stand in source code, with escaped line ends, quotes and plus signs between them.
+_GAP = r"""(?:[\s"',]|\\[nr]|\+(?=\s))*+"""
+KEY_BLOCK = re.compile(
+    rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(?:{_GAP}[A-Za-z-]++: [^\n]*+)*+"
+    rf"((?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)++(?:(?:{_GAP}[A-Za-z0-9+/=]{{1,15}}+){{1,2}}(?={_GAP}-----END))?)")
+KEY_LINE = re.compile(r"(?:\\[nr])*([A-Za-z0-9+/=]{2,})")
 
 # Identifiers and settings that ordinary source code holds near sensitive words.
 IDENTIFIERS = (
@@ -47,6 +56,21 @@ def novelty(text: str, start: int, end: int, around: int = 2000) -> float:
     return (len(primed.compress(own)) - len(primed.compress(b""))) / len(own)
 
 
+def _near_words(text: str, reach: int) -> Iterator[tuple[int, int]]:
+    """Long strings at most `reach` characters behind or before a sensitive word, or joined to it."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    ends = [end for _, end in words]
+    for m in CANDIDATE.finditer(text) if words else ():
+        start, end = m.span()
+        k = bisect_right(ends, start)
+        if k and start - ends[k - 1] <= reach:
+            yield start, end
+        elif k < len(words) and words[k][0] < end:
+            yield from ((a, b) for a, b in ((start, words[k][0]), (words[k][1], end)) if b - a >= LEAST_LENGTH)
+        elif k < len(words) and words[k][0] - end <= reach:
+            yield start, end
+
+
 def spans(text: str, reach: int, least: float) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start; offsets are code points, end exclusive."""
     low, found = text.lower(), []
@@ -57,17 +81,14 @@ def spans(text: str, reach: int, least: float) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
     if sensitive:
-        looked = 0
-        for word in SENSITIVE.finditer(text):
-            for m in CANDIDATE.finditer(text, max(word.end(), looked), word.end() + reach):
-                start, end = m.span()
-                if end == word.end() + reach:  # cut off by the reach: take the whole string
-                    end = CANDIDATE.match(text, start).end()
-                looked = end
-                own = text[start:end]
-                mixed = any(c.isdigit() for c in own) and any(c.isalpha() for c in own)
-                if mixed and all(end <= s or e <= start for _, s, e in found) and novelty(text, start, end) >= least:
-                    found.append(("novel", start, end))
+        for block in KEY_BLOCK.finditer(text):
+            found += [("novel", *m.span(1)) for m in KEY_LINE.finditer(text, *block.span(1))
+                      if all(m.end(1) <= s or e <= m.start(1) for _, s, e in found)]
+        for start, end in _near_words(text, reach):
+            own = text[start:end]
+            mixed = any(c.isdigit() for c in own) and any(c.isalpha() for c in own)
+            if mixed and all(end <= s or e <= start for _, s, e in found) and novelty(text, start, end) >= least:
+                found.append(("novel", start, end))
     order = {"assign": 0, "access": 1, "hex": 2, "novel": 3}
     return sorted(found, key=lambda s: (s[1], order[s[0]]))
 
@@ -84,10 +105,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", reach: int = 60, least
     """`docs` with `secrets`, an array of (kind, start, end) by start.
 
     Kinds are assign, access, hex and novel; the last are strings of 16 or
-    more characters with letters and digits, within `reach` characters after a
-    sensitive word, whose novelty is at least `least_novelty`, and which no
-    other kind covers. A null or empty text has none. A column of that name is
-    replaced.
+    more characters with letters and digits, within `reach` characters of a
+    sensitive word on either side, whose novelty is at least `least_novelty`,
+    and all lines of private key blocks, as far as no other kind covers them.
+    A null or empty text has none. A column of that name is replaced.
     """
     docs = docs.drop("secrets")
     return docs.mapInArrow(partial(_find, docs.columns.index(text_col), reach, least_novelty),
