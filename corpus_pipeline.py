@@ -21,6 +21,11 @@ from tarmac.sources.tables import read_table
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with `row`, a number of its own for each row; ids may be missing or repeated."""
+    return settled(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "keyed-documents")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language is clear."""
     found = identify_language(docs, learn_languages(docs))
@@ -34,9 +39,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    later = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep the document with the smallest id of each group of near-duplicates."""
+    keyed = _keyed(docs)
+    groups = similar_documents(keyed, "row").select(F.col("doc_id").alias("row"), F.col("component_id").alias("component"))
+    placed = settled(groups.join(keyed.select("row", "doc_id"), "row"), "near-duplicate-groups")
+    first = placed.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    return keyed.join(first, "row", "left_semi").select(*COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,9 +55,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the rate at which each document is used, for the wanted share of each domain."""
-    shares = settled(domain_shares(docs, read_table(spark, data_dir, "labels"), ["doc_id"]), "domain-shares")
+    keyed = _keyed(docs)
+    shares = settled(domain_shares(keyed, read_table(spark, data_dir, "labels"), ["row"]), "domain-shares")
     rates = fit_rates(shares, list(DOMAINS.values())).where("rate > 0")
-    return docs.select(*COLUMNS).join(rates.select("doc_id", "rate"), "doc_id")
+    return keyed.join(rates.select("row", "rate"), "row").select(*COLUMNS, "rate")
 
 
 STAGES = [
