@@ -2,9 +2,10 @@
 
 Lines are normalised to their words, A-Z in lower case. Equal ones share a
 hash. Longer lines also get a SimHash signature of their longer words, as the
-shortest ones are much the same in every line; lines that agree in one of its
-blocks meet, those with few differing bits stay together, and their texts are
-compared by edit distance. Of each connected group the first occurrence stays,
+shortest ones are much the same in every line, and shorter lines one of their
+letter pairs; lines that agree in one of its blocks meet, and short ones also if
+they are equal but for one word. Those with few differing bits stay together,
+and their texts are compared by edit distance. Of each connected group the first occurrence stays,
 by document id and line number.
 """
 
@@ -26,7 +27,9 @@ from tarmac.llm.words import byte_table, find_words, hash_words, mix, slices
 
 ship(__name__)
 
-FUZZY_WORDS = (8, 65_535)  # lines of so many words get a signature; others match only when equal
+WORDS_FROM, LETTERS_TO = 8, 9  # words from which a line has a signature of words, and up to which one of letters
+LEAST_REST = 3              # words that short lines must share to meet without the remaining one
+LANE = 65_535               # most values that one lane of a sum can count
 SHORT_BYTES, LEAST_WORDS = 3, 4  # words so short are left out of a signature if so many others remain
 BLOCK_STARTS, BLOCK_BITS = (0, 14, 28, 43), 21  # pigeonhole blocks in each half of the 128-bit signature
 NEAR_BITS = 32              # most bits in which signatures of compared lines differ
@@ -37,21 +40,52 @@ _LANES = np.array([sum(((n >> b) & 1) << (16 * b) for b in range(4)) for n in ra
 
 
 def _signatures(h: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """128-bit SimHash of each run of word hashes: bits that more than half of the words have."""
+    """128-bit SimHash of each run of hashes: bits that more than half of them have."""
     out = []
+    if not len(first):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    # runs too long for a lane are summed in pieces
+    pieces = -(-counts.astype(np.int64) // LANE)
+    lead = np.cumsum(pieces) - pieces
+    first = np.repeat(first, pieces) + LANE * (np.arange(pieces.sum()) - np.repeat(lead, pieces))
     for values in (h, mix(h ^ np.uint64(0x5851F42D4C957F2D))):
-        signature = np.zeros(len(first), dtype=np.uint64)
+        signature = np.zeros(len(counts), dtype=np.uint64)
         for nibble in range(16):
             sums = np.add.reduceat(_LANES[(values >> np.uint64(4 * nibble)) & np.uint64(15)], first)
             for bit in range(4):
-                ones = (sums >> np.uint64(16 * bit)) & np.uint64(0xFFFF)
+                ones = np.add.reduceat((sums >> np.uint64(16 * bit)) & np.uint64(0xFFFF), lead)
                 signature |= (2 * ones > counts).astype(np.uint64) << np.uint64(4 * nibble + bit)
         out.append(signature)
     return out[0], out[1]
 
 
+def _letter_pairs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for each byte of the given words and the one after it, or the word's end."""
+    sizes = end - start
+    at = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    own = data[at].astype(np.uint64)
+    own[(own >= 65) & (own <= 90)] += np.uint64(32)
+    following = np.append(own[1:], np.uint64(0))
+    following[np.cumsum(sizes) - 1] = 0
+    return mix((own << np.uint64(8) | following) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _rests(h: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """For each run of word hashes, one hash of all words and one without each of them, in any order."""
+    first, h = np.cumsum(counts) - counts, mix(h)
+    total = np.add.reduceat(h, first) if len(first) else h
+    rests = np.insert(np.repeat(total, counts) - h, first, total)
+    sizes = np.insert(np.repeat(counts - 1, counts), first, counts)
+    keep = sizes >= LEAST_REST
+    ends = np.concatenate(([0], np.cumsum(keep)))[np.concatenate(([0], np.cumsum(counts + 1)))]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(mix(rests[keep]).view(np.int64)))
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, line, node, words, high, low) for every line with a word."""
+    """(doc_id, line, node, high, low, letters_high, letters_low, rests) for every line with a word.
+
+    Signatures that a line of its number of words does not have are null, `rests` too.
+    """
     table = byte_table(SEPARATORS)
     for batch in batches:
         ids = np.asarray(batch.column(0))
@@ -67,13 +101,20 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.diff(np.append(first, len(h)))
             place = np.arange(len(h)) - np.repeat(first, counts)
             node = mix(np.add.reduceat(mix(h + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first))
+            long, short = counts >= WORDS_FROM, counts <= LETTERS_TO
             telling = end - start > SHORT_BYTES
             telling |= np.repeat(np.add.reduceat(telling.astype(np.int64), first) < LEAST_WORDS, counts)
-            told = np.add.reduceat(telling.astype(np.int64), first)
-            high, low = _signatures(h[telling], np.cumsum(told) - told, told.astype(np.uint64))
+            told = np.add.reduceat(telling.astype(np.int64), first)[long]
+            by_words = _signatures(h[telling & np.repeat(long, counts)], np.cumsum(told) - told, told.astype(np.uint64))
+            few = np.repeat(short, counts)
+            letters = np.add.reduceat(end - start, first)[short]
+            by_letters = _signatures(_letter_pairs(data, start[few], end[few]), np.cumsum(letters) - letters, letters.astype(np.uint64))
+            spread = lambda values, has: pa.array(values).take(pa.array(np.cumsum(has) - 1, mask=~has))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[i + row[first]]), pa.array(line[first]), pa.array(node.view(np.int64)), pa.array(counts),
-                 pa.array(high.view(np.int64)), pa.array(low.view(np.int64))], ["doc_id", "line", "node", "words", "high", "low"])
+                [pa.array(ids[i + row[first]]), pa.array(line[first]), pa.array(node.view(np.int64)),
+                 *(spread(x.view(np.int64), long) for x in by_words), *(spread(x.view(np.int64), short) for x in by_letters),
+                 _rests(h[few], counts[short]).take(pa.array(np.cumsum(short) - 1, mask=~short))],
+                ["doc_id", "line", "node", "high", "low", "letters_high", "letters_low", "rests"])
 
 
 def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -94,7 +135,7 @@ def _holds_near(signatures: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, cluster): lines of one block value chained by near signatures; lone lines are left out."""
+    """(node, cluster, letters): lines of one block value chained by near signatures; lone lines are left out."""
     held = None
 
     def clusters(rows: np.ndarray) -> np.ndarray:
@@ -107,10 +148,10 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     lead[np.isin(lead, near)] = near[0]
         values, at, sizes = np.unique(lead, return_inverse=True, return_counts=True)
         keep = sizes[at] > 1
-        return np.stack([rows[1, keep], rows[1, lead[keep]] ^ rows[0, keep]])
+        return np.stack([rows[1, keep], rows[1, lead[keep]] ^ rows[0, keep], rows[4, keep]])
 
     for batch in [*batches, None]:
-        rows = np.stack([np.asarray(c) for c in batch.columns]) if batch is not None else np.zeros((4, 0), np.int64)
+        rows = np.stack([np.asarray(c) for c in batch.columns]) if batch is not None else np.zeros((5, 0), np.int64)
         if held is not None:
             rows = np.concatenate([held, rows], axis=1)
         if not rows.shape[1]:
@@ -122,7 +163,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = [clusters(rows[:, a:b]) for a, b in zip(starts[near], ends[near], strict=True) if batch is None or b < rows.shape[1]]
         if done:
             out = np.concatenate(done, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1])], ["node", "cluster"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], ["node", "cluster", "letters"])
 
 
 def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
@@ -203,11 +244,13 @@ def _fuzzy_links(rows: DataFrame, distinct: DataFrame, least: float) -> DataFram
     """(a, b) between different lines that are similar enough, joining each group of them."""
     blocks = F.array(*(F.shiftright(half, start).bitwiseAND((1 << BLOCK_BITS) - 1) + (n << BLOCK_BITS)
                        for n, (half, start) in enumerate(product(("high", "low"), BLOCK_STARTS))))
-    long = distinct.where(F.col("words").between(*FUZZY_WORDS))
-    met = settled(long.select(F.explode(blocks).alias("block"), "node", "high", "low")
+    signed = (distinct.where("high IS NOT NULL").select("node", "high", "low", F.lit(0).cast("long").alias("letters"), F.array().cast("array<bigint>").alias("rests"))
+              .union(distinct.where("letters_high IS NOT NULL").select("node", "letters_high", "letters_low", F.lit(1).cast("long"), "rests")))
+    apart = F.transform(blocks, lambda b: b + (F.shiftleft("letters", 32)))
+    met = settled(signed.select(F.explode(F.concat(apart, "rests")).alias("block"), "node", "high", "low", "letters")
                   .repartition("block").sortWithinPartitions("block", "node")
-                  .mapInArrow(_meetings, "node long, cluster long"), "line-meetings")
-    wanted = settled(met.select("node").distinct().join(long, "node").groupBy("first.doc_id")
+                  .mapInArrow(_meetings, "node long, cluster long, letters long"), "line-meetings")
+    wanted = settled(met.select("node").distinct().join(distinct, "node").groupBy("first.doc_id")
                      .agg(F.collect_list(F.struct("first.line", "node")).alias("wanted")), "wanted-lines")
     asked = wanted.agg(F.coalesce(F.sum(F.size("wanted")), F.lit(0))).first()[0]
     texts = settled(rows.join(broadcast_if(wanted, asked, 48), "doc_id").select("text", "wanted")
@@ -217,8 +260,8 @@ def _fuzzy_links(rows: DataFrame, distinct: DataFrame, least: float) -> DataFram
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
     places = (met.join(parts, "cluster").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-              .select("node", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("key")))
-    return (places.join(long.select("node", "high", "low"), "node").join(texts, "node")
+              .select("node", "letters", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("key")))
+    return (places.join(signed.drop("rests"), ["node", "letters"]).join(texts, "node")
             .select("key", "node", "high", "low", "text").repartition("key").sortWithinPartitions("key", "node")
             .mapInArrow(partial(_similar, least), "a long, b long"))
 
@@ -245,16 +288,20 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     document and keep the same lines; rows without an id are left alone. A
     column called removed_lines is replaced.
 
-    Lines of FUZZY_WORDS words also match when slightly changed. They meet if
-    one of eight signature blocks agrees. Four in five lines with one changed
-    word do, and nineteen in twenty of those with eighty words or more.
+    Lines also match when slightly changed. They meet if one of eight signature
+    blocks agrees. Four in five lines of eight or more words with one changed
+    word do, and nineteen in twenty of those with eighty words or more. Shorter
+    lines also meet if they share at least three words and differ in one; so
+    almost all of four to seven words with one changed letter do, but only
+    two in five with fewer words, and fewer still when more letters change.
     """
     docs = light_batches(docs.drop("removed_lines"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    lines = settled(rows.mapInArrow(_lines, "doc_id long, line long, node long, words long, high long, low long"), "lines")
+    lines = settled(rows.mapInArrow(_lines, "doc_id long, line long, node long, high long, low long, "
+                                    "letters_high long, letters_low long, rests array<long>"), "lines")
     distinct = settled(lines.groupBy("node").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"),
-        *(F.min(c).alias(c) for c in ("words", "high", "low"))), "distinct-lines")
+        *(F.min(c).alias(c) for c in ("high", "low", "letters_high", "letters_low", "rests"))), "distinct-lines")
     groups = connected_components(_fuzzy_links(rows, distinct, least_similarity))
     placed = distinct.join(groups, "node", "left").select("node", "n", "component", "first")
     joined = placed.where("component IS NOT NULL")
