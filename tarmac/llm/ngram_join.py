@@ -54,8 +54,8 @@ def _profiles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         values, counts = np.unique(np.concatenate(held), return_counts=True)
         values, counts = values[counts > 1], counts[counts > 1]
         none = pa.nulls(len(values), pa.int64())
-        return pa.RecordBatch.from_arrays([none, pa.array(counts), none, pa.array(values.view(np.int64))],
-                                          ["doc_id", "size", "node", "shingle"])
+        return pa.RecordBatch.from_arrays([none, pa.array(counts), none, pa.array(values.view(np.int64)), none],
+                                          ["doc_id", "size", "node", "shingle", "key"])
 
     for batch in batches:
         sizes, nodes = [], []
@@ -68,7 +68,7 @@ def _profiles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 yield repeated()
                 held, waiting = [], 0
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                                          pa.nulls(len(sizes), pa.int64())], ["doc_id", "size", "node", "shingle"])
+                                          pa.nulls(len(sizes), pa.int64()), batch.column(2)], ["doc_id", "size", "node", "shingle", "key"])
     if held:
         yield repeated()
 
@@ -148,10 +148,12 @@ def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each wanted set once for every group it is compared in."""
-    table = byte_table(WHITE_SPACE)
+    table, seen = byte_table(WHITE_SPACE), set()
     for batch in batches:
         for (_, s), groups in zip(shingle_sets(batch.column(0), table, width), batch.column(1).to_pylist(), strict=True):
-            if len(s) and _node(s) == groups[0]["node"]:  # another text may share the id
+            first = tuple(groups[0].values())
+            if len(s) and _node(s) == groups[0]["node"] and first not in seen:  # another text may share the key, or a copy
+                seen.add(first)
                 step = max(1, SENT_TOGETHER // len(s))
                 for some in (groups[k:k + step] for k in range(0, len(groups), step)):
                     yield pa.RecordBatch.from_arrays(
@@ -202,9 +204,9 @@ def _links(rows: DataFrame, shown: DataFrame, pairs: DataFrame, width: int, thre
     wanted = settled(places.join(bundles, "node")
                      .groupBy("node", F.pmod(F.xxhash64("head", "part"), F.col("bundles")).alias("bundle"))
                      .agg(F.collect_list(F.struct("head", "part", "node")).alias("groups"))
-                     .join(shown, "node").select("doc_id", "groups"), "wanted-sets")
+                     .join(shown, "node").select("key", "groups"), "wanted-sets")
     asked = wanted.agg(F.coalesce(F.sum(F.size("groups")), F.lit(0))).first()[0]
-    return (rows.join(broadcast_if(wanted, asked, 64), "doc_id").select("text", "groups")
+    return (rows.join(broadcast_if(wanted, asked, 64), "key").select("text", "groups")
             .mapInArrow(partial(_sets, width), "head long, part long, node long, shingles binary")
             .repartition("head", "part")
             .sortWithinPartitions("head", "part", F.col("head") != F.col("node"))
@@ -225,7 +227,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Shingles and sets are compared by 64-bit hashes.
     """
     rows = light_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = settled(rows.mapInArrow(partial(_profiles, width), "doc_id long, size long, node long, shingle long"), "shingle-sets")
+    rows = rows.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))  # fetches texts without an id too
+    found = settled(rows.mapInArrow(partial(_profiles, width), "doc_id long, size long, node long, shingle long, key long"), "shingle-sets")
     profiles = found.where("shingle IS NULL").drop("shingle")
     frequent = (found.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("size").alias("n"))
                 .orderBy(F.desc("n"), "shingle").limit(ORDERED_SHINGLES).toArrow())
@@ -234,7 +237,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = docs.sparkSession.sparkContext.broadcast((shingles[order], np.asarray(frequent.column("n"))[order]))
 
     # copies of a set are one node; the document with the smallest id shows its text
-    shown = profiles.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    shown = (profiles.where("node IS NOT NULL").groupBy("node")
+             .agg(F.min("doc_id").alias("doc_id"), F.coalesce(F.min("doc_id"), F.min("key")).alias("key")))
     postings = settled(
         rows.select("text").mapInArrow(partial(_postings, width, threshold, shared),
                                        "shingle long, node long, size long, pos long, matches long")
