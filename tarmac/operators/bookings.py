@@ -289,7 +289,7 @@ def match_customers(valid: DataFrame, customers: DataFrame, base_id: int) -> Dat
     new_phones = merge.assign_ids(
         new_phones.select("phone", F.col("first.requested_at").alias("requested_at"),
                           F.col("first.request_id").alias("request_id")),
-        ORDER, F.to_date("requested_at"), base_id, "new_id")
+        ORDER, base_id, "new_id")
     r = r.join(new_phones.select("phone", "new_id", F.col("request_id").alias("creator")),
                "phone", "left")
     r = r.withColumn("customer_id", F.coalesce("matched_id", "new_id")).withColumn(
@@ -394,8 +394,7 @@ def number_tickets(rows: DataFrame, airlines: DataFrame, tickets: DataFrame) ->
                 .groupBy("carrier", "year").agg(F.max("serial").alias("top")))
     r = rows.join(small(airlines.select("airline_id", F.col("iata_code").alias("carrier"))),
                   "airline_id", "left").withColumn("year", F.year("requested_at"))
-    r = merge.number_within(r, ["carrier", "year"], ["requested_at", "request_id", "passenger_no", "leg"],
-                            F.to_date("requested_at"), "pos")
+    r = merge.number_within(r, ["carrier", "year"], ["requested_at", "request_id", "passenger_no", "leg"], "pos")
     r = r.join(existing, ["carrier", "year"], "left").withColumn(
         "serial", F.coalesce(F.col("top"), F.lit(-1)) + F.col("pos"))
     return r.withColumn("ticket_number", F.format_string("%s-%d-%04d", F.col("carrier"),

@@ -1,10 +1,12 @@
-"""Small helpers shared by operators: size-checked broadcast and ordering."""
+"""Small helpers shared by operators: size-checked broadcast, settled tables, single evaluation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import scratch_path
+
 # Largest estimated size, in bytes, of a side that is hinted for broadcast.
 BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -30,6 +32,17 @@ def small(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
     return df
 
 
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """Write a table under the shared checkpoint folder and read it back.
+
+    Cuts the lineage, so a lost executor costs the current stage only, and
+    keeps work that several later steps need from running again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def evaluate_once(df: DataFrame, exprs: dict, per_step: int = 4) -> DataFrame:
     """Add expensive columns that are computed exactly once per row.
 

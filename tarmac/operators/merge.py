@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.common import small
+from tarmac.operators.common import settled, small
 
 
 def current_max(df: DataFrame, col: str) -> int:
@@ -20,34 +20,35 @@ def current_max(df: DataFrame, col: str) -> int:
     return int(row["m"]) if row and row["m"] is not None else 0
 
 
-def number_within(rows: DataFrame, group: list[str], order: list[str], bucket: Column,
+def number_within(rows: DataFrame, group: list[str], order: list[str],
                   name: str = "position") -> DataFrame:
-    """Number rows 1, 2, ... per group in `order`, without one window over a whole group.
-
-    `bucket` must be monotone in `order` (for example the day of a timestamp
-    that leads the order). Rows are numbered within (group, bucket), and each
-    bucket's offset is the count of the group's rows in earlier buckets, taken
-    from a small per-bucket count table. A hot group is thus spread over many
-    window partitions. The numbering is the same on every run when the order
-    is total.
+    """Number rows 1, 2, ... per group in `order`, in parallel whatever the groups' sizes.
+
+    Rows are dealt to tasks by range of (group, order) and written once with
+    their place in the task. A group's rows in earlier tasks are then added from
+    a table with one row per group and task, so no group is one task's work.
+    The numbering is the same on every run when the order is total.
     """
-    r = rows.withColumn("_bucket", bucket)
-    counts = r.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    w_all = (Window.partitionBy(*group).orderBy("_bucket")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w_all), F.lit(0)))
-    w = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    r = r.withColumn("_rn", F.row_number().over(w)).join(
-        offsets.select(*group, "_bucket", "_off"), [*group, "_bucket"])
-    return r.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long")).drop(
-        "_bucket", "_rn", "_off")
-
-
-def assign_ids(rows: DataFrame, order: list[str], bucket: Column, base: int,
-               id_col: str) -> DataFrame:
+    spread = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    placed = settled(spread.withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    task = F.shiftright("_at", 33)
+    pieces = placed.groupBy(*(F.col(c).alias(f"_{c}") for c in group), task.alias("_task")).agg(
+        F.min("_at").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*(f"_{c}" for c in group)).orderBy("_task")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    pieces = settled(pieces.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"),
+                     "numbered-pieces")
+    same = F.col("_task") == task
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return (placed.join(small(pieces), same)
+            .withColumn(name, F.col("_before") + F.col("_at") - F.col("_start") + 1)
+            .select(*rows.columns, name))
+
+
+def assign_ids(rows: DataFrame, order: list[str], base: int, id_col: str) -> DataFrame:
     """Give rows ids base+1, base+2, ... in `order` (see number_within)."""
-    r = number_within(rows.withColumn("_g", F.lit(0)), ["_g"], order, bucket, "_pos")
-    return r.withColumn(id_col, (F.lit(base) + F.col("_pos")).cast("long")).drop("_g", "_pos")
+    return number_within(rows, [], order, "_pos").withColumn(id_col, F.col("_pos") + base).drop("_pos")
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:

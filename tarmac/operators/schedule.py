@@ -51,8 +51,7 @@ def seed_flight_schedule(flights: DataFrame, start: str, end: str) -> DataFrame:
     added = merge.insert_missing(flights, cand, ["flight_number", "departure_time"],
                                  ["airline_id"])
     base = merge.current_max(flights, "flight_id")
-    added = merge.assign_ids(added, ["departure_time", "flight_number"],
-                             F.to_date("departure_time"), base, "flight_id")
+    added = merge.assign_ids(added, ["departure_time", "flight_number"], base, "flight_id")
     return added.select("flight_id", "flight_number", "airline_id", "origin_airport_id",
                         "destination_airport_id", "departure_time", "arrival_time",
                         "duration_minutes", "economy_price", "available_seats", "status")

@@ -144,7 +144,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
         j.where(F.col("customer_id").isNull()).select(
             "phone", F.col("first.requested_at").alias("requested_at"),
             F.col("first.request_id").alias("request_id")),
-        C.ORDER, F.to_date("requested_at"), merge.current_max(customers, "customer_id"), "new_id")
+        C.ORDER, merge.current_max(customers, "customer_id"), "new_id")
     j = j.join(new.select("phone", "new_id"), "phone", "left")
     out = j.select(F.coalesce("customer_id", "new_id").alias("customer_id"), "phone",
                    F.col("n.last_name").alias("last_name"), F.col("n.first_name").alias("first_name"),
@@ -164,6 +164,5 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     req = request_log(spark, data_dir, ["booking_create"]).where(J.parse("body").isNotNull())
     (bookings,) = _t(spark, data_dir, "bookings")
     r = merge.assign_ids(req.select("request_id", "requested_at"), C.ORDER,
-                         F.to_date("requested_at"), merge.current_max(bookings, "booking_id"),
-                         "booking_id")
+                         merge.current_max(bookings, "booking_id"), "booking_id")
     return r.select("request_id", "booking_id")
