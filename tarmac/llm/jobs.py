@@ -10,6 +10,7 @@ from tarmac.llm.decontaminate import find_contamination
 from tarmac.llm.html_text import extract_main_text
 from tarmac.llm.language_id import identify_language, learn_languages
 from tarmac.llm.line_dedup import dedupe_lines
+from tarmac.llm.manifest import prove_rows, row_digest
 from tarmac.llm.mixing import fit_rates
 from tarmac.llm.nearest import nearest_neighbours
 from tarmac.llm.ngram_join import similar_documents
@@ -17,6 +18,7 @@ from tarmac.llm.personal_data import sanitise
 from tarmac.llm.quality import site_adjusted_quality
 from tarmac.llm.secrets import find_secrets
 from tarmac.llm.shared import settled
+from tarmac.llm.simhash import simhash_groups
 from tarmac.sources.tables import read_table
 
 
@@ -111,3 +113,24 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the lines that no earlier document or line holds."""
     return dedupe_lines(read_table(spark, data_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and the group of those with nearly the same one."""
+    return simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of the documents, and a check of a copy in which a third of the texts lost their capitals.
+
+    The check shows what a reader of a damaged copy would see: those rows no
+    longer lead to the root, unless they had no capital to lose.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    text = F.when(damaged, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    found = prove_rows(docs, "doc_id", "lang", row_digest("doc_id", "source", "lang", "n_chars", "text"),
+                       row_digest("doc_id", "source", "lang", "n_chars", text))
+    return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
+                        F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"), "folded_root", "verified")

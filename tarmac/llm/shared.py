@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.session import scratch_path
+from tarmac.operators.common import settled
 
 
 def ship(*modules: str) -> None:
@@ -32,17 +32,6 @@ def light_batches(df: DataFrame) -> DataFrame:
     return df
 
 
-def settled(df: DataFrame, name: str) -> DataFrame:
-    """Write a table under the shared checkpoint folder and read it back.
-
-    Cuts the lineage, so a lost executor costs the current stage only, and
-    keeps work that several later steps need from running again.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if(df: DataFrame, rows: int, row_bytes: int = 64, limit: int = 64 << 20) -> DataFrame:
     """Hint a broadcast when a counted table is small; a shuffle join serves larger ones."""
     return F.broadcast(df) if rows * row_bytes <= limit else df
