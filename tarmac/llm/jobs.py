@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.classify import class_shares, learn_classes
+from tarmac.llm.collocations import collocations
 from tarmac.llm.decontaminate import find_contamination
 from tarmac.llm.html_text import extract_main_text
 from tarmac.llm.language_id import identify_language, learn_languages
@@ -134,3 +135,9 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
                        row_digest("doc_id", "source", "lang", "n_chars", text))
     return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
                         F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language in the documents whose words belong together most."""
+    found = collocations(read_table(spark, data_dir, "documents"))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

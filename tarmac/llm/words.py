@@ -53,10 +53,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Pieces of a string column: first row, end row, UTF-8 bytes, row borders within them.
 
-    Null rows are empty. A piece holds about SLICE_BYTES, or one longer row.
+    Null rows are empty. A piece holds about `size` bytes, or one longer row.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -69,7 +69,7 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     i = 0
     while i < n:
-        j = max(i + 1, int(np.searchsorted(borders, borders[i] + SLICE_BYTES, side="right")) - 1)
+        j = max(i + 1, int(np.searchsorted(borders, borders[i] + size, side="right")) - 1)
         yield i, j, raw[borders[i]:borders[j]], borders[i:j + 1] - borders[i]
         i = j
 
