@@ -12,6 +12,8 @@ arithmetic. Nodes above the parts have negative numbers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,21 +25,21 @@ NODE_BYTES = 320          # about what a stored node takes in memory
 BROADCAST = 16 << 20      # most bytes of nodes sent to every executor
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
-# Each step finds the node above, notes the digests to the left and right of the
-# path, and folds the path's own digest with them. `start` begins each climb.
+# `start` holds the leaves under one parent together, as they share their way up.
+# Each step finds the node above, folds every leaf's own digest with those to the
+# left and right of the path, and appends these.
 CLIMB = """
-WITH RECURSIVE climb(leaf, level, parent, place, folded, siblings, id, digest, part) AS (
-  SELECT leaf, level, parent, place, folded, siblings, id, digest, part FROM {start}
+WITH RECURSIVE climb(run, parent, place, folded, siblings) AS (
+  SELECT run, parent, place, folded, siblings FROM {start}
   UNION ALL
-  SELECT leaf, level + 1, n_parent, n_place,
-         unhex(sha2(lower(hex(concat(before, folded, after))), 256)),
-         concat(before, after), CAST(NULL AS BIGINT), CAST(NULL AS BINARY), CAST(NULL AS BIGINT)
-  FROM (SELECT %s c.leaf, c.level, c.folded, n.parent AS n_parent, n.place AS n_place,
+  SELECT run, parent, place, transform(folded, f -> unhex(sha2(lower(hex(concat(before, f, after))), 256))),
+         concat(siblings, before, after)
+  FROM (SELECT %s c.run, n.parent, n.place, c.folded, c.siblings,
                substring(n.children, 1, 32 * c.place) AS before,
                substring(n.children, 32 * c.place + 33) AS after
         FROM climb c JOIN {nodes} n ON c.parent = n.node)
 )
-SELECT * FROM climb
+SELECT * FROM climb WHERE %s
 """
 
 
@@ -47,15 +49,23 @@ def row_digest(*values: str | Column) -> Column:
     return F.sha2(F.concat(*(F.when(t.isNull(), "-").otherwise(F.concat(F.octet_length(t), F.lit(":"), t)) for t in texts)), 256)
 
 
-def _parents(nodes: DataFrame, largest: int) -> list[DataFrame]:
-    """The levels above `nodes` (part, start, size, rank, digest), each part's up to its top node."""
-    levels, width = [], 1
+def _joined(run: str | Column) -> Column:
+    """The digests of a run of nodes, one after the other."""
+    return F.aggregate(run, F.lit(b""), lambda a, x: F.concat(a, x["digest"]))
+
+
+def _hashed(children: Column) -> Column:
+    return F.unhex(F.sha2(F.lower(F.hex(children)), 256))
+
+
+def _parents(nodes: DataFrame, largest: int, width: int = 1) -> list[DataFrame]:
+    """The levels above `nodes` (part, start, size, rank, digest) of `width` leaves, each part's up to its top node."""
+    levels = []
     while width < largest:
         run = (F.col("rank") - F.col("rank") % (width * FANOUT)).alias("rank")
         nodes = (nodes.where(F.col("size") > width).groupBy("part", "start", "size", run)
-                 .agg(F.sort_array(F.collect_list(F.struct("rank", "digest"))).alias("run"))
-                 .withColumn("children", F.aggregate("run", F.lit(b""), lambda a, x: F.concat(a, x["digest"]))).drop("run")
-                 .withColumn("digest", F.unhex(F.sha2(F.lower(F.hex("children")), 256))))
+                 .agg(_joined(F.sort_array(F.collect_list(F.struct("rank", "digest")))).alias("children"))
+                 .withColumn("digest", _hashed(F.col("children"))))
         nodes = settled(nodes, "manifest-level")
         levels.append(nodes)
         width *= FANOUT
@@ -74,12 +84,13 @@ def _placed(nodes: DataFrame, level: int, above: bool, parts: int) -> DataFrame:
         "place": F.when(inner, F.floor(rank / width) % FANOUT).otherwise(F.lit(0) if above else F.col("part") % FANOUT).cast("int")})
 
 
-def _climb(start: DataFrame, nodes: DataFrame, hint: str) -> DataFrame:
+def _climb(start: DataFrame, nodes: DataFrame, hint: str, arrived: str) -> DataFrame:
+    """The rows of `start` after their way up through `nodes`."""
     spark = start.sparkSession
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        return settled(spark.sql(CLIMB % hint, start=start, nodes=nodes), "manifest-climb")
+        return settled(spark.sql(CLIMB % (hint, arrived), start=start, nodes=nodes), "manifest-climb")
     finally:
         spark.conf.set(ROW_LIMIT, limit)
 
@@ -107,43 +118,45 @@ def prove_rows(rows: DataFrame, id_col: str, part_col: str, digest: Column, clai
     named = broadcast_if(parts.withColumnRenamed("name", "_name"), count)
     leaves = leaves.join(named, F.col("name").eqNullSafe(F.col("_name"))).withColumn("rank", F.col("leaf") - F.col("start"))
 
-    levels = [leaves, *_parents(leaves.select("part", "start", "size", "rank", "digest"), largest)]
-    tops = None
-    for level, nodes in enumerate(levels):
-        top = nodes.where((F.col("size") <= FANOUT ** level) & (F.col("size") > FANOUT ** (level - 1) if level else F.lit(True))).select("part", "digest")
-        tops = top if tops is None else tops.union(top)
-    tops = settled(tops, "manifest-part-tops")
-    above = [tops.select(F.lit(0).cast("long").alias("part"), F.lit(0).cast("long").alias("start"), F.lit(count).cast("long").alias("size"),
-                         F.col("part").alias("rank"), "digest")]
+    first = F.col("rank") - F.col("rank") % FANOUT
+    runs = (leaves.groupBy("part", "start", "size", first.alias("rank"))
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "id", "digest", "folded"))).alias("run")).withColumn("children", _joined("run")))
+    runs = settled(runs, "manifest-runs")
+
+    # a part of one row is that row; all others have parents
+    alone = runs.where("size = 1").withColumn("digest", F.col("children"))
+    lowest = runs.where("size > 1").withColumn("digest", _hashed(F.col("children")))
+    levels = [alone, lowest, *_parents(lowest.select("part", "start", "size", "rank", "digest"), largest, FANOUT)]
+    tops = [nodes.where((F.col("size") <= FANOUT ** level) & (F.col("size") > FANOUT ** level // FANOUT)).select("part", "digest")
+            for level, nodes in enumerate(levels)]
+    tops = settled(reduce(DataFrame.union, tops), "manifest-part-tops")
+    zero = F.lit(0).cast("long")
+    above = [tops.select(zero.alias("part"), zero.alias("start"), F.lit(count).cast("long").alias("size"), F.col("part").alias("rank"), "digest")]
     above += _parents(above[0], count)
     root = above[-1].select(F.lower(F.hex("digest"))).first()
-
-    stored = [_placed(nodes, level, False, count).select("node", "parent", "place", "children") for level, nodes in enumerate(levels) if level]
-    stored_above = [_placed(nodes, level, True, count).select("node", "parent", "place", "children") for level, nodes in enumerate(above) if level]
-    # the upper levels, of which each node is above very many leaves, are small enough to broadcast
+    root = F.lit(root[0] if root else None)
+
+    before, after = (lambda i: F.substring("children", F.lit(1), 32 * i)), (lambda i: F.substring("children", 32 * i + 33, F.lit(32 * FANOUT)))
+    once = F.transform("run", lambda x, i: F.when(F.col("size") == 1, x["folded"]).otherwise(_hashed(F.concat(before(i), x["folded"], after(i)))))
+    start = reduce(DataFrame.union, [_placed(nodes, level, False, count).select(
+        (F.col("start") + F.col("rank")).alias("run"), "parent", "place", once.alias("folded"), F.lit(b"").alias("siblings"))
+        for level, nodes in enumerate(levels[:2])])
+    stored = [_placed(nodes, level, False, count) for level, nodes in enumerate(levels) if level > 1]
+    stored_above = [_placed(nodes, level, True, count) for level, nodes in enumerate(above) if level]
+    stored, stored_above = ([n.select("node", "parent", "place", "children") for n in some] for some in (stored, stored_above))
+    # the upper levels, whose nodes lie on the way of very many leaves, are small enough to broadcast
     sizes = [nodes.count() for nodes in stored]
     low = next(k for k in range(len(sizes) + 1) if sum(sizes[k:]) * NODE_BYTES <= BROADCAST)
-    start = _placed(leaves, 0, False, count).select(
-        "leaf", F.lit(0).alias("level"), "parent", "place", "folded", F.lit(b"").alias("siblings"), "id", "digest", "part")
-    start, steps = settled(start, "manifest-start"), []
     if low:
-        climbed = _climb(start, _union(stored[:low]), "")
-        going = F.coalesce((F.col("parent") > 0) & (F.col("parent") % LEVELS <= low), F.lit(False))
-        steps, start = [climbed.where(going)], climbed.where(~going)
+        start = _climb(start, reduce(DataFrame.union, stored[:low]), "", f"parent IS NULL OR parent < 0 OR parent % {LEVELS} > {low + 1}")
     if stored[low:] or stored_above:
-        start = _climb(start, _union([*stored[low:], *stored_above]), "/*+ BROADCAST(n) */" if count * NODE_BYTES <= BROADCAST else "")
-    path = F.sort_array(F.collect_list(F.struct("level", "siblings")))
-    found = _union([*steps, start]).groupBy("leaf").agg(
-        *(F.max(c).alias(c) for c in ("id", "digest", "part")), F.max_by("folded", "level").alias("folded"), path.alias("path"))
-    found = found.join(broadcast_if(tops.withColumnRenamed("digest", "subroot"), count), "part")
-    hexed = lambda c: F.lower(F.hex(c))
-    return found.select("id", hexed("digest").alias("leaf"), hexed("subroot").alias("subroot"), F.lit(root[0] if root else None).alias("root"),
-                        F.aggregate("path", F.lit(b""), lambda a, x: F.concat(a, x["siblings"])).alias("proof"),
-                        hexed("folded").alias("folded_root"), (hexed("folded") == F.lit(root[0] if root else None)).alias("verified"))
+        hint = "/*+ BROADCAST(n) */" if count * NODE_BYTES <= BROADCAST else ""
+        start = _climb(start, reduce(DataFrame.union, [*stored[low:], *stored_above]), hint, "parent IS NULL")
 
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    whole = tables[0]
-    for more in tables[1:]:
-        whole = whole.unionByName(more)
-    return whole
+    climbed = start.select(F.col("run").alias("at"), F.col("folded").alias("ends"), "siblings")
+    rows = (runs.join(climbed, F.col("start") + F.col("rank") == F.col("at")).join(broadcast_if(tops.withColumnRenamed("digest", "subroot"), count), "part")
+            .select("children", "ends", "siblings", "subroot", F.posexplode("run").alias("i", "row")))
+    hexed = lambda c: F.lower(F.hex(c))
+    folded = hexed(F.get("ends", F.col("i")))
+    return rows.select(F.col("row.id").alias("id"), hexed("row.digest").alias("leaf"), hexed("subroot").alias("subroot"), root.alias("root"),
+                       F.concat(before(F.col("i")), after(F.col("i")), "siblings").alias("proof"), folded.alias("folded_root"), (folded == root).alias("verified"))
