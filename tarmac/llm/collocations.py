@@ -7,7 +7,7 @@ suffixes are dealt to tasks by their first word, so each task builds whole
 subtrees that fit a memory budget, independent of the others, and reads the
 counts from the totals of their leaves. A word with more suffixes than the
 budget is cut further: its suffixes are dealt by all their words, and its pairs
-are counted beforehand.
+are counted beforehand. Suffixes stop before a word too rare for any phrase.
 """
 
 from __future__ import annotations
@@ -32,18 +32,26 @@ BREAK = ~byte_table(BREAKS)
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[65:91] += 32
 BUDGET = 1 << 20               # suffixes of the subtrees that a task builds
-TEXT = 8 << 20                 # bytes of text whose phrases are counted together
+TEXT = 4 << 20                 # bytes of text whose phrases are counted together
+SLOTS = 26                     # bits of a word's hash that tell whether it may be common
 UNKNOWN = "und"
 SCORE = "1000000 * CAST(a AS DECIMAL(15)) * CAST(a AS DECIMAL(15)) DIV (CAST({l} AS DECIMAL(15)) * CAST({r} AS DECIMAL(15)))"
 
 
-def _phrases(width: int, large: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _common(hashes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Whether each word may be common: its slot holds a common one."""
+    slot = hashes & np.uint64((1 << SLOTS) - 1)
+    return (slots[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _phrases(width: int, large: np.ndarray, slots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(branch, lang, head, tail, n): the distinct words, pairs or suffixes in each stretch of text.
 
     With `width` 1, head is a word. With 2, it is a pair that begins with a word
     of `large`. With 3, rows are suffixes of two or three words: head is their
     first two, and branch the number by which they are dealt, below zero for
-    those of `large` words.
+    those of `large` words. Phrases with a word that `slots` rules out are left
+    out or cut before it.
     """
     for batch in batches:
         for i, j, data, borders in slices(batch.column(1), TEXT):
@@ -51,24 +59,26 @@ def _phrases(width: int, large: np.ndarray, batches: Iterator[pa.RecordBatch]) -
             if not len(start):
                 continue
             row = np.repeat(np.arange(j - i), np.diff(first))
-            piece = np.cumsum(BREAK[data])[start] + row
+            piece = np.cumsum(BREAK[data], dtype=np.int32)[start] + row
             ends = np.concatenate(([0], np.cumsum(end - start))).astype(np.int32)
             words = pa.StringArray.from_buffers(len(start), pa.py_buffer(ends), pa.py_buffer(PLAIN[data[INSIDE[data]]])).dictionary_encode()
             langs = batch.column(0).slice(i, j - i).dictionary_encode()
             word, many = np.asarray(words.indices).astype(np.int64), len(words.dictionary)
-            hashes = np.zeros(many, np.uint64)
-            hashes[word] = hash_words(data, start, end)
+            spelt = pa.concat_arrays([words.dictionary])
+            letters, places = np.frombuffer(spelt.buffers()[2], np.uint8), np.frombuffer(spelt.buffers()[1], np.int32)[:many + 1].astype(np.int64)
+            hashes = hash_words(letters, places[:-1], places[1:])
             key = np.asarray(langs.indices).astype(np.int64)[row] * many + word
             second, third = np.zeros(0, np.int64), None
             if width > 1:
-                has = piece[1:] == piece[:-1]
+                common = _common(hashes, slots)[word]
+                has = (piece[1:] == piece[:-1]) & common[1:] & common[:-1]
                 if width == 2:
                     has &= np.isin(hashes[word[:-1]], large)
                 at = np.flatnonzero(has)
                 pairs, pair = np.unique(key[at] * many + word[at + 1], return_inverse=True)
                 if width == 3:
                     after = np.minimum(at + 2, len(word) - 1)
-                    more = (at + 2 < len(word)) & (piece[after] == piece[at])
+                    more = (at + 2 < len(word)) & (piece[after] == piece[at]) & common[after]
                     found, n = np.unique(pair * (many + 1) + np.where(more, word[after] + 1, 0), return_counts=True)
                     third, pairs = found % (many + 1), pairs[found // (many + 1)]
                 else:
@@ -83,9 +93,12 @@ def _phrases(width: int, large: np.ndarray, batches: Iterator[pa.RecordBatch]) -
             if width == 3:
                 tail = words.dictionary.take(pa.array(third - 1, mask=third == 0))
                 whole = mix(mix(branch + np.uint64(1)) + hashes[second]) + np.where(third > 0, hashes[third - 1], np.uint64(0))
-                branch = np.where(np.isin(branch, large), ~(mix(whole) >> np.uint64(1)), branch >> np.uint64(1))
-            yield pa.RecordBatch.from_arrays([pa.array(branch.view(np.int64)), langs.dictionary.take(pa.array(key // many)), head, tail,
-                                              pa.array(n.astype(np.int64))], ["branch", "lang", "head", "tail", "n"])
+                apart = np.isin(branch, large)
+                branch = np.where(apart, ~(mix(whole) >> np.uint64(1)), branch >> np.uint64(1))
+            rows = pa.RecordBatch.from_arrays([pa.array(branch.view(np.int64)), langs.dictionary.take(pa.array(key // many)), head, tail,
+                                               pa.array(n.astype(np.int64))], ["branch", "lang", "head", "tail", "n"])
+            # pairs of large words are counted by themselves
+            yield rows if width < 3 else rows.filter(pa.array(~apart | (third > 0)))
 
 
 def _totals(held: list[pa.RecordBatch]) -> pa.Table:
@@ -122,19 +135,27 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     texts = light_batches(docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text")))
     shape = "branch long, lang string, head string, tail string, n long"
 
-    def counted(width: int, large: np.ndarray) -> DataFrame:
-        return texts.mapInArrow(partial(_phrases, width, large), shape)
+    def counted(width: int, large: np.ndarray, slots: np.ndarray) -> DataFrame:
+        return texts.mapInArrow(partial(_phrases, width, large, slots), shape)
 
-    words = settled(counted(1, np.zeros(0, np.uint64)).groupBy("lang", F.col("head").alias("word")).agg(F.sum("n").alias("n"), F.first("branch").alias("branch")),
+    none = np.zeros(0, np.uint64)
+    words = settled(counted(1, none, none).groupBy("lang", F.col("head").alias("word")).agg(F.sum("n").alias("n"), F.first("branch").alias("branch")),
                     "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     budget = max(BUDGET, total >> 14)  # so that few words are large
     large = words.groupBy("branch").agg(F.sum("n").alias("n")).where(F.col("n") > budget)
     large = np.array([r.branch for r in large.collect()], dtype=np.int64).view(np.uint64)
-    phrases = (counted(3, large).repartition(1 + total // BUDGET, "branch")
+    # a table of fixed size; words that share a slot with a common one only cost time
+    slot = F.col("branch").bitwiseAND((1 << SLOTS) - 1)
+    filled = (words.where(F.col("n") >= least).groupBy(F.shiftright(slot, 6).alias("at"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, CAST(branch & 63 AS INT))")).alias("bits")).toArrow())
+    slots = np.zeros(1 << (SLOTS - 6), np.int64)
+    slots[np.asarray(filled["at"])] = np.asarray(filled["bits"])
+    slots = slots.view(np.uint64)
+    phrases = (counted(3, large, slots).repartition(1 + total // BUDGET, "branch")
                .mapInArrow(partial(_subtrees, least), "lang string, head string, tail string, n long"))
     if len(large):
-        pairs = counted(2, large).groupBy("lang", "head").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        pairs = counted(2, large, slots).groupBy("lang", "head").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         phrases = phrases.union(pairs.select("lang", "head", F.lit(None).cast("string"), "n"))
     return words.select("lang", "word", "n"), settled(phrases, "phrase-counts")
 
