@@ -31,7 +31,7 @@ INSIDE = byte_table(b" \t" + BREAKS)
 BREAK = ~byte_table(BREAKS)
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[65:91] += 32
-BUDGET = 1 << 20               # suffixes of the subtrees that a task builds
+BUDGET = 1 << 18               # suffixes of the subtrees that a task builds, on average
 TEXT = 4 << 20                 # bytes of text whose phrases are counted together
 SLOTS = 26                     # bits of a word's hash that tell whether it may be common
 UNKNOWN = "und"
@@ -142,7 +142,7 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     words = settled(counted(1, none, none).groupBy("lang", F.col("head").alias("word")).agg(F.sum("n").alias("n"), F.first("branch").alias("branch")),
                     "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    budget = max(BUDGET, total >> 14)  # so that few words are large
+    budget = max(2 * BUDGET, total >> 14)  # so that few words are large
     large = words.groupBy("branch").agg(F.sum("n").alias("n")).where(F.col("n") > budget)
     large = np.array([r.branch for r in large.collect()], dtype=np.int64).view(np.uint64)
     # a table of fixed size; words that share a slot with a common one only cost time
