@@ -134,13 +134,21 @@ def _fare(cls: Column, prefix: str) -> Column:
 
 
 def with_legs(valid: DataFrame, flights: DataFrame) -> DataFrame:
-    """Valid requests joined to their outbound (o_) and return (r_) flights."""
+    """Valid requests joined to their outbound (o_) and return (r_) flights.
+
+    A leg draws its seats from a pool, here its flight.
+    """
     cols = ["flight_id", "status", "departure_time", "available_seats", "economy_price",
             "business_price", "first_price", "airline_id"]
     o = flights.select(*[F.col(c).alias(f"o_{c}") for c in cols])
     r = flights.select(*[F.col(c).alias(f"r_{c}") for c in cols])
     j = (valid.join(o, valid["outbound_flight_id"] == o["o_flight_id"], "left")
          .join(r, valid["return_flight_id"] == r["r_flight_id"], "left"))
+    return leg_terms(j.withColumns({"o_pool": F.col("o_flight_id"), "r_pool": F.col("r_flight_id")}))
+
+
+def leg_terms(j: DataFrame) -> DataFrame:
+    """Fares of both legs, and what is missing for them."""
     has_ret = F.col("return_flight_id").isNotNull()
     missing = F.col("o_flight_id").isNull() | (has_ret & F.col("r_flight_id").isNull())
     o_fare, r_fare = _fare(F.col("class_type"), "o_"), _fare(F.col("class_type"), "r_")
@@ -179,10 +187,10 @@ def settle_in_rounds(contended: DataFrame) -> DataFrame:
     is left. Returns (request_id, accepted).
     """
     legs = (contended.where("o_contended").select(
-        *ORDER, "passengers", F.col("o_flight_id").alias("flight_id"),
+        *ORDER, "passengers", F.col("o_pool").alias("pool"),
         F.col("o_available_seats").cast("long").alias("opening"))
         .unionByName(contended.where("r_contended").select(
-            *ORDER, "passengers", F.col("r_flight_id").alias("flight_id"),
+            *ORDER, "passengers", F.col("r_pool").alias("pool"),
             F.col("r_available_seats").cast("long").alias("opening")))).checkpoint()
     status = contended.select("request_id", F.lit("U").alias("st")).checkpoint()
     while True:
@@ -190,7 +198,7 @@ def settle_in_rounds(contended: DataFrame) -> DataFrame:
         n = F.col("passengers").cast("long")
         x = (x.withColumn("pess", F.when(F.col("st") != "R", n).otherwise(F.lit(0).cast("long")))
              .withColumn("opt", F.when(F.col("st") == "A", n).otherwise(F.lit(0).cast("long"))))
-        x = chunked_sums(x, "flight_id", ORDER, ["pess", "opt"], F.to_date("requested_at"))
+        x = chunked_sums(x, "pool", ORDER, ["pess", "opt"], F.to_date("requested_at"))
         lo = F.col("opening") - (F.col("pess_sum") - F.col("pess"))
         hi = F.col("opening") - (F.col("opt_sum") - F.col("opt"))
         verdict = x.where(F.col("st") == "U").groupBy("request_id").agg(
@@ -203,28 +211,42 @@ def settle_in_rounds(contended: DataFrame) -> DataFrame:
             return status.select("request_id", (F.col("st") == "A").alias("accepted"))
 
 
+def seats_taken(accepted: DataFrame) -> DataFrame:
+    """One row per leg of the accepted requests: its pool, flight and party."""
+    legs = [accepted.select(F.col(f"{p}_pool").alias("pool"), F.col(f"{p}_flight_id").alias("flight_id"), *ORDER, "passengers", "has_ret") for p in "or"]
+    return legs[0].unionByName(legs[1].where("has_ret")).drop("has_ret")
+
+
 def admit(valid: DataFrame, flights: DataFrame) -> DataFrame:
     """Accept or refuse each valid request against the seats left at its turn.
 
     Returns request_id, outcome, seats_after_outbound plus the legs, fares and
     party size used by later steps.
     """
-    checkpoint_dir(valid.sparkSession)
-    j = with_legs(valid, flights)
+    return admit_legs(with_legs(valid, flights))
+
+
+def admit_legs(j: DataFrame) -> DataFrame:
+    """Accept or refuse requests whose legs are known (see with_legs and admit).
+
+    A leg's available_seats are those of its pool at the request's turn, were no
+    other request of the batch accepted. They may grow from one request to the
+    next, as when seats are returned, but never shrink within a pool.
+    """
+    checkpoint_dir(j.sparkSession)
     candidate = (~F.col("missing") & ~_departed("o_")
                  & ~(F.col("has_ret") & _departed("r_")) & ~F.col("no_class"))
     j = j.withColumn("candidate", candidate).checkpoint()
     cand = j.where("candidate")
-    # Demand per flight over all candidates; a flight whose demand fits never refuses.
-    demand = (cand.select(F.col("o_flight_id").alias("flight_id"), "passengers")
-              .unionByName(cand.where("has_ret").select(F.col("r_flight_id").alias("flight_id"),
-                                                        "passengers"))
-              .groupBy("flight_id").agg(F.sum("passengers").alias("demand")))
-    tight = (demand.join(flights.select("flight_id", "available_seats"), "flight_id")
-             .where(F.col("demand") > F.col("available_seats")).select("flight_id"))
-    tight_o = tight.select(F.col("flight_id").alias("o_flight_id"), F.lit(True).alias("o_contended"))
-    tight_r = tight.select(F.col("flight_id").alias("r_flight_id"), F.lit(True).alias("r_contended"))
-    c = (cand.join(tight_o, "o_flight_id", "left").join(tight_r, "r_flight_id", "left")
+    # Demand per pool over all candidates; a pool whose demand fits never refuses.
+    asked = (cand.select(F.col("o_pool").alias("pool"), "passengers", F.col("o_available_seats").alias("seats"))
+             .unionByName(cand.where("has_ret").select(F.col("r_pool").alias("pool"), "passengers",
+                                                       F.col("r_available_seats").alias("seats"))))
+    tight = (asked.groupBy("pool").agg(F.sum("passengers").alias("demand"), F.min("seats").alias("seats"))
+             .where(F.col("demand") > F.col("seats")).select("pool"))
+    tight_o = tight.select(F.col("pool").alias("o_pool"), F.lit(True).alias("o_contended"))
+    tight_r = tight.select(F.col("pool").alias("r_pool"), F.lit(True).alias("r_contended"))
+    c = (cand.join(tight_o, "o_pool", "left").join(tight_r, "r_pool", "left")
          .withColumn("o_contended", F.coalesce("o_contended", F.lit(False)))
          .withColumn("r_contended", F.coalesce("r_contended", F.lit(False)) & F.col("has_ret")))
     contended = c.where(F.col("o_contended") | F.col("r_contended")).checkpoint()
@@ -233,25 +255,23 @@ def admit(valid: DataFrame, flights: DataFrame) -> DataFrame:
         "accepted", F.lit(True))
     j = j.join(accepted, "request_id", "left").withColumn(
         "accepted", F.coalesce("accepted", F.lit(False))).checkpoint()
-    # Seats before each request = opening minus accepted demand strictly earlier on that flight.
-    takes = (j.where("accepted").select(F.col("o_flight_id").alias("flight_id"), *ORDER, "passengers")
-             .unionByName(j.where(F.col("accepted") & F.col("has_ret")).select(
-                 F.col("r_flight_id").alias("flight_id"), *ORDER, "passengers")))
+    # Seats before each request = opening minus accepted demand strictly earlier on that pool.
+    takes = seats_taken(j.where("accepted"))
     probes = (j.where(F.col("o_flight_id").isNotNull()).select(
-        F.col("o_flight_id").alias("flight_id"), *ORDER, F.lit("o").alias("leg"))
+        F.col("o_pool").alias("pool"), *ORDER, F.lit("o").alias("leg"))
         .unionByName(j.where(F.col("r_flight_id").isNotNull()).select(
-            F.col("r_flight_id").alias("flight_id"), *ORDER, F.lit("r").alias("leg"))))
-    events = (takes.select("flight_id", *ORDER, F.col("passengers").cast("long").alias("take"),
+            F.col("r_pool").alias("pool"), *ORDER, F.lit("r").alias("leg"))))
+    events = (takes.select("pool", *ORDER, F.col("passengers").cast("long").alias("take"),
                            F.lit(None).cast("string").alias("leg"))
-              .unionByName(probes.select("flight_id", *ORDER, F.lit(0).cast("long").alias("take"),
+              .unionByName(probes.select("pool", *ORDER, F.lit(0).cast("long").alias("take"),
                                          "leg")))
-    # Running sum per flight in request order, chunked by request day so a hot
+    # Running sum per pool in request order, chunked by request day so a hot
     # flight spreads over many window partitions; a probe sorts before its own take.
     events = events.withColumn("_tie", F.col("take"))
-    run = chunked_prefix(events, "flight_id", [*ORDER, "_tie"], "take",
+    run = chunked_prefix(events, "pool", [*ORDER, "_tie"], "take",
                          chunk_col=F.to_date("requested_at"))
     before = run.where(F.col("leg").isNotNull()).select(
-        "flight_id", "request_id", "leg", F.col("csum").alias("taken"))
+        "request_id", "leg", F.col("csum").alias("taken"))
     ob = before.where("leg = 'o'").select("request_id", F.col("taken").alias("o_taken"))
     rb = before.where("leg = 'r'").select("request_id", F.col("taken").alias("r_taken"))
     j = j.join(ob, "request_id", "left").join(rb, "request_id", "left")
