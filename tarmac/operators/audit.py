@@ -23,7 +23,7 @@ def _json_value(column: str, kind: T.DataType) -> Column:
     """A value as JSON text: times in UTC to the microsecond, decimals as numbers, null as null."""
     value = F.col(column)
     if isinstance(kind, T.TimestampType):
-        value = F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        value = F.date_format(F.to_utc_timestamp(value, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     elif isinstance(kind, T.DateType):
         value = F.date_format(value, "yyyy-MM-dd")
     text = F.to_json(F.struct(value.alias("v")), {"ignoreNullFields": "false"})

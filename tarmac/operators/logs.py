@@ -165,6 +165,15 @@ def login_audit(requests: DataFrame, staff: DataFrame) -> DataFrame:
                            F.coalesce(F.col("last_ok"), F.col("prev_login"))).alias("last_login_at"))
 
 
+def login_events(requests: DataFrame, staff: DataFrame) -> DataFrame:
+    """An audited change of its account for every well-formed login attempt."""
+    event = F.when(F.col("result") == "SUCCESS", "login_success").otherwise("login_failed")
+    return classify_logins(requests, staff).where("result <> 'INVALID_REQUEST'").select(
+        "request_id", F.lit("users").alias("table_name"), F.coalesce("user_id", F.lit(0)).cast("long").alias("record_id"),
+        F.lit("UPDATE").alias("action"), "user_id", F.lit(None).cast("string").alias("old_data"),
+        F.to_json(F.struct(event.alias("event"), "username")).alias("new_data"))
+
+
 def login_audit_rows(requests: DataFrame, staff: DataFrame) -> DataFrame:
     """Audit rows: login_success or login_failed with username, client and agent."""
     j = classify_logins(requests, staff)

@@ -108,6 +108,13 @@ _COLUMNS: dict[str, list[tuple[str, str, bool, object]]] = {
         ("user_agent", "string", True, None), ("user_id", "long", True, None),
         ("kind", "string", False, None), ("body", "string", True, None),
         ("response_body", "string", True, None)],
+    "audit_log": [
+        ("audit_id", "long", False, None), ("request_id", "long", True, None),
+        ("table_name", "string", False, None), ("record_id", "long", False, None),
+        ("action", "string", False, None), ("user_id", "long", True, None),
+        ("old_data", "string", True, None), ("new_data", "string", True, None),
+        ("ip_address", "string", True, None), ("user_agent", "string", True, None),
+        ("created_at", "ts", False, None)],
     "conversations": [
         ("conv_id", "long", False, None), ("turn", "long", True, None),
         ("role", "string", True, None), ("text", "string", True, None)],
