@@ -34,9 +34,9 @@ def from_units(c: Column, scale: int, precision: int) -> Column:
 
 
 def floor_div(a: Column, b: Column) -> Column:
-    """Exact floor(a / b) for a >= 0 and b > 0 (no rounding of an inexact quotient)."""
+    """Exact floor(a / b) for b > 0 (no rounding of an inexact quotient)."""
     a, b = wide(a), wide(b)
-    return ((a - a % b) / b).cast(WIDE)
+    return ((a - F.pmod(a, b)) / b).cast(WIDE)
 
 
 def div_half_up(a: Column, b: Column) -> Column:

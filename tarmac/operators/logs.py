@@ -24,25 +24,19 @@ SECRET_MEMBERS = ("authorization", "password", "passport_no", "register_no")
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
 
-def _strip(node, names: frozenset) -> tuple[object, int]:
-    """Copy of a parsed JSON value without members named in `names`, and how many went."""
-    if isinstance(node, dict):
-        out, gone = {}, 0
-        for k, val in node.items():
-            if k in names:
+def _strip(doc: object, names: frozenset) -> int:
+    """Take members named in `names` out of a parsed JSON value, and count them."""
+    gone, left = 0, [doc]
+    while left:
+        node = left.pop()
+        if isinstance(node, dict):
+            for k in [k for k in node if k in names]:
+                del node[k]
                 gone += 1
-                continue
-            out[k], n = _strip(val, names)
-            gone += n
-        return out, gone
-    if isinstance(node, list):
-        items, gone = [], 0
-        for val in node:
-            v2, n = _strip(val, names)
-            items.append(v2)
-            gone += n
-        return items, gone
-    return node, 0
+            left.extend(node.values())
+        elif isinstance(node, list):
+            left.extend(node)
+    return gone
 
 
 def _redact_batch(bodies: pd.Series) -> pd.DataFrame:
@@ -55,14 +49,14 @@ def _redact_batch(bodies: pd.Series) -> pd.DataFrame:
             continue
         try:
             doc = json.loads(b)
-            clean, gone = _strip(doc, names)
-            text = json.dumps(clean, ensure_ascii=False)
-        except (ValueError, RecursionError):  # unreadable, or nested beyond any real body: share nothing
+            gone = _strip(doc, names)
+            text = json.dumps(doc, ensure_ascii=False)
+        except (ValueError, RecursionError):  # unreadable, or nested deeper than the parser goes: share nothing
             texts.append(None)
             counts.append(0)
             continue
         # half of a surrogate pair has no UTF-8 form, so such a text keeps its escapes
-        texts.append(text if text.isascii() or not _SURROGATE.search(text) else json.dumps(clean))
+        texts.append(text if text.isascii() or not _SURROGATE.search(text) else json.dumps(doc))
         counts.append(gone)
     return pd.DataFrame({"body_redacted": texts, "removed": counts})
 

@@ -132,8 +132,9 @@ def _carrier_shares(payments: DataFrame, tickets: DataFrame, flights: DataFrame,
     totals = per_carrier.groupBy("booking_id").agg(F.sum("carrier_price").alias("price_sum"))
     paid = payments.groupBy(*keys).agg(F.sum("amount").alias("paid"))
     j = (paid.join(totals, "booking_id").join(per_carrier, "booking_id"))
-    s = money.cents("price_sum")
-    num = money.cents("paid") * money.cents("carrier_price")
+    sign = F.when(F.col("price_sum") < 0, -1).otherwise(1)  # a negative price sum splits like any other
+    s = money.cents("price_sum") * sign
+    num = money.cents("paid") * money.cents("carrier_price") * sign
     q = F.when(s > 0, money.floor_div(num, s)).otherwise(F.lit(0).cast(money.WIDE))
     rem = F.when(s > 0, num - q * s).otherwise(F.lit(0).cast(money.WIDE))
     scaled = rem * _FRAC

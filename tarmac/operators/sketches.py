@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from tarmac.operators.common import small
 
 
-def heavy_client_ips(log: DataFrame, share: float = 0.01, rsd: float = 0.005) -> DataFrame:
+def heavy_client_ips(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Clients sending at least `share` of all distinct requests, with their share.
 
     Raw per-client counts (with repeated deliveries) come from a map-side
     partial aggregate and over-estimate the true count, so every client that
     can reach the threshold survives a slightly lowered cut. Only those few
     candidates (at most about 1/share of them) are de-duplicated exactly. The
-    total of distinct requests comes from one HyperLogLog sketch (a single
-    number brought to the driver). The candidate list is broadcast: it holds
+    total of distinct requests is exact too. The candidate list is broadcast: it holds
     at most about 1/share clients, whatever the size of the log.
     """
-    total = log.agg(F.approx_count_distinct("request_id", rsd).alias("t")).first()["t"] or 0
+    total = log.select("request_id").distinct().count()
     raw = log.groupBy("client_ip").agg(F.count(F.lit(1)).alias("raw"))
-    cut = share * (1 - 4 * rsd) * 0.9 * total
+    cut = share * 0.9 * total
     cands = raw.where(F.col("raw") >= cut).select("client_ip")
     rows = log.select("client_ip", "request_id").join(F.broadcast(cands), "client_ip", "left_semi")
     exact = rows.dropDuplicates(["request_id"]).groupBy("client_ip").agg(

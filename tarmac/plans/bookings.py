@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import json as J
 from tarmac.operators import bookings as B
-from tarmac.operators import merge
 from tarmac.sources.requests import request_log
 from tarmac.sources.tables import read_table
 
@@ -38,23 +37,7 @@ def admit_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return admitted(spark, data_dir).select("request_id", "outcome", "seats_after_outbound")
 
 
-def match_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = read_table(spark, data_dir, "customers")
-    m = B.match_customers(_validated(spark, data_dir), customers,
-                          merge.current_max(customers, "customer_id"))
-    return m.select("request_id", "matched_id", "created", "email_set", "customer_id")
-
-
 def assign_booking_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     req = request_log(spark, data_dir, ["booking_create"]).where(J.parse("body").isNotNull())
     codes = B.assign_booking_codes(req.select("request_id"), read_table(spark, data_dir, "bookings"))
     return codes.select("request_id", F.col("code").alias("booking_code"))
-
-
-def issue_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = admitted(spark, data_dir).where(F.col("outcome") == "ACCEPTED")
-    rows = B.ticket_rows(a)
-    t = B.number_tickets(rows, read_table(spark, data_dir, "airlines"),
-                         read_table(spark, data_dir, "tickets"))
-    return t.select("request_id", "passenger_no", "leg", "flight_id", "price", "baggage_kg",
-                    "status", "passenger_type", "passport_no", "ticket_number")

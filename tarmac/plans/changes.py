@@ -15,6 +15,7 @@ from tarmac.functions import json as J
 from tarmac.functions.text import trim_all
 from tarmac.operators import changes as C
 from tarmac.operators import merge
+from tarmac.operators.common import settled
 from tarmac.session import scratch_path
 from tarmac.sources.requests import request_log
 from tarmac.sources.tables import read_table, table_path, write_table
@@ -109,19 +110,33 @@ def delete_bookings_cascade(spark: SparkSession, data_dir: str,
 
 def insert_missing_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None
                            ) -> DataFrame:
-    """Requested new flights whose (number, departure) is new and whose carrier exists."""
+    """Requested new flights whose (number, departure) is new and whose carrier exists.
+
+    The new flights table holds them with what their requests say; an arrival or
+    duration left out follows from the other, and missing fares and seats are 0.
+    """
     req = request_log(spark, data_dir, ["flight_create"])
     v = F.col("v")
     rows = req.where(J.is_string(v, "$.flight_number")).select(
         "request_id", "requested_at", trim_all(J.string(v, "$.flight_number")).alias("flight_number"),
         C._instant(v, "$.departure_time").alias("departure_time"),
-        C._whole(v, "$.airline_id").alias("airline_id")).where(F.col("departure_time").isNotNull())
+        C._whole(v, "$.airline_id").alias("airline_id"), F.struct(
+            *(e.alias(k) for k, e in C.flight_change_fields(v).items() if k not in ("flight_id", "flight_number", "departure_time", "airline_id"))).alias("more")
+    ).where(F.col("departure_time").isNotNull())
     flights, airlines = _t(spark, data_dir, "flights", "airlines")
     added = merge.insert_missing(flights, rows, ["flight_number", "departure_time"], C.ORDER,
                                  airlines, ["airline_id"])
-    added = added.select("request_id", "flight_number", "departure_time", "airline_id")
-    write_versions(spark, {"added": added}, "insert-flights", out_dir)
-    return added
+    added = settled(merge.assign_ids(added, C.ORDER, merge.current_max(flights, "flight_id"), "flight_id"), "added-flights")
+    kinds = {f.name: f.dataType for f in flights.schema.fields}
+    minutes = F.coalesce("more.duration_minutes", F.timestamp_diff("MINUTE", F.col("departure_time"), F.col("more.arrival_time")), F.lit(0))
+    filled = {"duration_minutes": minutes, "arrival_time": F.coalesce("more.arrival_time", F.col("departure_time") + F.make_dt_interval(mins=minutes)),
+              "economy_price": F.coalesce("more.economy_price", F.lit(0)), "available_seats": F.coalesce("more.available_seats", F.lit(0)),
+              "status": F.coalesce("more.status", F.lit("scheduled")), "created_at": F.col("requested_at"), "updated_at": F.col("requested_at")}
+    given = {c: F.col(c) for c in ("flight_id", "flight_number", "departure_time", "airline_id")}
+    others = {c: F.col(f"more.{c}") for c in flights.columns if c not in {*given, *filled}}
+    new = added.select(*(value.cast(kinds[c]).alias(c) for c, value in (given | filled | others).items()))
+    write_versions(spark, {"flights": flights.unionByName(new)}, "insert-flights", out_dir)
+    return added.select("request_id", "flight_number", "departure_time", "airline_id")
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

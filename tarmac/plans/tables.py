@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import documents as Doc
 from tarmac.operators import schedule as Sch
+from tarmac.operators.common import settled
+from tarmac.plans.changes import write_versions
 from tarmac.sources.requests import request_log
 from tarmac.sources.tables import read_table
 
@@ -27,9 +30,14 @@ def expand_schedule(spark: SparkSession, data_dir: str, start: str = "2026-05-20
 
 
 def seed_flight_schedule(spark: SparkSession, data_dir: str, start: str = "2027-06-01",
-                         end: str = "2027-09-30") -> DataFrame:
+                         end: str = "2027-09-30", out_dir: str | None = None) -> DataFrame:
+    """Flights that the schedule adds to the stored ones; writes the new flights table."""
     (f,) = _t(spark, data_dir, "flights")
-    return Sch.seed_flight_schedule(f, start, end)
+    added = settled(Sch.seed_flight_schedule(f, start, end), "scheduled-flights")
+    now = F.current_timestamp()
+    rows = added.withColumns({"created_at": now, "updated_at": now})
+    write_versions(spark, {"flights": f.unionByName(rows, allowMissingColumns=True)}, "seed-flights", out_dir)
+    return added
 
 
 def first_departure_by_booking(spark: SparkSession, data_dir: str) -> DataFrame:
