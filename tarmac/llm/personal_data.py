@@ -103,7 +103,7 @@ def disclosing_words(found: DataFrame, text_col: str = "text", near: int = 60, p
     if pairs.isEmpty():
         return pairs.select("word", F.lit(0.0).alias("share"), F.lit(0.0).alias("bits"))
     chosen = pairs.select("word").distinct()
-    held = found.select(F.explode(F.array_distinct(_words(text))).alias("word")).join(chosen, "word", "left_semi").groupBy("word").agg(F.count("*").alias("all"))
+    held = found.select(F.explode(F.array_distinct(_words(text))).alias("word")).groupBy("word").agg(F.count("*").alias("all")).join(chosen, "word", "left_semi")
     share = F.col("both") / F.greatest("all", "both")
     return (pairs.join(held, "word").withColumn("share", share).withColumn("bits", F.log2(share * found.count() / F.col("holders")))
             .where((F.col("share") >= least_share) & (F.col("bits") >= least_bits))
