@@ -10,6 +10,7 @@ import duckdb
 
 from tarmac.plans import bookings as booking_jobs
 from tarmac.plans import changes as change_jobs
+from tarmac.plans import lifecycle
 from tarmac.sources.tables import read_table
 
 
@@ -57,7 +58,7 @@ def test_fares_and_tickets(spark, data_dir):
     assert got == exp
     outcome = {x.request_id: x.outcome for x in booking_jobs.admit_bookings(spark, data_dir).collect()}
     accepted = [r for r in valid if outcome[r.request_id] == "ACCEPTED"]
-    tickets = booking_jobs.issue_tickets(spark, data_dir).collect()
+    tickets = lifecycle.issue_tickets(spark, data_dir).collect()
     assert len(tickets) == sum(r.passengers * (2 if r.return_flight_id is not None else 1) for r in accepted)
     top = defaultdict(lambda: -1)
     for t in read_table(spark, data_dir, "tickets").collect():
