@@ -1,9 +1,9 @@
 """Find and remove personal data, and the words that give it away.
 
-Addresses and numbers are found by their format. Words that stand near them in
-several different places are then weighed by what they disclose: if most
-documents that hold a word also hold one certain address or number, reading the
-word is nearly as good as reading the address itself. Such words, often names,
+Addresses and numbers are found by their format. The words of documents that
+share one are then weighed by what they disclose: if most documents that hold a
+word also hold one certain address or number, reading the word is nearly as
+good as reading the address itself. Such words, often names,
 are removed too; words that only narrow it down are generalised.
 
 Everything is a DataFrame expression, so it runs inside Spark's own engine.
@@ -29,6 +29,7 @@ HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){12}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 MARK = "\x01"
 CHUNK = 256
+SHINGLE = 5
 
 SPAN = "struct<kind:string,start:bigint,end:bigint,value:string>"
 
@@ -77,35 +78,61 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 2)
+    return F.array_distinct(_all_words(text))
 
 
-def disclosing_words(found: DataFrame, text_col: str = "text", near: int = 60, places: int = 3,
+def _all_words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
+
+
+def _sketch(words: Column) -> Column:
+    """The smallest hash of a run of words, which two texts share as often as they share such runs."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))
+    return F.array_min(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE))))
+
+
+def disclosing_words(found: DataFrame, text_col: str = "text", places: int = 3,
                      least_share: float = 0.5, least_bits: float = 3.0) -> DataFrame:
-    """(word, share, bits) for words that disclose a protected value.
+    """(word, share, bits) for words that disclose a protected value, wherever in the text they stand.
 
     `share` is the part of the documents holding the word that also hold the
     value; `bits` is how much likelier the word makes it, against all
-    documents. A word counts from `places` different surroundings within
-    `near` characters of the value, so copies of one document prove nothing.
+    documents. The documents that hold both must amount to `places` different
+    texts: copies and near copies count about as one, so they prove nothing.
+
+    Values that the same documents hold are weighed as one, and only words
+    that mostly stand beside repeated values meet them, so neither a list of
+    addresses nor a common word multiplies rows.
     """
-    text = F.col(text_col)
-    spots = found.where(F.size("personal") > 0).withColumn("row", F.monotonically_increasing_id()).select(
-        "row", text_col, F.explode("personal").alias("p")).select(
-        "row", F.lower("p.value").alias("value"), F.concat_ws(
-            "  ", F.substring(text, F.greatest(F.col("p.start") - near, F.lit(0)).cast("int") + 1, F.least(F.col("p.start"), F.lit(near)).cast("int")),
-            F.substring(text, F.col("p.end").cast("int") + 1, F.lit(near))).alias("around"))
-    spots = settled(spots.select("row", "value", F.xxhash64("around").alias("place"), F.explode(F.array_distinct(_words(F.col("around")))).alias("word")),
-                    "words-near-personal-data")
-    both = spots.groupBy("word", "value").agg(F.countDistinct("place").alias("places"), F.countDistinct("row").alias("both")).where(F.col("places") >= places)
-    values = spots.groupBy("value").agg(F.countDistinct("row").alias("holders"))
-    pairs = settled(both.join(values, "value"), "word-value-pairs")
-    if pairs.isEmpty():
-        return pairs.select("word", F.lit(0.0).alias("share"), F.lit(0.0).alias("bits"))
-    chosen = pairs.select("word").distinct()
-    held = found.select(F.explode(F.array_distinct(_words(text))).alias("word")).groupBy("word").agg(F.count("*").alias("all")).join(chosen, "word", "left_semi")
-    share = F.col("both") / F.greatest("all", "both")
-    return (pairs.join(held, "word").withColumn("share", share).withColumn("bits", F.log2(share * found.count() / F.col("holders")))
+    docs = found.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"), "personal")
+    holdings = settled(docs.where(F.size("personal") > 0)
+                       .select("key", F.explode(F.array_distinct(F.transform("personal", lambda p: F.lower(p["value"])))).alias("value"))
+                       .groupBy("key", "value").agg(F.count("*").alias("n")), "personal-values")
+    total = docs.count()
+    repeated = (holdings.groupBy("value").agg(F.count("*").alias("texts"), F.sum("n").alias("holders"),
+                                              F.sum(F.col("key").cast("decimal(20,0)")).alias("keys"))
+                .where((F.col("texts") >= places) & (F.col("holders") * 2 ** least_bits <= total))
+                .select("value", "holders", F.xxhash64(F.col("keys").cast("string"), "holders").alias("held_by")))
+    carriers = settled(holdings.join(repeated, "value").groupBy("key")
+                       .agg(F.collect_set(F.struct("held_by", "holders")).alias("values")), "holders-of-repeated-values")
+    n = carriers.count()
+    if not n:
+        return found.sparkSession.createDataFrame([], "word string, share double, bits double")
+    bare = F.regexp_replace("text", FORMATS["email"], " ")  # an address does not disclose itself
+    bodies = evaluate_once(docs.select("text", "key").join(broadcast_if(carriers, n, 256), "key"), {"words": _all_words(bare)})
+    bodies = settled(bodies.select("values", _sketch(F.col("words")).alias("sketch"), F.array_distinct("words").alias("words")),
+                     "texts-with-repeated-values")
+    beside = bodies.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("beside")).where(F.col("beside") >= places)
+    everywhere = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("all"))
+    telling = settled(beside.join(everywhere, "word").where(F.col("beside") >= least_share * F.col("all")).select("word", "all"), "telling-words")
+    pairs = (bodies.select("values", "sketch", F.explode("words").alias("word")).join(broadcast_if(telling, telling.count()), "word")
+             .select("word", "all", "sketch", F.inline("values")).where(F.col("holders") >= least_share * F.col("all"))
+             .groupBy("word", "all", "held_by", "holders", "sketch").agg(F.count("*").alias("n"))
+             .groupBy("word", "all", "held_by", "holders")
+             .agg(F.sum("n").alias("both"), F.sum(F.col("n").cast("double") * F.col("n")).alias("alike")))
+    share = F.col("both") / F.col("all")
+    return (pairs.where(F.col("both").cast("double") * F.col("both") >= places * F.col("alike"))
+            .withColumn("share", share).withColumn("bits", F.log2(share * total / F.col("holders")))
             .where((F.col("share") >= least_share) & (F.col("bits") >= least_bits))
             .groupBy("word").agg(F.max("share").alias("share"), F.max("bits").alias("bits")))
 
@@ -128,14 +155,15 @@ def sanitise(docs: DataFrame, text_col: str = "text", removed_share: float = 0.9
     `[TERM]`, as addresses become `[EMAIL]` and so on. A null text stays null.
     Columns of these names are replaced.
     """
-    found = find_personal_data(docs.drop("sanitised"), text_col)
-    words = settled(disclosing_words(found, text_col), "disclosing-words")
-    text, n = F.col(text_col), words.count()
+    docs = docs.drop("personal", "sanitised")
+    found = find_personal_data(docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text")))
+    words = settled(disclosing_words(found), "disclosing-words")
+    text, n = F.col("text"), words.count()
     if n:
-        keyed = found.withColumn("_row", F.monotonically_increasing_id())
-        held = (keyed.select("_row", F.explode(F.array_distinct(_words(text))).alias("word")).join(broadcast_if(words, n), "word")
-                .groupBy("_row").agg(F.collect_list(F.when(F.col("share") >= removed_share, F.col("word"))).alias("names"),
-                                     F.collect_list("word").alias("words")))
+        held = settled(found.select(F.xxhash64("text").alias("key"), F.explode(_words(text)).alias("word")).join(broadcast_if(words, n), "word")
+                       .groupBy("key").agg(F.collect_set(F.when(F.col("share") >= removed_share, F.col("word"))).alias("names"),
+                                           F.collect_set("word").alias("words")), "texts-with-disclosing-words")
+        size = held.agg(F.count("*") + F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
         marked = F.split(F.regexp_replace(F.translate(text, MARK, "\x02"), F.concat(
             F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})")), F.lit(f"{MARK}$0{MARK}")), MARK)
         starts = _running(F.transform(marked, lambda p: F.length(p).cast("long")))
@@ -143,7 +171,7 @@ def sanitise(docs: DataFrame, text_col: str = "text", removed_share: float = 0.9
         terms = F.transform(pairs, lambda x: F.struct(
             F.when(F.array_contains("names", F.lower(x["p"])), "name").otherwise("term").alias("kind"), x["s"].alias("start"),
             (x["s"] + F.length(x["p"])).alias("end"), x["p"].alias("value")))
-        found = evaluate_once(keyed.join(held, "_row", "left"), {"_terms": F.when(F.col("words").isNotNull(), terms)})
-        found = (found.withColumn("personal", F.concat("personal", F.coalesce("_terms", F.array().cast(f"array<{SPAN}>"))))
-                 .drop("_row", "_terms", "names", "words"))
-    return found.withColumn("sanitised", _cut(text, F.col("personal")))
+        found = evaluate_once(found.withColumn("key", F.xxhash64("text")).join(broadcast_if(held, size), "key", "left"),
+                              {"terms": F.when(F.col("words").isNotNull(), terms)})
+        found = found.withColumn("personal", F.concat("personal", F.coalesce("terms", F.array().cast(f"array<{SPAN}>"))))
+    return found.select("document.*", "personal", _cut(text, F.col("personal")).alias("sanitised"))
