@@ -76,7 +76,9 @@ def _log_frequencies(rows: list, languages: list[str]) -> tuple[list[str], np.nd
     counts = np.full((len(terms), len(languages)), 0.5)
     for r in rows:
         counts[terms[r.word], languages.index(r.lang)] += r.n
-    scores = np.log(counts / counts.sum(axis=0, keepdims=True)) if len(terms) else counts
+    if not len(terms):
+        return [], counts.astype(np.float32)
+    scores = np.log(counts / counts.sum(axis=0, keepdims=True))
     return list(terms), (scores - scores.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
@@ -111,16 +113,16 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 class _Scores(dict):
     """Row numbers of words in a growing score table; unseen words are scored when first met."""
 
-    def __init__(self, model: LanguageModel):
-        super().__init__(zip(model.words, range(len(model.words)), strict=True))
-        self.model, self.used = model, len(model.words)
-        self.table = np.concatenate([model.word_scores, np.zeros((1024, len(model.languages)), np.float32)])
+    def __init__(self, words: list[str], word_scores: np.ndarray, grams: dict[str, np.ndarray]):
+        super().__init__(zip(words, range(len(words)), strict=True))
+        self.grams, self.used = grams, len(words)
+        self.table = np.concatenate([word_scores, np.zeros((1024, word_scores.shape[1]), np.float32)])
 
     def __missing__(self, word: str) -> int:
         if self.used == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
         for size in range(min(LONGEST, len(word) + 2), 0, -1):
-            known = [self.model.grams[g] for g in _grams(word, size) if g in self.model.grams]
+            known = [self.grams[g] for g in _grams(word, size) if g in self.grams]
             if known:
                 self.table[self.used] = np.mean(known, axis=0)
                 break
@@ -130,14 +132,14 @@ class _Scores(dict):
 
 
 def _predict(model, text_at: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    model, scores = model.value, None
+    (languages, *known), scores = model.value, None
     for batch in batches:
         names, values = [], []
         for text in batch.column(text_at).to_pylist():
             if scores is None or scores.used > 2_000_000:
-                scores = _Scores(model)  # forget unseen words now and then, to bound memory
+                scores = _Scores(*known)  # forget unseen words now and then, to bound memory
             words = Counter(WORD.findall(text.lower())) if text else {}
-            if not model.languages or not any(c.isalpha() for w in words for c in w):
+            if not languages or not any(c.isalpha() for w in words for c in w):
                 names.append(UNKNOWN)
                 values.append(0.0)
                 continue
@@ -145,7 +147,7 @@ def _predict(model, text_at: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             total = np.fromiter(words.values(), np.float64, len(words)) @ scores.table[rows]
             odds = np.exp(total - total.max())
             best = int(odds.argmax())
-            names.append(model.languages[best])
+            names.append(languages[best])
             values.append(float(odds[best] / odds.sum()))
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(values, pa.float64())],
                                          [*batch.schema.names, "lang_pred", "score"])
@@ -158,6 +160,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     text when no language was learned. Columns of these names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # plain values, as executors may lack this package and its classes
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.words, model.word_scores, model.grams))
     return docs.mapInArrow(partial(_predict, shared, docs.columns.index(text_col)),
                            extended(docs, "lang_pred string, score double"))
