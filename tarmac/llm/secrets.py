@@ -71,6 +71,29 @@ def _near_words(text: str, reach: int) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+class _Covered:
+    """Stretches of a text that spans cover, apart and in order, so that each look-up is a binary search."""
+
+    def __init__(self, found: list[tuple[str, int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, start, end in sorted(found, key=lambda s: s[1]):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def add(self, start: int, end: int) -> None:
+        k = bisect_right(self.starts, start)
+        self.starts.insert(k, start)
+        self.ends.insert(k, end)
+
+    def free(self, start: int, end: int) -> bool:
+        k = bisect_right(self.ends, start)
+        return k == len(self.ends) or end <= self.starts[k]
+
+
 def spans(text: str, reach: int, least: float) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start; offsets are code points, end exclusive."""
     low, found = text.lower(), []
@@ -81,13 +104,17 @@ def spans(text: str, reach: int, least: float) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
     if sensitive:
-        for block in KEY_BLOCK.finditer(text):
-            found += [("novel", *m.span(1)) for m in KEY_LINE.finditer(text, *block.span(1))
-                      if all(m.end(1) <= s or e <= m.start(1) for _, s, e in found)]
+        covered = _Covered(found)
+        lines = [m.span(1) for block in KEY_BLOCK.finditer(text) for m in KEY_LINE.finditer(text, *block.span(1))]
+        for start, end in lines:
+            if covered.free(start, end):
+                covered.add(start, end)
+                found.append(("novel", start, end))
         for start, end in _near_words(text, reach):
             own = text[start:end]
             mixed = any(c.isdigit() for c in own) and any(c.isalpha() for c in own)
-            if mixed and all(end <= s or e <= start for _, s, e in found) and novelty(text, start, end) >= least:
+            if mixed and covered.free(start, end) and novelty(text, start, end) >= least:
+                covered.add(start, end)
                 found.append(("novel", start, end))
     order = {"assign": 0, "access": 1, "hex": 2, "novel": 3}
     return sorted(found, key=lambda s: (s[1], order[s[0]]))
