@@ -77,8 +77,9 @@ def _postings(width: int, threshold: Fraction, frequent, batches: Iterator[pa.Re
     """(shingle, node, size, pos, matches) for the prefix of every set.
 
     `matches` is the number of shared prefix shingles that the document asks
-    for. It is the one with the least estimated cost: postings read for the
-    prefix, plus the candidates that would remain to be verified.
+    for, and each one more lengthens its prefix by a shingle. It is the one
+    with the least estimated cost: postings read for the prefix, plus the
+    candidates that would remain to be verified.
     """
     table, (shingles, counts), seen = byte_table(WHITE_SPACE), frequent.value, set()
     out: list[tuple[np.ndarray, int, int, int]] = []
@@ -110,8 +111,9 @@ def _postings(width: int, threshold: Fraction, frequent, batches: Iterator[pa.Re
                 costs = [others[min(longest, base + m - 1) - 1] * (1 + VERIFYING / m) + m
                          for m in range(1, longest - base + 2)]
                 matches = 1 + int(np.argmin(costs))
-            out.append((s[order], node, len(s), matches))
-            waiting += longest
+            prefix = order[:base + matches - 1]
+            out.append((s[prefix], node, len(s), matches))
+            waiting += len(prefix)
             if waiting >= SENT_TOGETHER:
                 yield prefixes()
                 out, waiting = [], 0
@@ -264,7 +266,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = (a.join(b, "shingle").where("component <> component_b AND (component_b = main OR node < node_b)")
              .where(_fits("size", "pos", "size_b", "pos_b", threshold))
              .select(F.least("node", "node_b").alias("node"), F.greatest("node", "node_b").alias("head"),
-                     F.greatest("matches", "matches_b").alias("asked")).distinct())
+                     F.least("matches", "matches_b").alias("asked")).distinct())
     prefixes = placed.groupBy("node").agg(F.collect_set("shingle").alias("prefix"))
     both = (pairs.join(prefixes, "node").join(prefixes.toDF("head", "other"), "head")
             .where(F.size(F.array_intersect("prefix", "other")) >= F.col("asked")).select("node", "head"))
