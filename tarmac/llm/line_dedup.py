@@ -135,7 +135,10 @@ def _holds_near(signatures: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, cluster, letters): lines of one block value chained by near signatures; lone lines are left out."""
+    """(node, cluster, letters): lines of one block value chained by near signatures; lone lines are left out.
+
+    A cluster is named by its members, so lines that meet in several blocks form one cluster.
+    """
     held = None
 
     def clusters(rows: np.ndarray) -> np.ndarray:
@@ -148,7 +151,9 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     lead[np.isin(lead, near)] = near[0]
         values, at, sizes = np.unique(lead, return_inverse=True, return_counts=True)
         keep = sizes[at] > 1
-        return np.stack([rows[1, keep], rows[1, lead[keep]] ^ rows[0, keep], rows[4, keep]])
+        names = np.zeros(len(values), np.uint64)
+        np.add.at(names, at, mix(rows[1].view(np.uint64)))
+        return np.stack([rows[1, keep], (names[at] ^ rows[4].view(np.uint64)).view(np.int64)[keep], rows[4, keep]])
 
     for batch in [*batches, None]:
         rows = np.stack([np.asarray(c) for c in batch.columns]) if batch is not None else np.zeros((5, 0), np.int64)
@@ -203,6 +208,25 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     return 1 - distance / longest
 
 
+def similar_enough(a: str, b: str, least: float) -> bool:
+    """Whether the edit similarity is at least `least`.
+
+    Two bounds settle most pairs without the table. Words replaced in place
+    cost no more than their lengths; and as one edit breaks at most three runs
+    of three letters, a third of the runs that only one text has cost no less.
+    """
+    longest = max(len(a), len(b), 1)
+    old, new = a.split(" "), b.split(" ")
+    if len(old) == len(new):
+        replaced = sum(max(len(x), len(y)) for x, y in zip(old, new, strict=True) if x != y)
+        if 1 - replaced / longest >= least:
+            return True
+    runs = {a[i:i + 3] for i in range(len(a) - 2)}
+    if len(runs.difference(b[i:i + 3] for i in range(len(b) - 2))) > 3 * ((1 - least) * longest + 1e-6):
+        return False
+    return edit_similarity(a, b, least) >= least
+
+
 def _similar(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that join the similar lines of each group; lines already joined are not compared again."""
     key, nodes, texts, signatures, lead, links = None, [], [], [], [], []
@@ -214,7 +238,7 @@ def _similar(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             if nodes:
                 old = np.array(signatures, dtype=np.int64).T.view(np.uint64)
                 for k in np.flatnonzero(_near(np.array([[high], [low]], dtype=np.int64).view(np.uint64), old)[0]):
-                    if lead[k] != own and edit_similarity(text, texts[k], least) >= least:
+                    if lead[k] != own and similar_enough(text, texts[k], least):
                         links.append((node, nodes[k]))
                         joined = lead[k]
                         lead = [own if x == joined else x for x in lead]
@@ -249,7 +273,7 @@ def _fuzzy_links(rows: DataFrame, distinct: DataFrame, least: float) -> DataFram
     apart = F.transform(blocks, lambda b: b + (F.shiftleft("letters", 32)))
     met = settled(signed.select(F.explode(F.concat(apart, "rests")).alias("block"), "node", "high", "low", "letters")
                   .repartition("block").sortWithinPartitions("block", "node")
-                  .mapInArrow(_meetings, "node long, cluster long, letters long"), "line-meetings")
+                  .mapInArrow(_meetings, "node long, cluster long, letters long").distinct(), "line-meetings")
     wanted = settled(met.select("node").distinct().join(distinct, "node").groupBy("first.doc_id")
                      .agg(F.collect_list(F.struct("first.line", "node")).alias("wanted")), "wanted-lines")
     asked = wanted.agg(F.coalesce(F.sum(F.size("wanted")), F.lit(0))).first()[0]

@@ -11,6 +11,7 @@ import sys
 from itertools import combinations
 from pathlib import Path
 
+from tarmac.llm.line_dedup import edit_similarity, similar_enough
 from tarmac.llm.ngram_join import similar_documents
 from tarmac.llm.personal_data import sanitise
 from tarmac.llm.secrets import spans
@@ -101,3 +102,19 @@ def test_similar_documents_equal_all_pairs_with_frequent_shingles(spark):
     got = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
     assert 1 < len(set(group)) < len(group)
+
+
+def test_bounds_agree_with_the_edit_distance():
+    r, seen = random.Random(5), set()
+    for _ in range(3000):
+        words = _text(r, r.choice([0, 1, 3, 10, 25])).split()
+        other = list(words)
+        for _ in range(r.randrange(6)):
+            if other:
+                k = r.randrange(len(other))
+                other[k:k + 1] = r.choice([[], [r.choice(WORDS)], [other[k], "x"], [other[k][1:]]])
+        a, b = " ".join(words), " ".join(other)
+        enough = edit_similarity(a, b) >= 0.85
+        assert similar_enough(a, b, 0.85) == enough and similar_enough(b, a, 0.85) == enough
+        seen.add(enough)
+    assert seen == {True, False}
