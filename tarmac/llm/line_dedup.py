@@ -312,9 +312,10 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     document and keep the same lines; rows without an id are left alone. A
     column called removed_lines is replaced.
 
-    Lines also match when slightly changed. They meet if one of eight signature
-    blocks agrees. Four in five lines of eight or more words with one changed
-    word do, and nineteen in twenty of those with eighty words or more. Shorter
+    Lines also match when slightly changed, but not all do. They meet if one of
+    eight signature blocks agrees. In long prose lines with one changed word
+    that is four in five, and nineteen in twenty from eighty words; of lines of
+    about ten words with one changed letter fewer than half may meet. Shorter
     lines also meet if they share at least three words and differ in one; so
     almost all of four to seven words with one changed letter do, but only
     two in five with fewer words, and fewer still when more letters change.
