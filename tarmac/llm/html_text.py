@@ -5,6 +5,9 @@ that never hold the article (menus, forms, adverts, reader comments, ...) are
 left out. Text lengths are summed over a sliding window of lines: a stretch of
 the article begins where the sum surges, or at the headings before, and ends
 where it dives back to nothing. Stretches of one container belong together.
+
+Names of elements are only evidence. A form, or an element named after a search
+box, a menu or the like, is left out unless its own lines surge as an article's do.
 """
 
 from __future__ import annotations
@@ -34,17 +37,21 @@ BESIDE = frozenset("nav footer aside menu dialog button select head".split())
 
 # Words in class, id and role that mark what stands beside an article.
 BESIDE_NAMES = re.compile(
-    r"(?:^|[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
-    r"footer|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[_-])", re.I)
+    r"(?:^|[_-])(?:ads?|advert\w*|banner|complementary|consent|contentinfo|cookies?|footer|masthead|modal|newsletter|"
+    r"notices?|popup|sidebar|subscribe)(?:$|[_-])", re.I)
 # What is named so may hold articles, but never the page's own.
-OTHERS_NAMES = re.compile(r"(?:^|[_-])(?:comments?|disqus|promo\w*|related|replies|sponsor\w*)(?:$|[_-])", re.I)
+OTHERS_NAMES = re.compile(
+    r"(?:^|[_-])(?:comments?|disqus|promo\w*|replies|sponsor\w*|related(?:[_-](?:articles?|content|items?|links?|news|posts?|stories))?$)"
+    r"(?:$|[_-])", re.I)
+# Controls and lists of links. Prose in an element of such a name shows that the name means something else.
+LINKS_NAMES = re.compile(r"(?:^|[_-])(?:breadcrumbs?|menu|nav\w*|related|search|share|sharing|social|toolbar|widget)(?:$|[_-])", re.I)
 # A layout that has or lacks such a part, as in has-sidebar, is not the part itself.
 LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|with|without|layout)[_-]", re.I)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-CLEAR, WRAPPED, APART = range(3)  # main text may stand here; only in an article element; never
+# Main text may stand here; if the lines read like an article; only in an article element; never.
+CLEAR, DOUBTED, WRAPPED, APART = range(4)
 
 
 def _beside(name: str, attributes: str, in_article: bool) -> int:
@@ -55,7 +62,9 @@ def _beside(name: str, attributes: str, in_article: bool) -> int:
     words = [w for v in NAMED.findall(attributes) for w in v.strip("\"'").split() if not LAYOUT.search(w)] if "=" in attributes else []
     if any(map(OTHERS_NAMES.search, words)):
         return APART
-    return WRAPPED if name == "form" or name == "header" and not in_article or any(map(BESIDE_NAMES.search, words)) else CLEAR
+    if name == "header" and not in_article or any(map(BESIDE_NAMES.search, words)):
+        return WRAPPED
+    return DOUBTED if name == "form" or any(map(LINKS_NAMES.search, words)) else CLEAR
 
 
 class Line(NamedTuple):
@@ -63,7 +72,8 @@ class Line(NamedTuple):
 
     `inside` is 2 in an article element, 1 in one that stands inside an element
     beside the article, such as a wrapper named after its sidebar, and 0
-    elsewhere. `within` numbers the elements around the block, outermost first.
+    elsewhere. `within` numbers the elements around the block, outermost first;
+    `doubted` those of them whose name or kind speaks against main text.
     """
 
     text: str
@@ -71,14 +81,16 @@ class Line(NamedTuple):
     inside: int
     heading: bool
     within: tuple[int, ...]
+    doubted: tuple[int, ...]
 
 
-def lines(html: str) -> list[Line]:
-    """Each block that may be main text; those of elements beside the article are left out."""
+def lines(html: str) -> tuple[list[Line], set[int]]:
+    """Each block that may be main text, and which elements are forms; blocks beside the article are left out."""
     html = RAW.sub(" ", html)
     out: list[Line] = []
-    open_: list[tuple[str, int, int, int]] = []  # element, beside the article, in the article, where it starts
+    open_: list[tuple[str, int, int, int, bool]] = []  # element, beside the article, in the article, where it starts, doubted itself
     pieces: list[str] = []
+    forms: set[int] = set()
     linked, in_link, at, heading = 0, False, 0, False
 
     def close() -> None:
@@ -86,9 +98,10 @@ def lines(html: str) -> list[Line]:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             beside, inside = (open_[-1][1], open_[-1][2]) if open_ else (CLEAR, 0)
-            if not beside:
+            if beside < WRAPPED:
                 within = tuple(o[3] for o in open_ if o[0] != "body")
-                out.append(Line(text, max(0, len(text) - linked), inside, heading, within))
+                doubted = tuple(o[3] for o in open_ if o[4])
+                out.append(Line(text, max(0, len(text) - linked), inside, heading, within, doubted))
         pieces.clear()
         linked = 0
 
@@ -116,10 +129,13 @@ def lines(html: str) -> list[Line]:
                     if beside == WRAPPED:
                         beside, inside = CLEAR, 2 if name == "main" else 1
                     inside = inside or 2
-                open_.append((name, max(beside, _beside(name, tag[3], inside > 0)), inside, tag.start()))
+                own = _beside(name, tag[3], inside > 0)
+                if name == "form":
+                    forms.add(tag.start())
+                open_.append((name, max(beside, own), inside, tag.start(), own == DOUBTED))
     pieces.append(html[at:])
     close()
-    return out
+    return out, forms
 
 
 def _stretches(weights: list[int], window: int, surge: int) -> Iterator[tuple[int, int]]:
@@ -134,6 +150,31 @@ def _stretches(weights: list[int], window: int, surge: int) -> Iterator[tuple[in
         i += 1
 
 
+def _without_controls(found: list[Line], forms: set[int], window: int, surge: int) -> list[Line]:
+    """`found` without the doubted elements that do not read like an article.
+
+    Those that do have most of their text in surges of unlinked lines. A form
+    must also hold most of the page, as a sentence beside a field is no article.
+    """
+    held: dict[int, list[Line]] = {}
+    for line in found:
+        for element in line.doubted:
+            held.setdefault(element, []).append(line)
+    page, out = sum(line.unlinked for line in found), set()
+    for element, own in held.items():
+        weights = [_weight(line) for line in own]
+        prose = sum(sum(weights[slice(*s)]) for s in _stretches(weights, window, surge))
+        most = 2 * prose > page
+        if prose < (0.5 if most else 0.75) * sum(len(line.text) for line in own) or element in forms and not most:
+            out.add(element)
+    return [line for line in found if out.isdisjoint(line.doubted)]
+
+
+def _weight(line: Line) -> int:
+    """Characters outside links; lines that are mostly links weigh nothing."""
+    return line.unlinked if 2 * line.unlinked >= len(line.text) else 0
+
+
 def _container(found: list[Line], weights: list[int], stretch: tuple[int, int], held: Counter[int]) -> tuple[int, ...]:
     """The innermost element with several lines that holds most of a stretch; empty for the page itself."""
     own: Counter[tuple[int, ...]] = Counter()
@@ -176,13 +217,13 @@ def main_text(html: str, window: int, surge: int) -> str:
     Articles inside elements beside the main text count if no other article
     does and they hold more than that.
     """
-    found = lines(html)
+    found = _without_controls(*lines(html), window, surge)
     # an article is main text however short it is, and may be interrupted
     kept = [i for i, line in enumerate(found) if line.inside == 2]
     if not kept:
         wrapped = [i for i, line in enumerate(found) if line.inside]
         free = [line for line in found if not line.inside]
-        weights = [x.unlinked if 2 * x.unlinked >= len(x.text) else 0 for x in free]  # lines of links weigh nothing
+        weights = [_weight(line) for line in free]
         chosen = _article(free, weights, window, surge)
         if sum(found[i].unlinked for i in wrapped) <= sum(weights[i] for i in chosen):
             return " ".join(free[i].text for i in chosen)
