@@ -3,9 +3,12 @@
 Lines are normalised to their words, A-Z in lower case. Equal ones share a
 hash. Longer lines also get a SimHash signature of their longer words, as the
 shortest ones are much the same in every line, and shorter lines one of their
-letter pairs; lines that agree in one of its blocks meet, and short ones also if
-they are equal but for one word. Those with few differing bits stay together,
-and their texts are compared by edit distance. Of each connected group the first occurrence stays,
+letter pairs; lines that agree in one of its blocks meet. A few changes flip many
+bits of a line with few words, so the text itself is cut into pigeonhole blocks
+too: lines also meet if a third of their words is equal. In those of up to nine
+words it is a third of the letters, half of them up to three words, or all words
+but one. Those with few differing bits stay together, and their texts are
+compared by edit distance. Of each connected group the first occurrence stays,
 by document id and line number.
 """
 
@@ -29,6 +32,8 @@ ship(__name__)
 
 WORDS_FROM, LETTERS_TO = 8, 9  # words from which a line has a signature of words, and up to which one of letters
 LEAST_REST = 3              # words that short lines must share to meet without the remaining one
+HALVES_TO = 3               # words up to which a line is cut in two, not in three
+PIECE_SIZES = np.unique([x << k for k in range(40) for x in (1, 3)])  # few sizes, so a line with a word more is cut alike
 LANE = 65_535               # most values that one lane of a sum can count
 SHORT_BYTES, LEAST_WORDS = 3, 4  # words so short are left out of a signature if so many others remain
 BLOCK_STARTS, BLOCK_BITS = (0, 14, 28, 43), 21  # pigeonhole blocks in each half of the 128-bit signature
@@ -70,21 +75,55 @@ def _letter_pairs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mix((own << np.uint64(8) | following) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _rests(h: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """For each run of word hashes, one hash of all words and one without each of them, in any order."""
+def _pieces(h: np.ndarray, counts: np.ndarray, parts: int) -> np.ndarray:
+    """A row of hashes for each run of hashes: of its first piece, its last one, and the second if there are three `parts`.
+
+    Fewer changes than parts leave one piece as it was.
+    """
+    size = PIECE_SIZES[np.maximum(np.searchsorted(PIECE_SIZES, counts // parts, side="right") - 1, 0)]
+    end = np.cumsum(counts)
+    start = end - counts
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(h))))
+    borders = [(start, np.minimum(start + size, end)), (np.maximum(end - size, start), end), (start + size, start + 2 * size)][:parts]
+    return np.stack([mix(sums[b] - sums[a] + np.uint64(n + 1)) for n, (a, b) in enumerate(borders)], axis=1)
+
+
+def _rests(h: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of word hashes, one hash of all words and one without each of them, in any order.
+
+    The second array tells the run of each hash.
+    """
     first, h = np.cumsum(counts) - counts, mix(h)
     total = np.add.reduceat(h, first) if len(first) else h
     rests = np.insert(np.repeat(total, counts) - h, first, total)
     sizes = np.insert(np.repeat(counts - 1, counts), first, counts)
     keep = sizes >= LEAST_REST
-    ends = np.concatenate(([0], np.cumsum(keep)))[np.concatenate(([0], np.cumsum(counts + 1)))]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(mix(rests[keep]).view(np.int64)))
+    return mix(rests[keep]), np.repeat(np.arange(len(counts)), counts + 1)[keep]
+
+
+def _keys(h: np.ndarray, counts: np.ndarray, pairs: np.ndarray, letters: np.ndarray) -> pa.Array:
+    """For each line, the hashes of the parts of its text by which it meets others.
+
+    `pairs` holds the letter pairs of the lines of up to LETTERS_TO words, `letters` how many each has.
+    """
+    short, long = np.flatnonzero(counts <= LETTERS_TO), np.flatnonzero(counts > LETTERS_TO)
+    of_short = np.repeat(counts <= LETTERS_TO, counts)
+    rests, run = _rests(h[of_short], counts[short])
+    thirds = _pieces(h[~of_short], counts[long], 3)
+    owners, found = [short[run], np.repeat(long, 3)], [rests, thirds.ravel()]
+    for parts, chosen in ((2, counts[short] <= HALVES_TO), (3, counts[short] > HALVES_TO)):
+        owners.append(np.repeat(short[chosen], parts))
+        found.append(_pieces(pairs[np.repeat(chosen, letters)], letters[chosen], parts).ravel())
+    owner = np.concatenate(owners)
+    values = np.concatenate(found)[np.argsort(owner, kind="stable")]
+    ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(counts)))))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, line, node, high, low, letters_high, letters_low, rests) for every line with a word.
+    """(doc_id, line, node, high, low, letters_high, letters_low, pieces) for every line with a word.
 
-    Signatures that a line of its number of words does not have are null, `rests` too.
+    Signatures that a line of its number of words does not have are null.
     """
     table = byte_table(SEPARATORS)
     for batch in batches:
@@ -108,13 +147,14 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             by_words = _signatures(h[telling & np.repeat(long, counts)], np.cumsum(told) - told, told.astype(np.uint64))
             few = np.repeat(short, counts)
             letters = np.add.reduceat(end - start, first)[short]
-            by_letters = _signatures(_letter_pairs(data, start[few], end[few]), np.cumsum(letters) - letters, letters.astype(np.uint64))
+            pairs = _letter_pairs(data, start[few], end[few])
+            by_letters = _signatures(pairs, np.cumsum(letters) - letters, letters.astype(np.uint64))
             spread = lambda values, has: pa.array(values).take(pa.array(np.cumsum(has) - 1, mask=~has))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[i + row[first]]), pa.array(line[first]), pa.array(node.view(np.int64)),
                  *(spread(x.view(np.int64), long) for x in by_words), *(spread(x.view(np.int64), short) for x in by_letters),
-                 _rests(h[few], counts[short]).take(pa.array(np.cumsum(short) - 1, mask=~short))],
-                ["doc_id", "line", "node", "high", "low", "letters_high", "letters_low", "rests"])
+                 _keys(h, counts, pairs, letters)],
+                ["doc_id", "line", "node", "high", "low", "letters_high", "letters_low", "pieces"])
 
 
 def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -268,10 +308,12 @@ def _fuzzy_links(rows: DataFrame, distinct: DataFrame, least: float) -> DataFram
     """(a, b) between different lines that are similar enough, joining each group of them."""
     blocks = F.array(*(F.shiftright(half, start).bitwiseAND((1 << BLOCK_BITS) - 1) + (n << BLOCK_BITS)
                        for n, (half, start) in enumerate(product(("high", "low"), BLOCK_STARTS))))
-    signed = (distinct.where("high IS NOT NULL").select("node", "high", "low", F.lit(0).cast("long").alias("letters"), F.array().cast("array<bigint>").alias("rests"))
-              .union(distinct.where("letters_high IS NOT NULL").select("node", "letters_high", "letters_low", F.lit(1).cast("long"), "rests")))
+    signed = (distinct.where("high IS NOT NULL").select("node", "high", "low", F.lit(0).cast("long").alias("letters"),
+                                                         F.when(F.col("letters_high").isNull(), F.col("pieces"))
+                                                         .otherwise(F.array().cast("array<bigint>")).alias("pieces"))
+              .union(distinct.where("letters_high IS NOT NULL").select("node", "letters_high", "letters_low", F.lit(1).cast("long"), "pieces")))
     apart = F.transform(blocks, lambda b: b + (F.shiftleft("letters", 32)))
-    met = settled(signed.select(F.explode(F.concat(apart, "rests")).alias("block"), "node", "high", "low", "letters")
+    met = settled(signed.select(F.explode(F.concat(apart, "pieces")).alias("block"), "node", "high", "low", "letters")
                   .repartition("block").sortWithinPartitions("block", "node")
                   .mapInArrow(_meetings, "node long, cluster long, letters long").distinct(), "line-meetings")
     wanted = settled(met.select("node").distinct().join(distinct, "node").groupBy("first.doc_id")
@@ -285,7 +327,7 @@ def _fuzzy_links(rows: DataFrame, distinct: DataFrame, least: float) -> DataFram
     places = (met.join(parts, "cluster").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
               .select("node", "letters", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("key")))
-    return (places.join(signed.drop("rests"), ["node", "letters"]).join(texts, "node")
+    return (places.join(signed.drop("pieces"), ["node", "letters"]).join(texts, "node")
             .select("key", "node", "high", "low", "text").repartition("key").sortWithinPartitions("key", "node")
             .mapInArrow(partial(_similar, least), "a long, b long"))
 
@@ -312,21 +354,18 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     document and keep the same lines; rows without an id are left alone. A
     column called removed_lines is replaced.
 
-    Lines also match when slightly changed, but not all do. They meet if one of
-    eight signature blocks agrees. In long prose lines with one changed word
-    that is four in five, and nineteen in twenty from eighty words; of lines of
-    about ten words with one changed letter fewer than half may meet. Shorter
-    lines also meet if they share at least three words and differ in one; so
-    almost all of four to seven words with one changed letter do, but only
-    two in five with fewer words, and fewer still when more letters change.
+    Lines also match when slightly changed. From three words on, practically all
+    with one changed letter are found, and about nine in ten or more with two
+    from four words on; with three it is half at ten words and more in longer lines.
+    Lines of one or two words are found less often.
     """
     docs = light_batches(docs.drop("removed_lines"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     lines = settled(rows.mapInArrow(_lines, "doc_id long, line long, node long, high long, low long, "
-                                    "letters_high long, letters_low long, rests array<long>"), "lines")
+                                    "letters_high long, letters_low long, pieces array<long>"), "lines")
     distinct = settled(lines.groupBy("node").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"),
-        *(F.min(c).alias(c) for c in ("high", "low", "letters_high", "letters_low", "rests"))), "distinct-lines")
+        *(F.min(c).alias(c) for c in ("high", "low", "letters_high", "letters_low", "pieces"))), "distinct-lines")
     groups = connected_components(_fuzzy_links(rows, distinct, least_similarity))
     placed = distinct.join(groups, "node", "left").select("node", "n", "component", "first")
     joined = placed.where("component IS NOT NULL")

@@ -11,7 +11,7 @@ import sys
 from itertools import combinations
 from pathlib import Path
 
-from tarmac.llm.line_dedup import edit_similarity, similar_enough
+from tarmac.llm.line_dedup import dedupe_lines, edit_similarity, similar_enough
 from tarmac.llm.ngram_join import similar_documents
 from tarmac.llm.personal_data import sanitise
 from tarmac.llm.secrets import spans
@@ -118,3 +118,20 @@ def test_bounds_agree_with_the_edit_distance():
         assert similar_enough(a, b, 0.85) == enough and similar_enough(b, a, 0.85) == enough
         seen.add(enough)
     assert seen == {True, False}
+
+
+def test_lines_with_a_changed_letter_are_found_at_every_length(spark):
+    """Made-up lines, and copies in which one letter is another; all pairs else are far apart."""
+    draw = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows, wanted = [], {}
+    for words in (3, 5, 10, 20, 60):
+        for _ in range(100):
+            line = " ".join("".join(draw.choices(letters, k=draw.randint(4, 10))) for _ in range(words))
+            at = draw.choice([i for i, c in enumerate(line) if c != " "])
+            rows += [(len(rows), line), (len(rows) + 1, line[:at] + draw.choice(letters.replace(line[at], "")) + line[at + 1:])]
+            wanted[len(rows) - 1] = words
+    gone = {r.doc_id for r in dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("removed_lines > 0").collect()}
+    assert gone <= wanted.keys()
+    for words in set(wanted.values()):
+        assert sum(wanted[i] == words for i in gone) >= 95, words
