@@ -42,17 +42,37 @@ def admin_dashboard(booking_view: DataFrame, flight_view: DataFrame, payments: D
                        F.max("pending_latest5").cast("int").alias("pending_latest5"))
 
 
-def page(matching: DataFrame, order: list[Column], page_no: int, limit: int, cols: list[str]
-         ) -> DataFrame:
-    """One page of rows in order, numbered from 1, with the total and page count.
+Key = tuple[dt.datetime | None, int]
 
-    The page is a distributed top-(page x limit) with an offset; the total is
-    one number counted separately.
+
+def _beyond(time: str, row_id: str, newest_first: bool, last: Key) -> Column:
+    """Rows that follow the one with key `last`; rows without a time are the oldest."""
+    at, number = F.lit(last[0]).cast("timestamp"), F.lit(last[1])
+    t, i = F.col(time), F.col(row_id)
+    tied = t.eqNullSafe(at) & ((i < number) if newest_first else (i > number))
+    if last[0] is None:
+        return tied if newest_first else tied | t.isNotNull()
+    return tied | ((t < at) | t.isNull() if newest_first else t > at)
+
+
+def page(matching: DataFrame, time: str, row_id: str, newest_first: bool, page_no: int, limit: int,
+         cols: list[str], after: Key | None = None) -> DataFrame:
+    """One page of rows by time and id, numbered from 1, with the total and page count.
+
+    A page given by number is a distributed top-(page x limit) with an offset,
+    so deep pages cost more. With `after`, the time and id of the last row seen
+    as collected from it, the page holds the rows that follow and costs as much
+    as the first one; the page number is not used. The total is one number
+    counted separately.
     """
+    order = [F.col(c).desc() if newest_first else F.col(c).asc() for c in (time, row_id)]
     limit = max(1, min(int(limit), 100))
     page_no = max(1, int(page_no))
     total = matching.count()
-    rows = matching.orderBy(*order).offset((page_no - 1) * limit).limit(limit)
+    if after is None:
+        rows = matching.orderBy(*order).offset((page_no - 1) * limit).limit(limit)
+    else:
+        rows = matching.where(_beyond(time, row_id, newest_first, after)).orderBy(*order).limit(limit)
     w = Window.orderBy(*order)
     return rows.select(*cols, F.row_number().over(w).cast("int").alias("position")).select(
         cols[0], "position", *cols[1:], F.lit(total).cast("long").alias("total"),
@@ -61,8 +81,8 @@ def page(matching: DataFrame, order: list[Column], page_no: int, limit: int, col
 
 def list_bookings(booking_view: DataFrame, status: str | None = None, start: str | None = None,
                   end: str | None = None, customer_id: int | None = None, q: str | None = None,
-                  page_no: int = 1, limit: int = 20) -> DataFrame:
-    """Admin booking list: optional filters joined by AND, newest first, one page."""
+                  page_no: int = 1, limit: int = 20, after: Key | None = None) -> DataFrame:
+    """Admin booking list: optional filters joined by AND, newest first, one page (see page)."""
     cond = F.lit(True)
     if status:
         cond = cond & (F.col("booking_status") == status)
@@ -78,14 +98,14 @@ def list_bookings(booking_view: DataFrame, status: str | None = None, start: str
         cond = cond & F.coalesce(ilike_contains("booking_code", t) | ilike_contains("customer_name", t)
                                  | ilike_contains("customer_phone", t), F.lit(False))
     m = booking_view.where(cond)
-    return page(m, [F.col("booking_date").desc(), F.col("booking_id").desc()], page_no, limit,
-                ["booking_id", "booking_code", "booking_date"])
+    return page(m, "booking_date", "booking_id", True, page_no, limit,
+                ["booking_id", "booking_code", "booking_date"], after)
 
 
 def list_flights(flight_view: DataFrame, origin: str | None = None, dest: str | None = None,
                  status: str | None = None, date: str | None = None, page_no: int = 1,
-                 limit: int = 20) -> DataFrame:
-    """Admin flight list: optional route, status and UTC-day filters, by departure, one page."""
+                 limit: int = 20, after: Key | None = None) -> DataFrame:
+    """Admin flight list: optional route, status and UTC-day filters, by departure, one page (see page)."""
     cond = F.lit(True)
     if origin:
         cond = cond & (F.col("origin_code") == origin.strip().upper())
@@ -98,8 +118,8 @@ def list_flights(flight_view: DataFrame, origin: str | None = None, dest: str |
         cond = cond & (F.col("departure_time") >= utc(d)) & (
             F.col("departure_time") < utc(d + dt.timedelta(days=1)))
     m = flight_view.where(cond)
-    return page(m, [F.col("departure_time").asc(), F.col("flight_id").asc()], page_no, limit,
-                ["flight_id", "flight_number", "departure_time"])
+    return page(m, "departure_time", "flight_id", False, page_no, limit,
+                ["flight_id", "flight_number", "departure_time"], after)
 
 
 # Reference SQL (DuckDB) for admin_dashboard.

@@ -28,10 +28,10 @@ def admin_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_bookings(spark: SparkSession, data_dir: str, status: str | None = "pending",
                   start: str | None = "2026-06-01", end: str | None = "2026-06-30",
                   customer_id: int | None = None, q: str | None = None, page_no: int = 2,
-                  limit: int = 50) -> DataFrame:
-    """Default: pending bookings of June 2026, page 2 of 50."""
+                  limit: int = 50, after: A.Key | None = None) -> DataFrame:
+    """Default: pending bookings of June 2026, page 2 of 50. `after` continues from a row's time and id."""
     return A.list_bookings(_booking_view(spark, data_dir), status, start, end, customer_id, q,
-                           page_no, limit)
+                           page_no, limit, after)
 
 
 def hub_code(spark: SparkSession, data_dir: str, airport_id: int = 1) -> str | None:
@@ -42,8 +42,9 @@ def hub_code(spark: SparkSession, data_dir: str, airport_id: int = 1) -> str | N
 
 def list_flights(spark: SparkSession, data_dir: str, origin: str | None = None,
                  dest: str | None = None, status: str | None = "scheduled",
-                 date: str | None = None, page_no: int = 3, limit: int = 100) -> DataFrame:
-    """Default: scheduled flights leaving the hub (airport 1), page 3 of 100."""
+                 date: str | None = None, page_no: int = 3, limit: int = 100,
+                 after: A.Key | None = None) -> DataFrame:
+    """Default: scheduled flights leaving the hub (airport 1), page 3 of 100. `after` as in list_bookings."""
     if origin is None and date is None:
         origin = hub_code(spark, data_dir)
-    return A.list_flights(_flight_view(spark, data_dir), origin, dest, status, date, page_no, limit)
+    return A.list_flights(_flight_view(spark, data_dir), origin, dest, status, date, page_no, limit, after)
