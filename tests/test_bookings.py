@@ -96,6 +96,16 @@ def test_booking_codes_unique_reproducible_and_free(spark):
     assert all(re.fullmatch(r"AG[ABCDEFGHJKLMNPQRSTUVWXYZ2-9]{5}", c) for c in a.values())
 
 
+def test_booking_codes_for_ids_of_any_size_and_spacing(spark):
+    existing = table(spark, "bookings", [{"booking_id": 1, "booking_code": "AGAAAAA"}])
+    ids = [i * 2**25 for i in range(60)] + [10**12 + 1, 2**63 - 1]
+    reqs = spark.createDataFrame([(i,) for i in ids], "request_id long")
+    codes = {r.request_id: r.code for r in B.assign_booking_codes(reqs, existing).collect()}
+    assert set(codes) == set(ids) and len(set(codes.values())) == len(ids)
+    assert "AGAAAAA" not in codes.values()
+    assert all(re.fullmatch(r"AG[ABCDEFGHJKLMNPQRSTUVWXYZ2-9]{5}", c) for c in codes.values())
+
+
 def test_refund_tiers(spark):
     dep = dt.datetime(2026, 10, 2)
     as_of = dt.datetime(2026, 10, 1)
