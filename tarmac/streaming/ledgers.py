@@ -3,99 +3,49 @@
 Changes of one key may arrive in any order and more than once. Each key's
 state holds the commits seen so far (seq and delta): a flight has at most a
 few changes per seat, a booking a few per payment, so the state is bounded by
-the size of the thing it describes, not by the feed. Every micro-batch merges
-its rows into the state and re-folds the key in seq order, so the result never
-depends on arrival order, batch boundaries or restarts. Rows at or below the
-last applied seq are counted as late.
+the size of the thing it describes, not by the feed. Every micro-batch adds
+its rows to the state and re-folds the key in seq order, so the result never
+depends on arrival order, batch boundaries or restarts. Rows that come in a
+later batch than a higher seq of their key are counted as late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tarmac.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
 
-SEAT_STATE = "opening long, seqs array<long>, deltas array<long>, late long"
-SEAT_OUT = "flight_id long, seats_left int, changes long, late long"
-PAY_STATE = ("total_cents long, open_status string, seqs array<long>, deltas array<long>, "
-             "credits array<boolean>, late long")
-PAY_OUT = "booking_id long, paid_cents long, status string, changes long, late long"
 
+def _commits(rows: DataFrame, key: str, opening: list[str], fields: list[str]) -> DataFrame:
+    """Streaming state per key: the `opening` values first seen, and every commit once, in seq order."""
+    rows = rows.withColumn("arrived", F.current_timestamp()).dropDuplicates([key, "seq"])
+    state = rows.groupBy(key).agg(
+        F.min_by(F.struct(*opening), "arrived").alias("opening"),
+        F.collect_list(F.struct("seq", "arrived", *fields)).alias("commits"))
+    return state.withColumn("commits", F.array_sort("commits"))
 
-def _merge(state: GroupState, rows: pd.DataFrame, fields: list[str], init: dict) -> dict:
-    if state.exists:
-        s = state.get
-        cur = {k: s[i] for i, k in enumerate(init)}
-    else:
-        cur = dict(init)
-    known = dict(zip(cur["seqs"] or [], range(len(cur["seqs"] or []))))
-    seqs, cols = list(cur["seqs"] or []), {f: list(cur[f] or []) for f in fields}
-    last = max(seqs) if seqs else None
-    late = cur["late"] or 0
-    for row in rows.sort_values("seq").itertuples(index=False):
-        if row.seq in known:
-            continue
-        if last is not None and row.seq <= last:
-            late += 1
-        known[row.seq] = len(seqs)
-        seqs.append(int(row.seq))
-        for f in fields:
-            cols[f].append(getattr(row, f))
-    order = sorted(range(len(seqs)), key=lambda i: seqs[i])
-    cur["seqs"] = [seqs[i] for i in order]
-    for f in fields:
-        cur[f] = [cols[f][i] for i in order]
-    cur["late"] = late
-    return cur
 
-
-def _seat_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    init = {"opening": int(rows["opening"].iloc[0]), "seqs": [], "deltas": [], "late": 0}
-    cur = _merge(state, rows, ["deltas"], init)
-    seats = cur["opening"]
-    for d in cur["deltas"]:
-        seats = max(0, seats + d) if d < 0 else seats + d
-    state.update(tuple(cur[k] for k in init))
-    yield pd.DataFrame({"flight_id": [key[0]], "seats_left": [seats],
-                        "changes": [len(cur["seqs"])], "late": [cur["late"]]})
+def _late() -> Column:
+    """How many commits arrived after a higher seq, going back from the last one."""
+    start = F.struct(F.lit(None).cast("timestamp").alias("first"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(F.reverse("commits"), start, lambda s, c: F.struct(
+        F.least(s["first"], c["arrived"]).alias("first"),
+        (s["n"] + F.coalesce((c["arrived"] > s["first"]).cast("long"), F.lit(0))).alias("n")), lambda s: s["n"])
 
 
 def seat_stream(changes: DataFrame, flights: DataFrame) -> DataFrame:
     """Streaming seats left per flight; one updated row per touched flight per batch."""
     rows = (changes.where(F.col("table_name") == "tickets")
-            .join(flights.select("flight_id", F.col("available_seats").cast("long").alias("opening")),
+            .join(flights.select("flight_id", F.col("available_seats").cast("long").alias("seats")),
                   "flight_id"))
     take = (F.col("op") == "INSERT") & (F.col("new_status") == "issued")
     give = ((F.col("op") == "UPDATE") & (F.col("old_status") == "issued")
             & F.col("new_status").isin("cancelled", "refunded"))
-    rows = rows.select("flight_id", "seq", "opening",
-                       F.when(take, -1).when(give, 1).otherwise(0).cast("long").alias("deltas"))
-    return rows.groupBy("flight_id").applyInPandasWithState(
-        _seat_fn, SEAT_OUT, SEAT_STATE, "update", GroupStateTimeout.NoTimeout)
-
-
-def _pay_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    init = {"total_cents": int(rows["total_cents"].iloc[0]),
-            "open_status": str(rows["open_status"].iloc[0]), "seqs": [], "deltas": [],
-            "credits": [], "late": 0}
-    cur = _merge(state, rows, ["deltas", "credits"], init)
-    paid, status = 0, cur["open_status"]
-    for d, credit in zip(cur["deltas"], cur["credits"]):
-        paid = max(0, paid + d)
-        if credit and paid >= cur["total_cents"]:
-            status = "confirmed"
-    state.update(tuple(cur[k] for k in init))
-    yield pd.DataFrame({"booking_id": [key[0]], "paid_cents": [paid], "status": [status],
-                        "changes": [len(cur["seqs"])], "late": [cur["late"]]})
+    rows = rows.select("flight_id", "seq", "seats",
+                       F.when(take, -1).when(give, 1).otherwise(0).cast("long").alias("delta"))
+    seats = F.aggregate("commits", F.col("opening.seats"), lambda left, c: F.when(
+        c["delta"] < 0, F.greatest(F.lit(0).cast("long"), left + c["delta"])).otherwise(left + c["delta"]))
+    return _commits(rows, "flight_id", ["seats"], ["delta"]).select(
+        "flight_id", seats.cast("int").alias("seats_left"), F.size("commits").cast("long").alias("changes"), _late().alias("late"))
 
 
 def payment_stream(changes: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -111,6 +61,15 @@ def payment_stream(changes: DataFrame, bookings: DataFrame) -> DataFrame:
     delta = (F.when(credit, F.coalesce(F.col("new_amount"), F.lit(0)) * 100)
              .when(debit, -F.coalesce(F.col("old_amount"), F.lit(0)) * 100).otherwise(0))
     rows = rows.select("booking_id", "seq", "total_cents", "open_status",
-                       delta.cast("long").alias("deltas"), credit.alias("credits"))
-    return rows.groupBy("booking_id").applyInPandasWithState(
-        _pay_fn, PAY_OUT, PAY_STATE, "update", GroupStateTimeout.NoTimeout)
+                       delta.cast("long").alias("delta"), F.coalesce(credit, F.lit(False)).alias("credit"))
+
+    def apply(s: Column, c: Column) -> Column:
+        paid = F.greatest(F.lit(0).cast("long"), s["paid"] + c["delta"])
+        full = c["credit"] & (paid >= F.col("opening.total_cents"))
+        return F.struct(paid.alias("paid"), F.when(full, "confirmed").otherwise(s["status"]).alias("status"))
+
+    start = F.struct(F.lit(0).cast("long").alias("paid"), F.col("opening.open_status").alias("status"))
+    return (_commits(rows, "booking_id", ["total_cents", "open_status"], ["delta", "credit"])
+            .withColumn("end", F.aggregate("commits", start, apply))
+            .select("booking_id", F.col("end.paid").alias("paid_cents"), F.col("end.status").alias("status"),
+                    F.size("commits").cast("long").alias("changes"), _late().alias("late")))

@@ -1,5 +1,6 @@
 import json
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -8,6 +9,8 @@ from tarmac.operators import logs as G
 from tarmac.plans import streams
 from tarmac.sources.requests import distinct_requests
 from tarmac.sources.tables import read_table, table_path
+from tarmac.streaming import ledgers as SL
+from tarmac.streaming.common import latest, read_stream, run, start
 from tests.helpers import table
 
 
@@ -49,6 +52,27 @@ def test_stream_ledgers_equal_batch_across_batches_and_restart(spark, data_dir,
     assert pay == {r.booking_id: (r.paid_amount, r.status) for r in pbatch.collect()}
 
 
+def test_ledgers_fold_without_a_python_call_per_key(spark, data_dir, capsys):
+    changes = read_stream(spark, table_path(data_dir, "row_changes"), "row_changes")
+    for stream in (SL.seat_stream(changes, read_table(spark, data_dir, "flights")),
+                   SL.payment_stream(changes, read_table(spark, data_dir, "bookings"))):
+        stream.explain()
+        plan = capsys.readouterr().out
+        assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_changes_that_come_after_a_higher_seq_are_counted_as_late(spark, tmp_dir):
+    bookings = table(spark, "bookings", [{"booking_id": 1, "total_amount": Decimal(10), "status": "pending"}])
+    feed, out = os.path.join(tmp_dir, "feed"), os.path.join(tmp_dir, "out")
+    for seqs in ([2, 5], [1, 3, 5, 6], [4]):
+        table(spark, "row_changes", [
+            {"seq": n, "table_name": "payments", "op": "INSERT", "booking_id": 1, "new_status": "success",
+             "new_amount": Decimal(2)} for n in seqs]).write.mode("append").parquet(feed)
+        run(start(SL.payment_stream(read_stream(spark, feed, "row_changes"), bookings), out, os.path.join(tmp_dir, "ck")))
+    (row,) = latest(spark, out, ["booking_id"]).collect()
+    assert (row.paid_cents, row.status, row.changes, row.late) == (1200, "confirmed", 6, 3)
+
+
 def test_stream_rate_limits_equal_batch(spark, data_dir, tmp_dir):
     feed = os.path.join(tmp_dir, "log")
     _split(table_path(data_dir, "api_requests"), feed, 4, rows_from_end=1)
