@@ -1,13 +1,17 @@
 import datetime as dt
 import json
+import os
 import re
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import bookings as B
 from tarmac.operators import changes as C
+from tarmac.plans import lifecycle
 from tarmac.sources.requests import distinct_requests
+from tarmac.sources.tables import DOMAIN_TABLES, read_table, table_path
 from tests.helpers import table
 
 T = dt.datetime(2026, 6, 1)
@@ -106,6 +110,16 @@ def test_booking_codes_for_ids_of_any_size_and_spacing(spark):
     assert all(re.fullmatch(r"AG[ABCDEFGHJKLMNPQRSTUVWXYZ2-9]{5}", c) for c in codes.values())
 
 
+@pytest.mark.parametrize("job", [lifecycle.book_from_requests])
+def test_jobs_take_request_ids_of_any_size(spark, data_dir, tmp_dir, job):
+    for name in DOMAIN_TABLES:
+        os.symlink(table_path(data_dir, name), os.path.join(tmp_dir, f"{name}.parquet"))
+    log = read_table(spark, data_dir, "api_requests").withColumn("request_id", F.col("request_id") + 10**12)
+    log.write.parquet(os.path.join(tmp_dir, "api_requests.parquet"))
+    found = {r.request_id for r in job(spark, tmp_dir).select("request_id").collect()}
+    assert found and min(found) > 10**12
+
+
 def test_refund_tiers(spark):
     dep = dt.datetime(2026, 10, 2)
     as_of = dt.datetime(2026, 10, 1)
