@@ -110,7 +110,7 @@ def test_booking_codes_for_ids_of_any_size_and_spacing(spark):
     assert all(re.fullmatch(r"AG[ABCDEFGHJKLMNPQRSTUVWXYZ2-9]{5}", c) for c in codes.values())
 
 
-@pytest.mark.parametrize("job", [lifecycle.book_from_requests, lifecycle.issue_tickets])
+@pytest.mark.parametrize("job", [lifecycle.book_from_requests, lifecycle.issue_tickets, lifecycle.replay_request_log])
 def test_jobs_take_request_ids_of_any_size(spark, data_dir, tmp_dir, job):
     for name in DOMAIN_TABLES:
         os.symlink(table_path(data_dir, name), os.path.join(tmp_dir, f"{name}.parquet"))
