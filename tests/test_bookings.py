@@ -120,6 +120,14 @@ def test_jobs_take_request_ids_of_any_size(spark, data_dir, tmp_dir, job):
     assert found and min(found) > 10**12
 
 
+def test_replay_drops_repeated_requests_once(spark, data_dir, monkeypatch):
+    given = []
+    monkeypatch.setattr(lifecycle, "apply_in_order", lambda requests, tables: given.append(requests) or {"outcomes": requests.select("request_id")})
+    found = lifecycle.replay_request_log(spark, data_dir)
+    assert found.count() == found.distinct().count() > 0
+    assert not [f for f in given[0].inputFiles() if "api_requests" in f]
+
+
 def test_refund_tiers(spark):
     dep = dt.datetime(2026, 10, 2)
     as_of = dt.datetime(2026, 10, 1)
