@@ -164,7 +164,9 @@ def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _holds_near(signatures: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Whether each run of `sizes` signatures has two near ones; runs longer than FEW are taken to."""
-    run, found = np.repeat(np.arange(len(sizes)), sizes), sizes > FEW
+    found = sizes > FEW
+    open_rows = np.flatnonzero(np.repeat((sizes > 1) & ~found, sizes))
+    run, signatures = np.repeat(np.arange(len(sizes)), sizes)[open_rows], signatures[:, open_rows]
     for k in range(1, FEW):
         a = np.flatnonzero(run[k:] == run[:-k])
         if not len(a):
@@ -248,37 +250,66 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     return 1 - distance / longest
 
 
-def similar_enough(a: str, b: str, least: float) -> bool:
-    """Whether the edit similarity is at least `least`.
+def _letter_runs(text: str) -> set[tuple[str, ...]]:
+    """The different runs of three letters of a text."""
+    return set(zip(text, text[1:], text[2:], strict=False))
 
-    Two bounds settle most pairs without the table. Words replaced in place
-    cost no more than their lengths; and as one edit breaks at most three runs
-    of three letters, a third of the runs that only one text has cost no less.
+
+def _rewriting_cost(old: list[str], new: list[str]) -> int:
+    """Letters it takes at most to turn one text into the other, given their words.
+
+    Walks both texts at once and leaves out, adds or replaces a word where they
+    differ, so the result is never below the edit distance.
+    """
+    cost = i = j = 0
+    ends = len(old), len(new)
+    while i < ends[0] and j < ends[1]:
+        x, y = old[i], new[j]
+        if x != y:
+            ahead = old[i + 1:i + 2], new[j + 1:j + 2]
+            if ahead[0] != ahead[1] and ahead[0] == [y]:
+                cost += len(x) + 1
+                j -= 1
+            elif ahead[0] != ahead[1] and ahead[1] == [x]:
+                cost += len(y) + 1
+                i -= 1
+            else:
+                cost += max(len(x), len(y))
+        i, j = i + 1, j + 1
+    return cost + sum(len(x) + 1 for x in old[i:] + new[j:])
+
+
+def similar_enough(a: str, b: str, least: float, runs: tuple[set, set] | None = None) -> bool:
+    """Whether the edit similarity is at least `least`; `runs` are the letter runs of both texts, if known.
+
+    Two bounds settle most pairs without the table. As one edit breaks at most
+    three runs of three letters, a third of the runs that only one text has cost
+    no less; and rewriting differing words costs no more than their lengths.
     """
     longest = max(len(a), len(b), 1)
-    old, new = a.split(" "), b.split(" ")
-    if len(old) == len(new):
-        replaced = sum(max(len(x), len(y)) for x, y in zip(old, new, strict=True) if x != y)
-        if 1 - replaced / longest >= least:
-            return True
-    runs = {a[i:i + 3] for i in range(len(a) - 2)}
-    if len(runs.difference(b[i:i + 3] for i in range(len(b) - 2))) > 3 * ((1 - least) * longest + 1e-6):
+    old, new = runs or (_letter_runs(a), _letter_runs(b))
+    if max(len(old - new), len(new - old)) > 3 * ((1 - least) * longest + 1e-6):
         return False
-    return edit_similarity(a, b, least) >= least
+    return 1 - _rewriting_cost(a.split(" "), b.split(" ")) / longest >= least or edit_similarity(a, b, least) >= least
 
 
 def _similar(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that join the similar lines of each group; lines already joined are not compared again."""
-    key, nodes, texts, signatures, lead, links = None, [], [], [], [], []
+    key, nodes, texts, runs, signatures, lead, links = None, [], [], {}, [], [], []
     for batch in batches:
         for group, node, high, low, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if group != key:
-                key, nodes, texts, signatures, lead = group, [], [], [], []
+                key, nodes, texts, runs, signatures, lead = group, [], [], {}, [], []
             own = len(nodes)
             if nodes:
                 old = np.array(signatures, dtype=np.int64).T.view(np.uint64)
                 for k in np.flatnonzero(_near(np.array([[high], [low]], dtype=np.int64).view(np.uint64), old)[0]):
-                    if lead[k] != own and similar_enough(text, texts[k], least):
+                    if lead[k] == own:
+                        continue
+                    for n, x in ((own, text), (k, texts[k])):
+                        if n not in runs:
+                            runs[n] = _letter_runs(x)
+                    if similar_enough(text, texts[k], least, (runs[own], runs[k])):
                         links.append((node, nodes[k]))
                         joined = lead[k]
                         lead = [own if x == joined else x for x in lead]
