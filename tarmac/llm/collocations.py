@@ -33,6 +33,7 @@ PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[65:91] += 32
 BUDGET = 1 << 18               # suffixes of the subtrees that a task builds, on average
 TEXT = 4 << 20                 # bytes of text whose phrases are counted together
+ROWS = 1 << 15                 # most phrases that are passed on at once
 SLOTS = 26                     # bits of a word's hash that tell whether it may be common
 UNKNOWN = "und"
 SCORE = "1000000 * CAST(a AS DECIMAL(15)) * CAST(a AS DECIMAL(15)) DIV (CAST({l} AS DECIMAL(15)) * CAST({r} AS DECIMAL(15)))"
@@ -68,6 +69,7 @@ def _phrases(width: int, large: np.ndarray, slots: np.ndarray, batches: Iterator
             letters, places = np.frombuffer(spelt.buffers()[2], np.uint8), np.frombuffer(spelt.buffers()[1], np.int32)[:many + 1].astype(np.int64)
             hashes = hash_words(letters, places[:-1], places[1:])
             key = np.asarray(langs.indices).astype(np.int64)[row] * many + word
+            del start, end, row
             second, third = np.zeros(0, np.int64), None
             if width > 1:
                 common = _common(hashes, slots)[word]
@@ -79,7 +81,11 @@ def _phrases(width: int, large: np.ndarray, slots: np.ndarray, batches: Iterator
                 if width == 3:
                     after = np.minimum(at + 2, len(word) - 1)
                     more = (at + 2 < len(word)) & (piece[after] == piece[at]) & common[after]
-                    found, n = np.unique(pair * (many + 1) + np.where(more, word[after] + 1, 0), return_counts=True)
+                    pair *= many + 1
+                    pair += np.where(more, word[after] + 1, 0)
+                    del after, more, at, has, common, key, piece, word
+                    found, n = np.unique(pair, return_counts=True)
+                    del pair
                     third, pairs = found % (many + 1), pairs[found // (many + 1)]
                 else:
                     n = np.bincount(pair, minlength=len(pairs))
@@ -98,7 +104,8 @@ def _phrases(width: int, large: np.ndarray, slots: np.ndarray, batches: Iterator
             rows = pa.RecordBatch.from_arrays([pa.array(branch.view(np.int64)), langs.dictionary.take(pa.array(key // many)), head, tail,
                                                pa.array(n.astype(np.int64))], ["branch", "lang", "head", "tail", "n"])
             # pairs of large words are counted by themselves
-            yield rows if width < 3 else rows.filter(pa.array(~apart | (third > 0)))
+            rows = rows if width < 3 else rows.filter(pa.array(~apart | (third > 0)))
+            yield from (rows.slice(k, ROWS) for k in range(0, len(rows), ROWS))
 
 
 def _totals(held: list[pa.RecordBatch]) -> pa.Table:

@@ -10,6 +10,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -159,3 +161,11 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 7_999_999_999_999, 8_000_000_000_001, 9_999_999_999_999
     row = spark.createDataFrame([(a, left, right)], "a long, l long, r long").select(F.expr(collocations.SCORE.format(l="l", r="r"))).first()
     assert row[0] == 1_000_000 * a * a // (left * right)
+
+
+def test_phrases_are_passed_on_in_small_batches(monkeypatch):
+    monkeypatch.setattr(collocations, "ROWS", 7)
+    none = np.zeros(0, np.uint64)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 2, "text": ["one two three four five six seven eight nine ten", "one two"]})
+    found = list(collocations._phrases(1, none, none, iter([batch])))
+    assert max(b.num_rows for b in found) == 7 and sum(b.num_rows for b in found) == 10
