@@ -34,14 +34,15 @@ WORDS_FROM, LETTERS_TO = 8, 9  # words from which a line has a signature of word
 LEAST_REST = 3              # words that short lines must share to meet without the remaining one
 HALVES_TO = 3               # words up to which a line is cut in two, not in three
 PIECE_SIZES = np.unique([x << k for k in range(40) for x in (1, 3)])  # few sizes, so a line with a word more is cut alike
-LANE = 65_535               # most values that one lane of a sum can count
+LANE = 255                  # most values that one lane of a sum can count
 SHORT_BYTES, LEAST_WORDS = 3, 4  # words so short are left out of a signature if so many others remain
 BLOCK_STARTS, BLOCK_BITS = (0, 14, 28, 43), 21  # pigeonhole blocks in each half of the 128-bit signature
 NEAR_BITS = 32              # most bits in which signatures of compared lines differ
 PART = 2_000                # lines compared with each other at once
-FEW = 32                    # lines of a block value whose signatures are compared along with other blocks'
+FEW = 128                   # lines of a block value whose signatures are compared along with other blocks'
+RUN_EDITS, RUN_BITS = 3, 2_048  # runs of three letters that one edit breaks at most, and bits that stand for a text's runs
 
-_LANES = np.array([sum(((n >> b) & 1) << (16 * b) for b in range(4)) for n in range(16)], dtype=np.uint64)
+_LANES = np.array([sum(((n >> b) & 1) << (8 * b) for b in range(8)) for n in range(256)], dtype=np.uint64)
 
 
 def _signatures(h: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,13 +55,11 @@ def _signatures(h: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tuple[n
     lead = np.cumsum(pieces) - pieces
     first = np.repeat(first, pieces) + LANE * (np.arange(pieces.sum()) - np.repeat(lead, pieces))
     for values in (h, mix(h ^ np.uint64(0x5851F42D4C957F2D))):
-        signature = np.zeros(len(counts), dtype=np.uint64)
-        for nibble in range(16):
-            sums = np.add.reduceat(_LANES[(values >> np.uint64(4 * nibble)) & np.uint64(15)], first)
-            for bit in range(4):
-                ones = np.add.reduceat((sums >> np.uint64(16 * bit)) & np.uint64(0xFFFF), lead)
-                signature |= (2 * ones > counts).astype(np.uint64) << np.uint64(4 * nibble + bit)
-        out.append(signature)
+        each = values.view(np.uint8).reshape(-1, 8)
+        ones = np.stack([np.add.reduceat(_LANES[each[:, n]], first) for n in range(8)], axis=1).view(np.uint8)
+        if len(ones) > len(counts):
+            ones = np.add.reduceat(ones, lead, axis=0, dtype=np.uint64)
+        out.append(np.packbits(ones > (counts // 2)[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0])
     return out[0], out[1]
 
 
@@ -129,13 +128,13 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = np.asarray(batch.column(0))
         for i, _, data, borders in slices(batch.column(1)):
-            start, end, _ = find_words(data, borders, table)
+            start, end, words = find_words(data, borders, table)
             if not len(start):
                 continue
             h = hash_words(data, start, end)
             breaks = np.flatnonzero(data == 10)
-            row = np.searchsorted(borders, start, side="right") - 1
-            line = np.searchsorted(breaks, start) - np.searchsorted(breaks, borders[row])
+            row = np.repeat(np.arange(len(borders) - 1), np.diff(words))
+            line = np.searchsorted(breaks, start) - np.searchsorted(breaks, borders)[row]
             first = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (line[1:] != line[:-1]))))
             counts = np.diff(np.append(first, len(h)))
             place = np.arange(len(h)) - np.repeat(first, counts)
@@ -162,55 +161,79 @@ def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (np.bitwise_count(a[0][:, None] ^ b[0]) + np.bitwise_count(a[1][:, None] ^ b[1]).astype(np.int64)) <= NEAR_BITS
 
 
-def _holds_near(signatures: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether each run of `sizes` signatures has two near ones; runs longer than FEW are taken to."""
-    found = sizes > FEW
-    open_rows = np.flatnonzero(np.repeat((sizes > 1) & ~found, sizes))
-    run, signatures = np.repeat(np.arange(len(sizes)), sizes)[open_rows], signatures[:, open_rows]
-    for k in range(1, FEW):
-        a = np.flatnonzero(run[k:] == run[:-k])
-        if not len(a):
-            break
-        bits = np.bitwise_count(signatures[:, a] ^ signatures[:, a + k]).sum(axis=0, dtype=np.int64)
-        found[run[a[bits <= NEAR_BITS]]] = True
-    return found
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of sorted `batches`, cut anew so that rows with equal first columns stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.asarray(batch.column(0))
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held and (last or held[-1].column(0)[-1].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield batch.slice(0, last)
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _group_sizes(keys: np.ndarray) -> np.ndarray:
+    """Number of rows of each run of equal keys."""
+    return np.diff(np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True]))))
+
+
+def _near_pairs(signatures: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows with near signatures within runs of `sizes` rows: neighbours first, then those two apart, and so on."""
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = np.flatnonzero(place)
+    for k in range(1, sizes.max(initial=0)):
+        at = at[place[at] >= k]
+        bits = np.bitwise_count(signatures[0, at] ^ signatures[0, at - k]) + np.bitwise_count(signatures[1, at] ^ signatures[1, at - k])
+        near = at[bits <= NEAR_BITS]
+        yield near, near - k
+
+
+def _chained(signatures: np.ndarray) -> np.ndarray:
+    """For each of many signatures, the first one that a chain of near ones leads to."""
+    lead = np.arange(signatures.shape[1])
+    for k in range(0, len(lead), 256):  # a tile of 256 lines against all earlier ones
+        some = _near(signatures[:, k:k + 256], signatures[:, :k + 256])
+        for n in np.flatnonzero(some.sum(axis=1) > 1):
+            near = np.unique(lead[:k + 256][some[n]])
+            if len(near) > 1:
+                lead[np.isin(lead, near)] = near[0]
+    return lead
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, cluster, letters): lines of one block value chained by near signatures; lone lines are left out.
+    """(node, cluster, high, low): lines of one block value chained by near signatures; lone lines are left out.
 
     A cluster is named by its members, so lines that meet in several blocks form one cluster.
     """
-    held = None
-
-    def clusters(rows: np.ndarray) -> np.ndarray:
-        signatures, lead = rows[2:4].view(np.uint64), np.arange(rows.shape[1])
-        for k in range(0, rows.shape[1], 256):  # a tile of 256 lines against all earlier ones
-            some = _near(signatures[:, k:k + 256], signatures[:, :k + 256])
-            for n in np.flatnonzero(some.sum(axis=1) > 1):
-                near = np.unique(lead[:k + 256][some[n]])
-                if len(near) > 1:
-                    lead[np.isin(lead, near)] = near[0]
-        values, at, sizes = np.unique(lead, return_inverse=True, return_counts=True)
-        keep = sizes[at] > 1
-        names = np.zeros(len(values), np.uint64)
-        np.add.at(names, at, mix(rows[1].view(np.uint64)))
-        return np.stack([rows[1, keep], (names[at] ^ rows[4].view(np.uint64)).view(np.int64)[keep], rows[4, keep]])
-
-    for batch in [*batches, None]:
-        rows = np.stack([np.asarray(c) for c in batch.columns]) if batch is not None else np.zeros((5, 0), np.int64)
-        if held is not None:
-            rows = np.concatenate([held, rows], axis=1)
-        if not rows.shape[1]:
+    for batch in _whole_groups(batches):
+        sizes = _group_sizes(np.asarray(batch.column(0)))
+        met = np.flatnonzero(np.repeat(sizes > 1, sizes))
+        if not len(met):
             continue
-        starts = np.flatnonzero(np.concatenate(([True], rows[0, 1:] != rows[0, :-1])))
-        ends = np.append(starts[1:], rows.shape[1])
-        held = rows[:, starts[-1]:] if batch is not None else None
-        near = _holds_near(rows[2:4].view(np.uint64), ends - starts)
-        done = [clusters(rows[:, a:b]) for a, b in zip(starts[near], ends[near], strict=True) if batch is None or b < rows.shape[1]]
-        if done:
-            out = np.concatenate(done, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], ["node", "cluster", "letters"])
+        sizes, (node, high, low, letters) = sizes[sizes > 1], (np.asarray(c)[met] for c in batch.columns[1:])
+        signatures, lead = np.stack([high, low]).view(np.uint64), np.arange(len(met))
+        few = np.repeat(sizes <= FEW, sizes)
+        own = np.flatnonzero(few)
+        a, b = (own[np.concatenate(x)] for x in zip((own[:0], own[:0]), *_near_pairs(signatures[:, few], sizes[sizes <= FEW]), strict=True))
+        while (lead[a] != lead[b]).any():
+            np.minimum.at(lead, a, lead[b])
+            np.minimum.at(lead, b, lead[a])
+        ends = np.cumsum(sizes)
+        for n in np.flatnonzero(sizes > FEW):
+            first = ends[n] - sizes[n]
+            lead[first:ends[n]] = first + _chained(signatures[:, first:ends[n]])
+        members, names = np.bincount(lead, minlength=len(lead)), np.zeros(len(lead), np.uint64)
+        np.add.at(names, lead, mix(node.view(np.uint64)))
+        keep = members[lead] > 1
+        cluster = (names[lead] ^ letters.view(np.uint64)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (node, cluster, high, low)], ["node", "cluster", "high", "low"])
 
 
 def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
@@ -234,20 +257,19 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     masks: dict[str, int] = {}
     for i, c in enumerate(a):
         masks[c] = masks.get(c, 0) | 1 << i
-    full, top, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
+    full = (1 << len(a)) - 1
     up, down = full, 0
     for n, c in enumerate(b, 1):
         match = masks.get(c, 0)
         across = (((match & up) + up) ^ up) | match
         rise, fall = down | full & ~(across | up), up & across
-        distance += bool(rise & top) - bool(fall & top)
         rise, fall = (rise << 1 | 1) & full, fall << 1 & full
         up, down = fall | full & ~(match | down | rise), rise & (match | down)
         if n % 32 == 0 and n <= len(a):
             start = (1 << n) - 1
             if n + (up & start).bit_count() - (down & start).bit_count() > most + apart:
                 return 0.0
-    return 1 - distance / longest
+    return 1 - (len(b) + up.bit_count() - down.bit_count()) / longest
 
 
 def _letter_runs(text: str) -> set[tuple[str, ...]]:
@@ -279,46 +301,58 @@ def _rewriting_cost(old: list[str], new: list[str]) -> int:
     return cost + sum(len(x) + 1 for x in old[i:] + new[j:])
 
 
-def similar_enough(a: str, b: str, least: float, runs: tuple[set, set] | None = None) -> bool:
-    """Whether the edit similarity is at least `least`; `runs` are the letter runs of both texts, if known.
+def similar_enough(a: str, b: str, least: float) -> bool:
+    """Whether the edit similarity is at least `least`.
 
-    Two bounds settle most pairs without the table. As one edit breaks at most
-    three runs of three letters, a third of the runs that only one text has cost
-    no less; and rewriting differing words costs no more than their lengths.
+    Two bounds settle most pairs without the table. Rewriting differing words
+    costs no less than the edit distance; and as one edit breaks at most three
+    runs of three letters, a third of the runs that only one text has costs no more.
     """
     longest = max(len(a), len(b), 1)
-    old, new = runs or (_letter_runs(a), _letter_runs(b))
-    if max(len(old - new), len(new - old)) > 3 * ((1 - least) * longest + 1e-6):
-        return False
-    return 1 - _rewriting_cost(a.split(" "), b.split(" ")) / longest >= least or edit_similarity(a, b, least) >= least
+    if 1 - _rewriting_cost(a.split(" "), b.split(" ")) / longest >= least:
+        return True
+    old, new = _letter_runs(a), _letter_runs(b)
+    return max(len(old - new), len(new - old)) <= RUN_EDITS * ((1 - least) * longest + 1e-6) and edit_similarity(a, b, least) >= least
+
+
+def _run_bits(texts: list[str], lengths: np.ndarray) -> np.ndarray:
+    """For each text a row of RUN_BITS bits, in which each of its runs of three letters sets one.
+
+    A bit that only one of two texts has stands for at least one run that the other lacks.
+    """
+    out = []
+    for k in range(0, len(texts), 256):
+        sizes = lengths[k:k + 256]
+        code = np.frombuffer("".join(texts[k:k + 256]).encode("utf-32-le"), dtype=np.uint32)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        whole = np.flatnonzero(row[2:] == row[:-2])
+        run = code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA77) + code[2:] * np.uint32(0xC2B2AE3D)
+        run = (run ^ run >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
+        held = np.zeros((len(sizes), RUN_BITS), dtype=bool)
+        held[row[whole], run[whole] % np.uint32(RUN_BITS)] = True
+        out.append(np.packbits(held, axis=1).view(np.uint64))
+    return np.concatenate(out)
 
 
 def _similar(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that join the similar lines of each group; lines already joined are not compared again."""
-    key, nodes, texts, runs, signatures, lead, links = None, [], [], {}, [], [], []
-    for batch in batches:
-        for group, node, high, low, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if group != key:
-                key, nodes, texts, runs, signatures, lead = group, [], [], {}, [], []
-            own = len(nodes)
-            if nodes:
-                old = np.array(signatures, dtype=np.int64).T.view(np.uint64)
-                for k in np.flatnonzero(_near(np.array([[high], [low]], dtype=np.int64).view(np.uint64), old)[0]):
-                    if lead[k] == own:
-                        continue
-                    for n, x in ((own, text), (k, texts[k])):
-                        if n not in runs:
-                            runs[n] = _letter_runs(x)
-                    if similar_enough(text, texts[k], least, (runs[own], runs[k])):
-                        links.append((node, nodes[k]))
-                        joined = lead[k]
-                        lead = [own if x == joined else x for x in lead]
-            nodes.append(node)
-            texts.append(text)
-            signatures.append((high, low))
-            lead.append(own)
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
-        links = []
+    for batch in _whole_groups(batches):
+        keys, nodes, high, low = (np.asarray(c) for c in batch.columns[:4])
+        texts = batch.column(4).to_pylist()
+        lengths = np.array([len(x) for x in texts])
+        held, lead, links = _run_bits(texts, lengths), np.arange(len(texts)), []
+        for a, b in _near_pairs(np.stack([high, low]).view(np.uint64), _group_sizes(keys)):
+            most = (1 - least) * np.maximum(lengths[a], lengths[b]) + 1e-6
+            likely = (lead[a] != lead[b]) & (np.abs(lengths[a] - lengths[b]) <= most)
+            a, b, most = a[likely], b[likely], most[likely]
+            only = [np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64) for x, y in ((held[a], held[b]), (held[b], held[a]))]
+            likely = np.maximum(*only) <= RUN_EDITS * most
+            for m, n in zip(a[likely].tolist(), b[likely].tolist(), strict=True):
+                if lead[m] != lead[n] and similar_enough(texts[m], texts[n], least):
+                    links.append((m, n))
+                    lead[lead == lead[m]] = lead[n]
+        ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[ends[:, k]]) for k in (0, 1)], ["a", "b"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -345,8 +379,8 @@ def _fuzzy_links(rows: DataFrame, distinct: DataFrame, least: float) -> DataFram
               .union(distinct.where("letters_high IS NOT NULL").select("node", "letters_high", "letters_low", F.lit(1).cast("long"), "pieces")))
     apart = F.transform(blocks, lambda b: b + (F.shiftleft("letters", 32)))
     met = settled(signed.select(F.explode(F.concat(apart, "pieces")).alias("block"), "node", "high", "low", "letters")
-                  .repartition("block").sortWithinPartitions("block", "node")
-                  .mapInArrow(_meetings, "node long, cluster long, letters long").distinct(), "line-meetings")
+                  .repartition("block").sortWithinPartitions("block")
+                  .mapInArrow(_meetings, "node long, cluster long, high long, low long").distinct(), "line-meetings")
     wanted = settled(met.select("node").distinct().join(distinct, "node").groupBy("first.doc_id")
                      .agg(F.collect_list(F.struct("first.line", "node")).alias("wanted")), "wanted-lines")
     asked = wanted.agg(F.coalesce(F.sum(F.size("wanted")), F.lit(0))).first()[0]
@@ -357,8 +391,8 @@ def _fuzzy_links(rows: DataFrame, distinct: DataFrame, least: float) -> DataFram
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
     places = (met.join(parts, "cluster").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-              .select("node", "letters", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("key")))
-    return (places.join(signed.drop("pieces"), ["node", "letters"]).join(texts, "node")
+              .select("node", "high", "low", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("key")))
+    return (places.join(texts, "node")
             .select("key", "node", "high", "low", "text").repartition("key").sortWithinPartitions("key", "node")
             .mapInArrow(partial(_similar, least), "a long, b long"))
 
