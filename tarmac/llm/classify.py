@@ -12,7 +12,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.shared import settled
+from tarmac.llm.shared import broadcast_if, settled
 
 EVERY = "#every"  # a feature of every text; carries the share of each class
 
@@ -35,8 +35,8 @@ def features(text: Column) -> Column:
         _step("repeated", 1 - F.size(F.array_distinct(words)) / size)))
 
 
-def learn_classes(labelled: DataFrame, classes: list[str], text_col: str = "text", class_col: str = "class",
-                  order_col: str = "doc_id", max_documents: int = 20_000, max_features: int = 500,
+def learn_classes(docs: DataFrame, labels: DataFrame, classes: list[str], text_col: str = "text", class_col: str = "class",
+                  id_col: str = "doc_id", max_documents: int = 20_000, max_features: int = 500,
                   least_telling: float = 20.0, least_lift: float = 2.0) -> DataFrame:
     """(feature, weights): log odds of the most telling features in each class.
 
@@ -45,18 +45,19 @@ def learn_classes(labelled: DataFrame, classes: list[str], text_col: str = "text
     usual; common words of one language are neither class's mark. Texts without it count against the classes that have it:
     the sum of that for all features lies in the weight of EVERY.
 
-    Fitted on about `max_documents` rows, chosen by a hash of `order_col`; rows
-    of other classes, or of none, are not used. `max_features` bounds the
-    model, whatever the size of the table.
+    `labels` holds the class of each `id_col`. Fitted on about `max_documents`
+    rows, chosen by a hash of `id_col`; rows of other classes, or of none, are
+    not used. Their few labels go to the texts, so no text is shuffled.
+    `max_features` bounds the model, whatever the size of the table.
     """
-    rows = labelled.where(F.col(class_col).isin(classes))
-    known = rows.count()
+    labels = labels.select(id_col, class_col).where(F.col(class_col).isin(classes))
+    known = docs.select(id_col).join(labels, id_col).count()
     if known > max_documents:
-        rows = rows.where(F.pmod(F.xxhash64(F.col(order_col).cast("string")), F.lit(1_000_000)) < int(1e6 * max_documents / known))
+        labels = labels.where(F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1_000_000)) < int(1e6 * max_documents / known))
+    rows = docs.select(id_col, text_col).join(broadcast_if(labels, labels.count()), id_col)
     counts = (rows.select(F.explode(features(F.col(text_col))).alias("feature"), F.col(class_col).alias("class"))
               .groupBy("feature").agg(*(F.sum((F.col("class") == c).cast("double")).alias(f"n{k}") for k, c in enumerate(classes))))
-    totals = counts.where(F.col("feature") == EVERY).first() or {f"n{k}": 0.0 for k in range(len(classes))}
-    sizes = [totals[f"n{k}"] for k in range(len(classes))]
+    sizes = [n or 0.0 for n in rows.agg(*(F.sum((F.col(class_col) == c).cast("double")) for c in classes)).first()]
     seen = sum(F.col(f"n{k}") for k in range(len(classes)))
     telling, lift, present, absent = F.lit(0.0), F.lit(0.0), [], []
     for k, size in enumerate(sizes):

@@ -86,7 +86,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_shares(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
     """Each document's share in the labelled domains, and its number of words."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    model = learn_classes(docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("class")), "doc_id"), list(DOMAINS))
+    model = learn_classes(docs, labels.select("doc_id", domain.alias("class")), list(DOMAINS))
     return class_shares(docs, settled(model, "class-weights"), list(DOMAINS), keep)
 
 
