@@ -45,6 +45,28 @@ def _common(hashes: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (slots[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _spelt(width: int, large: np.ndarray, words: pa.Array, hashes: np.ndarray, langs: pa.Array,
+           pairs: np.ndarray | None, key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """The rows of `_phrases` for phrases given by the numbers of their language and words in one stretch of text."""
+    many, tail = len(words), pa.nulls(len(key), pa.string())
+    if width == 3:
+        third, key = key % (many + 1), pairs[key // (many + 1)]
+        tail = words.take(pa.array(third - 1, mask=third == 0))
+    if width > 1:
+        second, key = key % many, key // many
+    head, branch = words.take(pa.array(key % many)), hashes[key % many]
+    if width > 1:
+        head = pc.binary_join_element_wise(head, words.take(pa.array(second)), " ")
+    if width == 3:
+        whole = mix(mix(branch + np.uint64(1)) + hashes[second]) + np.where(third > 0, hashes[third - 1], np.uint64(0))
+        apart = np.isin(branch, large)
+        branch = np.where(apart, ~(mix(whole) >> np.uint64(1)), branch >> np.uint64(1))
+    rows = pa.RecordBatch.from_arrays([pa.array(branch.view(np.int64)), langs.take(pa.array(key // many)), head, tail, pa.array(n.astype(np.int64))],
+                                      ["branch", "lang", "head", "tail", "n"])
+    # pairs of large words are counted by themselves
+    return rows if width < 3 else rows.filter(pa.array(~apart | (third > 0)))
+
+
 def _phrases(width: int, large: np.ndarray, slots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(branch, lang, head, tail, n): the distinct words, pairs or suffixes in each stretch of text.
 
@@ -59,53 +81,41 @@ def _phrases(width: int, large: np.ndarray, slots: np.ndarray, batches: Iterator
             start, end, first = find_words(data, borders, INSIDE)
             if not len(start):
                 continue
-            row = np.repeat(np.arange(j - i), np.diff(first))
-            piece = np.cumsum(BREAK[data], dtype=np.int32)[start] + row
-            ends = np.concatenate(([0], np.cumsum(end - start))).astype(np.int32)
-            words = pa.StringArray.from_buffers(len(start), pa.py_buffer(ends), pa.py_buffer(PLAIN[data[INSIDE[data]]])).dictionary_encode()
+            row = np.repeat(np.arange(j - i, dtype=np.int32), np.diff(first))
+            piece = np.searchsorted(np.flatnonzero(BREAK[data]), start).astype(np.int32) + row
+            ends = np.zeros(len(start) + 1, np.int32)
+            np.cumsum(end - start, out=ends[1:])
+            del start, end
+            words = pa.StringArray.from_buffers(len(row), pa.py_buffer(ends), pa.py_buffer(PLAIN[data[INSIDE[data]]])).dictionary_encode()
+            del ends
             langs = batch.column(0).slice(i, j - i).dictionary_encode()
-            word, many = np.asarray(words.indices).astype(np.int64), len(words.dictionary)
-            spelt = pa.concat_arrays([words.dictionary])
-            letters, places = np.frombuffer(spelt.buffers()[2], np.uint8), np.frombuffer(spelt.buffers()[1], np.int32)[:many + 1].astype(np.int64)
+            word, spelt, many = np.asarray(words.indices), words.dictionary, len(words.dictionary)
+            letters, places = np.frombuffer(spelt.buffers()[2], np.uint8), np.frombuffer(spelt.buffers()[1], np.int32)[:many + 1]
             hashes = hash_words(letters, places[:-1], places[1:])
             key = np.asarray(langs.indices).astype(np.int64)[row] * many + word
-            del start, end, row
-            second, third = np.zeros(0, np.int64), None
+            del words, row
+            pairs = None
             if width > 1:
                 common = _common(hashes, slots)[word]
                 has = (piece[1:] == piece[:-1]) & common[1:] & common[:-1]
                 if width == 2:
-                    has &= np.isin(hashes[word[:-1]], large)
+                    has &= np.isin(hashes, large)[word[:-1]]
                 at = np.flatnonzero(has)
-                pairs, pair = np.unique(key[at] * many + word[at + 1], return_inverse=True)
+                key = key[at] * many + word[at + 1]
                 if width == 3:
                     after = np.minimum(at + 2, len(word) - 1)
-                    more = (at + 2 < len(word)) & (piece[after] == piece[at]) & common[after]
-                    pair *= many + 1
-                    pair += np.where(more, word[after] + 1, 0)
-                    del after, more, at, has, common, key, piece, word
-                    found, n = np.unique(pair, return_counts=True)
-                    del pair
-                    third, pairs = found % (many + 1), pairs[found // (many + 1)]
-                else:
-                    n = np.bincount(pair, minlength=len(pairs))
-                key, second = pairs // many, pairs % many
-            else:
-                key, n = np.unique(key, return_counts=True)
-            head, branch = words.dictionary.take(pa.array(key % many)), hashes[key % many]
-            tail = pa.nulls(len(head), pa.string())
-            if width > 1:
-                head = pc.binary_join_element_wise(head, words.dictionary.take(pa.array(second)), " ")
-            if width == 3:
-                tail = words.dictionary.take(pa.array(third - 1, mask=third == 0))
-                whole = mix(mix(branch + np.uint64(1)) + hashes[second]) + np.where(third > 0, hashes[third - 1], np.uint64(0))
-                apart = np.isin(branch, large)
-                branch = np.where(apart, ~(mix(whole) >> np.uint64(1)), branch >> np.uint64(1))
-            rows = pa.RecordBatch.from_arrays([pa.array(branch.view(np.int64)), langs.dictionary.take(pa.array(key // many)), head, tail,
-                                               pa.array(n.astype(np.int64))], ["branch", "lang", "head", "tail", "n"])
-            # pairs of large words are counted by themselves
-            rows = rows if width < 3 else rows.filter(pa.array(~apart | (third > 0)))
-            yield from (rows.slice(k, ROWS) for k in range(0, len(rows), ROWS))
+                    third = np.where((at + 2 < len(word)) & (piece[after] == piece[at]) & common[after], word[after] + 1, 0)
+                    del after, at, has, common, piece, word
+                    pairs, key = np.unique(key, return_inverse=True)
+                    key *= many + 1
+                    key += third
+                    del third
+            key.sort()
+            runs = np.flatnonzero(np.concatenate((np.ones(min(1, len(key)), bool), key[1:] != key[:-1])))
+            n, key = np.diff(runs, append=len(key)), key[runs]
+            del runs
+            for k in range(0, len(key), ROWS):  # phrases are spelt out only as they are passed on
+                yield _spelt(width, large, spelt, hashes, langs.dictionary, pairs, key[k:k + ROWS], n[k:k + ROWS])
 
 
 def _totals(held: list[pa.RecordBatch]) -> pa.Table:

@@ -169,3 +169,14 @@ def test_phrases_are_passed_on_in_small_batches(monkeypatch):
     batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 2, "text": ["one two three four five six seven eight nine ten", "one two"]})
     found = list(collocations._phrases(1, none, none, iter([batch])))
     assert max(b.num_rows for b in found) == 7 and sum(b.num_rows for b in found) == 10
+
+
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_only_passed_on_phrases_are_spelt_out(monkeypatch, width):
+    monkeypatch.setattr(collocations, "ROWS", 7)
+    none, every = np.zeros(0, np.uint64), np.full(1 << (collocations.SLOTS - 6), np.iinfo(np.uint64).max)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [" ".join(f"word{k}" for k in range(3000))]})
+    large = np.concatenate([np.asarray(b["branch"]) for b in collocations._phrases(1, none, none, iter([batch]))]).view(np.uint64)
+    found = list(collocations._phrases(width, large if width == 2 else none, every, iter([batch])))
+    assert sum(b.num_rows for b in found) == 3000 - (width > 1)
+    assert max(b.get_total_buffer_size() for b in found) < 2000  # a part of a larger batch would hold all of it
